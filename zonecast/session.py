@@ -47,3 +47,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors for jobs that run Python there.
+
+    The package folder is zipped once per application and added with
+    ``addPyFile``, which Spark distributes to every executor, also ones that join
+    later.  Jobs that run only JVM expressions do not need it.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="zonecast-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "zonecast"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
