@@ -57,3 +57,19 @@ def cv_fold_rows(indexed: DataFrame, n_splits: int = 5) -> DataFrame:
             .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(s))))
             .filter(F.col("row_index") < val_end)
             .withColumn("role", F.when(F.col("row_index") < val_start, "train").otherwise("validate")))
+
+
+def spread_by_zone(df: DataFrame, key: str = "zone") -> DataFrame:
+    """Range-partition by zone into a fixed number of partitions before per-zone Python work.
+
+    Per-zone model fitting is CPU-heavy on a small input; adaptive execution would
+    otherwise coalesce the tiny shuffle into very few tasks and run the zones one
+    after another.  Range bounds, sampled from the keys, give every zone its own
+    partition while zones are fewer than partitions (hashing would stack some),
+    and spread them evenly when they are many.  A repartition with an explicit
+    count is kept as is, and the per-zone grouping reuses it without another
+    exchange.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(n, key)

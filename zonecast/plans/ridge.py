@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import FEATURE_COLUMNS, TARGET_COLUMN
-from zonecast.operators.splits import MIN_TRAIN_ROWS, train_size
+from zonecast.operators.splits import MIN_TRAIN_ROWS, spread_by_zone, train_size
 from zonecast.plans.features import daily_features
 from zonecast.plans.training_data import indexed_complete_rows
 from zonecast.session import ship_package
@@ -92,7 +92,7 @@ def fit_ridge(prefix: DataFrame, specs: DataFrame, alphas: list[float] = ALPHAS)
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         return _solve_zone(pdf, alphas)
 
-    return joined.groupBy("zone").applyInPandas(solve, FIT_SCHEMA)
+    return spread_by_zone(joined).groupBy("zone").applyInPandas(solve, FIT_SCHEMA)
 
 
 def predict(rows: DataFrame, fits: DataFrame, on: list[str]) -> DataFrame:
