@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import FEATURE_COLUMNS
 from zonecast.operators.versioned import merge_latest, read_latest, write_version
-from zonecast.plans.features import DEFAULT_AS_OF, _as_date, daily_features, horizon_features
+from zonecast.plans.features import DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features
 from zonecast.plans.ridge import predict, qualifying_rows, zone_fit
 from zonecast.plans.trees import fit_tree_models, score_with_artifacts
-from zonecast.sources.tables import SCHEMAS, read_table
+from zonecast.sources.tables import SCHEMAS, read_optional_table, read_table
 
 FORECAST_COLUMNS = ["zone", "forecast_date", "model_name", "forecast_demand_mcm", "hdd", "avg_wind_ms", "created_at"]
 # Order of models inside a published message; other names follow alphabetically.
@@ -57,22 +57,32 @@ def score_horizon(horizon: DataFrame, linear_fits: DataFrame | None, tree_artifa
                     F.lit(created_at).cast("timestamp").alias("created_at")))
 
 
+def build_forecasts(readings: DataFrame, weather: DataFrame, weather_payloads: DataFrame, outages: DataFrame,
+                    versions: DataFrame, as_of: dt.date, created_at: dt.datetime) -> DataFrame:
+    """Forecast rows from input DataFrames; see ``forecast_demand_batch``."""
+    rows = qualifying_rows(build_daily_features(readings, weather, outages))
+    artifacts = (fit_tree_models(rows, ["gbm", "rf"]).filter(F.col("role") == "model")
+                 .select("zone", "model", "artifact"))
+    horizon = build_horizon_features(weather, weather_payloads, readings, outages, as_of, 7)
+    out = score_horizon(horizon, zone_fit(rows), artifacts, created_at)
+    current = versions.select("zone", "model_name").distinct()
+    return out.join(current, ["zone", "model_name"], "left_semi").select(*FORECAST_COLUMNS)
+
+
 def forecast_demand_batch(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
                           created_at: dt.datetime | None = None) -> DataFrame:
     """Seven-day forecasts of every model with a current version, per zone.
 
     Models are fitted from the daily features as the training run fits them
     (ridge per zone; boosted trees and forests per zone) and only pairs of zone
-    and model with a saved version are scored.
+    and model with a saved version are scored.  Horizon rows with a missing
+    input are not scored; a zone without horizon rows gets no rows.
     """
-    as_of = _as_date(as_of)
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    rows = qualifying_rows(daily_features(spark, root))
-    artifacts = (fit_tree_models(rows, ["gbm", "rf"]).filter(F.col("role") == "model")
-                 .select("zone", "model", "artifact"))
-    out = score_horizon(horizon_features(spark, root, as_of, 7), zone_fit(rows), artifacts, created_at)
-    current = read_table(spark, root, "model_versions").select("zone", "model_name").distinct()
-    return out.join(current, ["zone", "model_name"], "left_semi").select(*FORECAST_COLUMNS)
+    return build_forecasts(read_table(spark, root, "gas_readings"), read_table(spark, root, "weather"),
+                           read_table(spark, root, "weather_payloads"),
+                           read_optional_table(spark, root, "outage_notices"),
+                           read_table(spark, root, "model_versions"), _as_date(as_of), created_at)
 
 
 def build_outbox(forecasts: DataFrame) -> DataFrame:

@@ -40,15 +40,27 @@ def apply_job_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Jobs that cut lineage or keep streaming progress write under it; it must be on
-    storage every executor can reach, so it is never invented here.
+    Jobs that keep streaming progress or stage tables write under it; on a
+    cluster it must be shared storage, so it is never invented there.  Only a
+    local-mode session without the setting gets a private folder, set once on
+    the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="zonecast-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job under the checkpoint root."""
+    import uuid
+    return f"{checkpoint_root(spark)}/zonecast/{job}/{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[str] = set()
 
 
