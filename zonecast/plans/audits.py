@@ -226,10 +226,10 @@ FROM weather_payloads WHERE body IS NOT NULL GROUP BY location, kind, first_day,
 OUTAGE_REVISIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM outage_notices)
 SELECT id, MAX(zone) AS zone, COUNT(*) AS versions,
-       arg_min(eventStatus, (published_at, -unavailableCapacity)) AS first_status,
-       arg_max(eventStatus, (published_at, unavailableCapacity)) AS last_status,
-       arg_min(unavailableCapacity, (published_at, -unavailableCapacity)) AS first_capacity,
-       arg_max(unavailableCapacity, (published_at, unavailableCapacity)) AS last_capacity,
+       arg_min_null(eventStatus, published_at) AS first_status,
+       arg_max_null(eventStatus, published_at) AS last_status,
+       arg_min_null(unavailableCapacity, published_at) AS first_capacity,
+       arg_max_null(unavailableCapacity, published_at) AS last_capacity,
        MIN(published_at) AS first_published, MAX(published_at) AS last_published
 FROM d GROUP BY id HAVING COUNT(*) > 1
 """

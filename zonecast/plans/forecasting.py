@@ -87,8 +87,8 @@ def forecast_demand_batch(spark: SparkSession, root: str, as_of: dt.date | str =
 
 def build_outbox(forecasts: DataFrame) -> DataFrame:
     """One JSON array message per zone and run (rows sharing created_at)."""
-    rank = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in MESSAGE_MODEL_ORDER]), F.col("model_name")),
-                      F.lit(len(MESSAGE_MODEL_ORDER) + 1))
+    pos = F.array_position(F.array(*[F.lit(m) for m in MESSAGE_MODEL_ORDER]), F.col("model_name"))
+    rank = F.when(pos > 0, pos).otherwise(F.lit(len(MESSAGE_MODEL_ORDER) + 1))
     item = F.struct(
         F.date_format("forecast_date", "yyyy-MM-dd").alias("forecast_date"), "model_name",
         "forecast_demand_mcm", "hdd", "avg_wind_ms",
