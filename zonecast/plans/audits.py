@@ -131,8 +131,9 @@ def data_freshness(spark: SparkSession, root: str, as_of: dt.date | str = DEFAUL
     demand = r.groupBy("zone").agg(F.max(F.when((F.col("data_item") == "actual_demand") & F.col("value").isNotNull(),
                                                 gas_day("applicable_at"))).alias("last_demand_day"))
     wx = w.groupBy("zone").agg(
-        F.max(F.when((F.col("step_hours") == 0) & F.col("t2m_c").isNotNull(), F.col("run_date"))).alias("_obs"),
-        F.max(F.when(F.col("step_hours") > 0, F.col("run_date"))).alias("_fc"))
+        F.max(F.when((F.col("step_hours") == 0) & F.col("t2m_c").isNotNull(), F.col("run_date").cast("int")))
+        .cast("string").alias("_obs"),
+        F.max(F.when(F.col("step_hours") > 0, F.col("run_date").cast("int"))).cast("string").alias("_fc"))
     def lag(c):
         return F.date_diff(F.lit(as_of), c).cast("int")
 

@@ -126,13 +126,17 @@ def forecast_run_weather(weather: DataFrame) -> DataFrame:
 def latest_run_weather(weather: DataFrame, as_of: dt.date) -> DataFrame:
     """Per zone, the latest forecast run issued on or before as_of, as daily means by valid day.
 
-    The run date is compared as ``yyyyMMdd`` text, so the filter reaches the scan.
+    One scan: forecast rows are first reduced to (zone, run, valid day) means, a
+    partial aggregate, and the latest run per zone is then picked by a window over
+    that small table.  The run date is compared as ``yyyyMMdd`` text, so the
+    filter reaches the scan.
     """
     fc = weather.filter((F.col("step_hours") > 0) & (F.col("run_date") <= as_of.strftime("%Y%m%d")))
-    latest = fc.groupBy("zone").agg(F.max("run_date").alias("run_date"))
-    return (fc.join(latest, ["zone", "run_date"], "left_semi")
-            .groupBy("zone", valid_day("run_date", "step_hours").alias("gas_date"))
+    runs = (fc.groupBy("zone", F.col("run_date").cast("int").alias("_run"),
+                       valid_day("run_date", "step_hours").alias("gas_date"))
             .agg(F.avg("t2m_c").alias("avg_t2m"), F.avg("wind_ms").alias("avg_wind_ms")))
+    newest = F.max("_run").over(Window.partitionBy("zone"))
+    return runs.withColumn("_newest", newest).filter(F.col("_run") == F.col("_newest")).drop("_run", "_newest")
 
 
 def fallback_weather(payloads: DataFrame, as_of: dt.date, n: int = 7) -> DataFrame:
@@ -182,11 +186,12 @@ def build_horizon_features(weather: DataFrame, payloads: DataFrame, readings: Da
     lo, hi = as_of + dt.timedelta(days=1), as_of + dt.timedelta(days=n)
     in_horizon = F.col("gas_date").between(F.lit(lo), F.lit(hi))
     store = latest_run_weather(weather, as_of).filter(in_horizon).withColumn("weather_source", F.lit("store"))
-    store_ok = store.groupBy("zone").agg(F.count("avg_t2m").alias("_t")).filter(F.col("_t") > 0).select("zone")
-    store_rows = store.join(store_ok, "zone", "left_semi")
-    fallback = (fallback_weather(payloads, as_of, n).filter(in_horizon)
-                .join(store_ok, "zone", "left_anti").withColumn("weather_source", F.lit("payload")))
-    wx = store_rows.unionByName(fallback)
+    fallback = fallback_weather(payloads, as_of, n).filter(in_horizon).withColumn("weather_source", F.lit("payload"))
+    # All or nothing per zone: the stored run if it has any temperature in the horizon, else the payloads.
+    from_store = F.col("weather_source") == "store"
+    store_ok = F.max(F.when(from_store & F.col("avg_t2m").isNotNull(), 1).otherwise(0)).over(Window.partitionBy("zone"))
+    wx = (store.unionByName(fallback).withColumn("_store_ok", store_ok)
+          .filter(F.when(F.col("_store_ok") == 1, from_store).otherwise(~from_store)).drop("_store_ok"))
     snap = outage_snapshot(outages)
     out = (wx.join(latest_linepack(readings, as_of), "zone", "left")
            .join(snap, "zone", "left")
