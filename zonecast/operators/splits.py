@@ -59,7 +59,7 @@ def cv_fold_rows(indexed: DataFrame, n_splits: int = 5) -> DataFrame:
             .withColumn("role", F.when(F.col("row_index") < val_start, "train").otherwise("validate")))
 
 
-def spread_by_zone(df: DataFrame, key: str = "zone") -> DataFrame:
+def spread_by_zone(df: DataFrame, key: str | list[str] = "zone") -> DataFrame:
     """Range-partition by zone into a fixed number of partitions before per-zone Python work.
 
     Per-zone model fitting is CPU-heavy on a small input; adaptive execution would
@@ -72,4 +72,5 @@ def spread_by_zone(df: DataFrame, key: str = "zone") -> DataFrame:
     """
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartitionByRange(n, key)
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.repartitionByRange(n, *keys)
