@@ -42,6 +42,14 @@ CASES = {
     "cv_folds": (training_data.cv_folds, training_data.CV_FOLDS_SQL),
     "standardise_inputs": (training_data.standardise_inputs, training_data.STANDARDISE_INPUTS_SQL),
     "feed_counts": (feeds.batch_feed_counts, feeds.FEED_COUNTS_SQL),
+    "quarantine_weather_payloads": (ingest.quarantine_weather_payloads, ingest.QUARANTINE_WEATHER_PAYLOADS_SQL),
+    "weather_hourly_rows": (ingest.weather_hourly_rows, ingest.WEATHER_HOURLY_ROWS_SQL),
+    "payload_daily_weather": (ingest.payload_daily_weather, ingest.PAYLOAD_DAILY_WEATHER_SQL),
+    "quarantine_grid_payloads": (ingest.quarantine_grid_payloads, ingest.QUARANTINE_GRID_PAYLOADS_SQL),
+    "backfill_grid_observations": (ingest.backfill_grid_observations, ingest.BACKFILL_GRID_OBSERVATIONS_SQL),
+    "grid_reconciliation": (ingest.grid_reconciliation, ingest.GRID_RECONCILIATION_SQL),
+    "backfill_weather_observed": (ingest.backfill_weather_observed, ingest.BACKFILL_WEATHER_OBSERVED_SQL),
+    "weather_reconciliation": (ingest.weather_reconciliation, ingest.WEATHER_RECONCILIATION_SQL),
 }
 
 
@@ -52,7 +60,8 @@ def test_matches_reference_sql(spark, name):
 
 
 @pytest.mark.parametrize("name", ["daily_features", "top_outages", "observation_revisions", "current_outage_notices",
-                                  "outage_revisions", "latest_model_evaluation", "grid_gaps", "station_coverage"])
+                                  "outage_revisions", "latest_model_evaluation", "grid_gaps", "station_coverage",
+                                  "quarantine_grid_payloads", "backfill_grid_observations", "payload_daily_weather"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     import os

@@ -275,3 +275,173 @@ WITH z AS (SELECT DISTINCT zone FROM gas_readings),
 m AS (SELECT CAST(unnest(generate_series(DATE '2021-06-01', DATE '2024-06-29', INTERVAL 1 MONTH)) AS DATE) AS s)
 SELECT zone, s AS chunk_start, LEAST(last_day(s), DATE '2024-06-29') AS chunk_end FROM z, m
 """
+
+
+# Reference SQL of the payload jobs.  JSON checks are guarded by json_valid, since
+# the JSON functions of the reference engine raise on malformed text.
+_WEATHER_CHECKS_CTE = """chk AS (
+  SELECT payload_id, location, zone, kind, requested_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS t_root,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly') END AS t_h,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.time') END AS t_time,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.temperature_2m') END AS t_temp,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.windspeed_10m') END AS t_wind,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.precipitation') END AS t_rain,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.time') END AS n_time,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.temperature_2m') END AS n_temp,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.windspeed_10m') END AS n_wind,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.precipitation') END AS n_rain
+  FROM weather_payloads),
+judged AS (
+  SELECT *, CASE
+    WHEN t_root IS DISTINCT FROM 'OBJECT' OR t_h IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+    WHEN t_time IS DISTINCT FROM 'ARRAY' OR t_temp IS DISTINCT FROM 'ARRAY' OR t_wind IS DISTINCT FROM 'ARRAY'
+         OR (kind = 'archive' AND t_rain IS DISTINCT FROM 'ARRAY') THEN 'missing_array'
+    WHEN n_temp <> n_time OR n_wind <> n_time OR (kind = 'archive' AND n_rain <> n_time) THEN 'length_mismatch'
+  END AS reason FROM chk)"""
+
+QUARANTINE_WEATHER_PAYLOADS_SQL = f"""
+WITH {_WEATHER_CHECKS_CTE}
+SELECT payload_id, location, zone, kind, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+_WEATHER_HOURS_CTE = _WEATHER_CHECKS_CTE + """,
+arr AS (
+  SELECT payload_id, location, zone, kind, requested_at,
+         CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+         CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS temp,
+         CAST(json_extract(body, '$.hourly.windspeed_10m') AS DOUBLE[]) AS wind,
+         CASE WHEN kind = 'archive' THEN CAST(json_extract(body, '$.hourly.precipitation') AS DOUBLE[]) END AS rain
+  FROM judged WHERE reason IS NULL),
+pos AS (SELECT *, unnest(range(len(t))) AS i FROM arr),
+hours AS (
+  SELECT payload_id, CAST(i AS INTEGER) AS position, location, zone, kind, t[i + 1] AS local_time,
+         TRY_CAST(substr(t[i + 1], 1, 10) AS DATE) AS gas_date, temp[i + 1] AS t2m_c, wind[i + 1] AS wind_kmh,
+         rain[i + 1] AS precip_mm, requested_at
+  FROM pos)"""
+
+WEATHER_HOURLY_ROWS_SQL = f"""
+WITH {_WEATHER_HOURS_CTE}
+SELECT payload_id, position, location, zone, kind, local_time, gas_date, t2m_c, wind_kmh, precip_mm FROM hours
+"""
+
+PAYLOAD_DAILY_WEATHER_SQL = f"""
+WITH {_WEATHER_HOURS_CTE},
+daily AS (
+  SELECT payload_id, location, zone, requested_at, gas_date, CAST(COUNT(*) AS INTEGER) AS hours, AVG(t2m_c) AS t2m_c,
+         AVG(wind_kmh) AS wind_ms, COALESCE(SUM(precip_mm), 0.0) AS tp_mm
+  FROM hours WHERE kind = 'archive' GROUP BY 1, 2, 3, 4, 5),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY location, gas_date ORDER BY requested_at DESC, payload_id DESC) AS rn
+  FROM daily)
+SELECT location, zone, gas_date, hours, t2m_c, wind_ms, tp_mm, requested_at AS loaded_at FROM ranked WHERE rn = 1
+"""
+
+_GRID_RECORDS_CTE = """chk AS (
+  SELECT payload_id, zone, received_at, http_status, body,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS t_root FROM grid_payloads),
+judged AS (
+  SELECT *, CASE
+    WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+    WHEN body IS NULL OR trim(body) = '' THEN 'empty_body'
+    WHEN t_root IS DISTINCT FROM 'ARRAY' THEN 'malformed'
+    WHEN NOT list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+           lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.publicationId') IS DISTINCT FROM 'NULL'
+                AND json_type(e, '$.publicationId') IS NOT NULL AND json_type(e, '$.publications') = 'ARRAY'))
+         THEN 'malformed'
+  END AS reject FROM chk),
+pubs AS (
+  SELECT payload_id, zone, received_at, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS p
+  FROM judged WHERE reject IS NULL),
+recs AS (
+  SELECT payload_id, zone, received_at, json_extract_string(p, '$.publicationId') AS publication_id,
+         unnest(CAST(json_extract(p, '$.publications[*]') AS JSON[])) AS r
+  FROM pubs),
+rec AS (
+  SELECT payload_id, zone, received_at, publication_id,
+         json_extract_string(r, '$.applicableFor') AS applicable_for, json_extract_string(r, '$.value') AS raw_value
+  FROM recs),
+typed AS (
+  SELECT *, CASE WHEN regexp_full_match(applicable_for, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(applicable_for AS DATE) END AS day,
+         TRY_CAST(raw_value AS DOUBLE) AS num
+  FROM rec),
+reasoned AS (
+  SELECT *, CASE WHEN day IS NULL THEN 'missing_date' WHEN raw_value IS NULL THEN 'missing_value'
+                 WHEN num IS NULL THEN 'bad_value' END AS reason FROM typed)"""
+
+QUARANTINE_GRID_PAYLOADS_SQL = f"""
+WITH {_GRID_RECORDS_CTE}
+SELECT payload_id, zone, NULL::VARCHAR AS publication_id, NULL::VARCHAR AS applicable_for, NULL::VARCHAR AS raw_value,
+       reject AS reason FROM judged WHERE reject IS NOT NULL
+UNION ALL
+SELECT payload_id, zone, publication_id, applicable_for, raw_value, reason FROM reasoned WHERE reason IS NOT NULL
+"""
+
+_GRID_MERGED_CTE = _GRID_RECORDS_CTE + """,
+obs AS (
+  SELECT zone, CAST(day AS TIMESTAMP) AS applicable_at,
+         CASE publication_id WHEN 'PUBA01' THEN 'actual_demand' WHEN 'PUBA02' THEN 'demand_forecast'
+              WHEN 'PUBA03' THEN 'total_supply' WHEN 'PUBA04' THEN 'linepack' ELSE publication_id END AS data_item,
+         num AS value, 'mcm/d' AS unit, received_at AS created_at
+  FROM reasoned WHERE reason IS NULL),
+cand AS (SELECT zone, applicable_at, data_item, value, unit, created_at FROM gas_readings UNION ALL SELECT * FROM obs),
+merged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY zone, applicable_at, data_item
+                                 ORDER BY created_at DESC, value DESC NULLS LAST) AS rn FROM cand) WHERE rn = 1)"""
+
+BACKFILL_GRID_OBSERVATIONS_SQL = f"WITH {_GRID_MERGED_CTE} SELECT * FROM merged"
+
+GRID_RECONCILIATION_SQL = f"""
+WITH {_GRID_MERGED_CTE},
+s AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT zone, applicable_at, data_item, value, ROW_NUMBER() OVER (PARTITION BY zone, applicable_at, data_item
+               ORDER BY created_at DESC, value DESC NULLS LAST) AS rn FROM gas_readings) WHERE rn = 1),
+p AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT zone, applicable_at, data_item, value, ROW_NUMBER() OVER (PARTITION BY zone, applicable_at, data_item
+               ORDER BY created_at DESC, value DESC NULLS LAST) AS rn FROM obs) WHERE rn = 1)
+SELECT COALESCE(s.zone, p.zone) AS zone, COALESCE(s.applicable_at, p.applicable_at) AS applicable_at,
+       COALESCE(s.data_item, p.data_item) AS data_item, s.value AS stored_value, p.value AS payload_value,
+       CASE WHEN s.zone IS NULL THEN 'missing_in_store' WHEN p.zone IS NULL THEN 'missing_in_payloads'
+            WHEN (s.value IS NULL) <> (p.value IS NULL) THEN 'differs'
+            WHEN ABS(s.value - p.value) > 0.005 THEN 'differs' ELSE 'match' END AS status
+FROM s FULL JOIN p ON s.zone = p.zone AND s.applicable_at = p.applicable_at AND s.data_item = p.data_item
+"""
+
+_PAYLOAD_DAILY_CTE = _WEATHER_HOURS_CTE + """,
+daily AS (
+  SELECT payload_id, location, zone, requested_at, gas_date, CAST(COUNT(*) AS INTEGER) AS hours, AVG(t2m_c) AS t2m_c,
+         AVG(wind_kmh) AS wind_ms, COALESCE(SUM(precip_mm), 0.0) AS tp_mm
+  FROM hours WHERE kind = 'archive' GROUP BY 1, 2, 3, 4, 5)"""
+
+BACKFILL_WEATHER_OBSERVED_SQL = f"""
+WITH {_PAYLOAD_DAILY_CTE},
+cand AS (
+  SELECT run_date, location, zone, step_hours, t2m_c, wind_ms, tp_mm, msl_hpa, created_at, 0 AS is_new FROM weather
+  UNION ALL
+  SELECT strftime(gas_date, '%Y%m%d'), location, zone, 0, t2m_c, wind_ms, tp_mm, NULL::DOUBLE, requested_at, 1
+  FROM daily)
+SELECT * EXCLUDE (is_new, rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_date, location, step_hours ORDER BY created_at DESC, is_new DESC,
+         t2m_c DESC NULLS LAST, wind_ms DESC NULLS LAST, tp_mm DESC NULLS LAST, msl_hpa DESC NULLS LAST) AS rn
+  FROM cand) WHERE rn = 1
+"""
+
+WEATHER_RECONCILIATION_SQL = f"""
+WITH {_PAYLOAD_DAILY_CTE},
+p AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY location, gas_date ORDER BY requested_at DESC, payload_id DESC) AS rn
+        FROM daily) WHERE rn = 1),
+s AS (SELECT location, CAST(strptime(run_date, '%Y%m%d') AS DATE) AS gas_date, t2m_c, tp_mm FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY run_date, location, step_hours ORDER BY created_at DESC,
+               t2m_c DESC NULLS LAST, wind_ms DESC NULLS LAST, tp_mm DESC NULLS LAST, msl_hpa DESC NULLS LAST) AS rn
+        FROM weather WHERE step_hours = 0) WHERE rn = 1)
+SELECT COALESCE(s.location, p.location) AS location, COALESCE(s.gas_date, p.gas_date) AS gas_date,
+       s.t2m_c AS stored_t2m, p.t2m_c AS payload_t2m, s.tp_mm AS stored_tp, p.tp_mm AS payload_tp,
+       CASE WHEN s.location IS NULL THEN 'missing_in_store' WHEN p.location IS NULL THEN 'missing_in_payloads'
+            WHEN (s.t2m_c IS NULL) <> (p.t2m_c IS NULL) OR ABS(s.t2m_c - p.t2m_c) > 0.5
+              OR (s.tp_mm IS NULL) <> (p.tp_mm IS NULL) OR ABS(s.tp_mm - p.tp_mm) > 0.5 THEN 'differs'
+            ELSE 'match' END AS status
+FROM s FULL JOIN p ON s.location = p.location AND s.gas_date = p.gas_date
+"""
