@@ -11,6 +11,9 @@ from zonecast.streaming import feeds
 CASES = {
     "daily_features": (features.daily_features, features.DAILY_FEATURES_SQL),
     "forecast_run_daily_weather": (features.forecast_run_daily_weather, features.FORECAST_RUN_DAILY_WEATHER_SQL),
+    "horizon_features": (features.horizon_features, features.HORIZON_FEATURES_SQL),
+    "next_day_features": (features.next_day_features, features.NEXT_DAY_FEATURES_SQL),
+    "fallback_forecast_weather": (features.fallback_forecast_weather, features.FALLBACK_FORECAST_WEATHER_SQL),
     "actuals_and_forecasts": (reports.actuals_and_forecasts, reports.ACTUALS_AND_FORECASTS_SQL),
     "latest_forecasts": (reports.latest_forecasts, reports.LATEST_FORECASTS_SQL),
     "active_outages": (reports.active_outages, reports.ACTIVE_OUTAGES_SQL),
@@ -23,6 +26,7 @@ CASES = {
     "kpi_summary": (reports.kpi_summary, reports.KPI_SUMMARY_SQL),
     "training_leaderboard": (reports.training_leaderboard, reports.TRAINING_LEADERBOARD_SQL),
     "forecast_accuracy": (accuracy.forecast_accuracy, accuracy.FORECAST_ACCURACY_SQL),
+    "forecast_skill_score": (accuracy.forecast_skill_score, accuracy.FORECAST_SKILL_SCORE_SQL),
     "operator_forecast_accuracy": (accuracy.operator_forecast_accuracy, accuracy.OPERATOR_FORECAST_ACCURACY_SQL),
     "forecast_error_by_lead": (accuracy.forecast_error_by_lead, accuracy.FORECAST_ERROR_BY_LEAD_SQL),
     "weather_forecast_skill": (accuracy.weather_forecast_skill, accuracy.WEATHER_FORECAST_SKILL_SQL),

@@ -164,3 +164,42 @@ FROM p GROUP BY 1, 2
 
 def dedupe_weather_store(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_weather(read_table(spark, root, "weather"))
+
+
+def forecast_skill_score(spark: SparkSession, root: str) -> DataFrame:
+    """Skill of each stored model against the grid operator's forecast, per zone.
+
+    Over the days where the model's stored forecast, the operator's forecast
+    (largest of the day's updates) and actual demand all exist: n days, both
+    RMSEs and skill = 1 - model RMSE / operator RMSE (null when the operator was
+    exact).  Positive skill means the model beats the benchmark.
+    """
+    readings = read_table(spark, root, "gas_readings").filter(
+        F.col("data_item").isin("actual_demand", "demand_forecast"))
+    daily = (readings.groupBy("zone", gas_day("applicable_at").alias("forecast_date"))
+             .agg(F.max(F.when(F.col("data_item") == "actual_demand", F.col("value"))).alias("actual"),
+                  F.max(F.when(F.col("data_item") == "demand_forecast", F.col("value"))).alias("operator"))
+             .filter(F.col("actual").isNotNull() & F.col("operator").isNotNull()))
+    pairs = read_table(spark, root, "demand_forecasts").join(daily, ["zone", "forecast_date"], "inner")
+    em = F.col("forecast_demand_mcm") - F.col("actual")
+    eo = F.col("operator") - F.col("actual")
+    out = pairs.groupBy("zone", "model_name").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.sqrt(F.avg(em * em)).alias("model_rmse_mcm"),
+                                                  F.sqrt(F.avg(eo * eo)).alias("operator_rmse_mcm"))
+    skill = F.when(F.col("operator_rmse_mcm") > 0, 1 - F.col("model_rmse_mcm") / F.col("operator_rmse_mcm"))
+    return out.withColumn("skill", skill)
+
+
+FORECAST_SKILL_SCORE_SQL = """
+WITH d AS (
+  SELECT zone, CAST(applicable_at AS DATE) AS forecast_date,
+         MAX(CASE WHEN data_item = 'actual_demand' THEN value END) AS actual,
+         MAX(CASE WHEN data_item = 'demand_forecast' THEN value END) AS operator
+  FROM gas_readings WHERE data_item IN ('actual_demand', 'demand_forecast') GROUP BY 1, 2),
+p AS (SELECT f.zone, model_name, forecast_demand_mcm - actual AS em, operator - actual AS eo
+      FROM demand_forecasts f JOIN d ON f.zone = d.zone AND f.forecast_date = d.forecast_date
+      WHERE actual IS NOT NULL AND operator IS NOT NULL),
+a AS (SELECT zone, model_name, COUNT(*) AS n, SQRT(AVG(em * em)) AS model_rmse_mcm, SQRT(AVG(eo * eo)) AS operator_rmse_mcm
+      FROM p GROUP BY 1, 2)
+SELECT *, CASE WHEN operator_rmse_mcm > 0 THEN 1 - model_rmse_mcm / operator_rmse_mcm END AS skill FROM a
+"""

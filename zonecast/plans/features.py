@@ -265,3 +265,54 @@ SELECT zone, CAST(strptime(run_date, '%Y%m%d') AS DATE) AS run_date,
        AVG(t2m_c) AS avg_t2m, AVG(wind_ms) AS avg_wind_ms, COUNT(*) AS rows
 FROM weather WHERE step_hours > 0 GROUP BY 1, 2, 3, 4
 """
+
+
+def _horizon_sql(n: int, with_features: bool = True) -> str:
+    """Reference SQL of the horizon (as_of 2024-06-30, n days); fallback rows alone without features."""
+    from zonecast.sources.payloads import WEATHER_HOURS_CTE
+    lo, hi = "DATE '2024-07-01'", f"DATE '2024-06-30' + INTERVAL {n} DAY"
+    fallback = f"""WITH {WEATHER_HOURS_CTE},
+chosen AS (
+  SELECT payload_id FROM (
+    SELECT payload_id, ROW_NUMBER() OVER (PARTITION BY location ORDER BY requested_at DESC, payload_id DESC) AS rn
+    FROM weather_payloads
+    WHERE kind = 'forecast' AND CAST(timezone('UTC', requested_at) AS DATE) <= DATE '2024-06-30') WHERE rn = 1),
+fb_days AS (
+  SELECT zone, gas_date, AVG(t2m_c) AS avg_t2m, AVG(wind_kmh) AS avg_wind_ms FROM hours
+  WHERE payload_id IN (SELECT payload_id FROM chosen) AND gas_date > DATE '2024-06-30' GROUP BY 1, 2),
+fb AS (SELECT zone, gas_date, avg_t2m, avg_wind_ms FROM (
+         SELECT *, ROW_NUMBER() OVER (PARTITION BY zone ORDER BY gas_date) AS k FROM fb_days) WHERE k <= {n})"""
+    if not with_features:
+        return fallback + " SELECT * FROM fb"
+    return fallback + f""",
+fc AS (SELECT zone, CAST(run_date AS INTEGER) AS run,
+              CAST(strptime(run_date, '%Y%m%d') + step_hours * INTERVAL 1 HOUR AS DATE) AS gas_date, t2m_c, wind_ms
+       FROM weather WHERE step_hours > 0 AND run_date <= '20240630'),
+latest AS (SELECT zone, MAX(run) AS run FROM fc GROUP BY zone),
+store AS (SELECT fc.zone, gas_date, AVG(t2m_c) AS avg_t2m, AVG(wind_ms) AS avg_wind_ms
+          FROM fc JOIN latest ON fc.zone = latest.zone AND fc.run = latest.run
+          WHERE gas_date BETWEEN {lo} AND {hi} GROUP BY 1, 2),
+ok AS (SELECT zone FROM store GROUP BY zone HAVING COUNT(avg_t2m) > 0),
+wx AS (SELECT *, 'store' AS weather_source FROM store WHERE zone IN (SELECT zone FROM ok)
+       UNION ALL
+       SELECT *, 'payload' FROM fb WHERE zone NOT IN (SELECT zone FROM ok) AND gas_date BETWEEN {lo} AND {hi}),
+lp AS (SELECT zone, value AS linepack FROM (
+         SELECT zone, value, ROW_NUMBER() OVER (PARTITION BY zone ORDER BY applicable_at DESC, created_at DESC,
+                value DESC) AS rn
+         FROM gas_readings WHERE data_item = 'linepack' AND value IS NOT NULL
+           AND CAST(applicable_at AS DATE) <= DATE '2024-06-30') WHERE rn = 1),
+snap AS (SELECT zone, COALESCE(SUM(unavailableCapacity), 0.0) AS cap, COUNT(*) AS n FROM outage_notices
+         WHERE eventStatus = 'Active' AND isArchived IS NOT NULL AND isArchived <> 'Yes' GROUP BY zone)
+SELECT wx.zone, CAST(gas_date AS DATE) AS gas_date, avg_t2m, avg_wind_ms, COALESCE(linepack, 0.0) AS linepack,
+       COALESCE(cap, 0.0) AS umm_capacity_unavailable, CAST(COALESCE(n, 0) AS BIGINT) AS umm_count,
+       CASE WHEN avg_t2m IS NULL THEN NULL ELSE GREATEST(0.0, 15.5 - avg_t2m) END AS hdd,
+       CAST(isodow(gas_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(CASE WHEN isodow(gas_date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(month(gas_date) AS INTEGER) AS month, weather_source
+FROM wx LEFT JOIN lp ON wx.zone = lp.zone LEFT JOIN snap ON wx.zone = snap.zone
+"""
+
+
+HORIZON_FEATURES_SQL = _horizon_sql(7)
+NEXT_DAY_FEATURES_SQL = _horizon_sql(1)
+FALLBACK_FORECAST_WEATHER_SQL = _horizon_sql(7, with_features=False)

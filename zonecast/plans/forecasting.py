@@ -21,6 +21,7 @@ from zonecast.operators.versioned import merge_latest, read_latest, write_versio
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features
 from zonecast.plans.ridge import predict, qualifying_rows, zone_fit
 from zonecast.plans.trees import fit_tree_models, score_with_artifacts
+from zonecast.session import materialize
 from zonecast.sources.tables import SCHEMAS, read_optional_table, read_table
 
 FORECAST_COLUMNS = ["zone", "forecast_date", "model_name", "forecast_demand_mcm", "hdd", "avg_wind_ms", "created_at"]
@@ -63,7 +64,7 @@ def build_forecasts(readings: DataFrame, weather: DataFrame, weather_payloads: D
     rows = qualifying_rows(build_daily_features(readings, weather, outages))
     artifacts = (fit_tree_models(rows, ["gbm", "rf"]).filter(F.col("role") == "model")
                  .select("zone", "model", "artifact"))
-    horizon = build_horizon_features(weather, weather_payloads, readings, outages, as_of, 7)
+    horizon = materialize(build_horizon_features(weather, weather_payloads, readings, outages, as_of, 7))
     out = score_horizon(horizon, zone_fit(rows), artifacts, created_at)
     current = versions.select("zone", "model_name").distinct()
     return out.join(current, ["zone", "model_name"], "left_semi").select(*FORECAST_COLUMNS)

@@ -20,6 +20,7 @@ from zonecast.operators.versioned import merge_latest, read_latest, write_versio
 from zonecast.plans.accuracy import dedupe_weather
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date
 from zonecast.sources.payloads import (
+    WEATHER_CHECKS_CTE as _WEATHER_CHECKS_CTE, WEATHER_HOURS_CTE as _WEATHER_HOURS_CTE,
     grid_observations, grid_payload_usable, grid_rejects, payload_daily_rows, weather_hours, weather_rejects,
 )
 from zonecast.sources.tables import SCHEMAS, read_table
@@ -71,14 +72,15 @@ def month_chunks(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
 
 
 def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str,
-                      start: dt.date | str, end: dt.date | str, months_per_step: int = 12) -> DataFrame:
+                      start: dt.date | str, end: dt.date | str, months_per_step: int = 12,
+                      max_steps: int | None = None) -> DataFrame:
     """Upsert grid payloads into a versioned readings store, a group of month chunks per step.
 
     Step k merges the payloads whose range_start falls in its months into version
     k; version 0 is the stored gas_readings.  Steps already committed are skipped,
     so a restart continues where the last run stopped, and rerunning a step
     rewrites the same version.  Rejects of each step are written beside it.
-    Returns the final store.
+    ``max_steps`` bounds the new steps of one call.  Returns the newest store.
     """
     start, end = _as_date(start), _as_date(end)
     schema = SCHEMAS["gas_readings"]
@@ -89,9 +91,13 @@ def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_di
     if last is None:
         write_version(read_table(spark, root, "gas_readings"), store_dir, 0)
         last = 0
+    done = 0
     for k, step in enumerate(steps, start=1):
         if k <= last:
             continue
+        if max_steps is not None and done >= max_steps:
+            break
+        done += 1
         lo, hi = step[0][0], step[-1][1]
         part = payloads.filter(F.col("range_start").between(F.lit(lo), F.lit(hi)))
         _, prev = read_latest(spark, store_dir, schema, before=k)
@@ -277,49 +283,11 @@ SELECT zone, s AS chunk_start, LEAST(last_day(s), DATE '2024-06-29') AS chunk_en
 """
 
 
-# Reference SQL of the payload jobs.  JSON checks are guarded by json_valid, since
-# the JSON functions of the reference engine raise on malformed text.
-_WEATHER_CHECKS_CTE = """chk AS (
-  SELECT payload_id, location, zone, kind, requested_at, body,
-         CASE WHEN json_valid(body) THEN json_type(body) END AS t_root,
-         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly') END AS t_h,
-         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.time') END AS t_time,
-         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.temperature_2m') END AS t_temp,
-         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.windspeed_10m') END AS t_wind,
-         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.precipitation') END AS t_rain,
-         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.time') END AS n_time,
-         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.temperature_2m') END AS n_temp,
-         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.windspeed_10m') END AS n_wind,
-         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.precipitation') END AS n_rain
-  FROM weather_payloads),
-judged AS (
-  SELECT *, CASE
-    WHEN t_root IS DISTINCT FROM 'OBJECT' OR t_h IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-    WHEN t_time IS DISTINCT FROM 'ARRAY' OR t_temp IS DISTINCT FROM 'ARRAY' OR t_wind IS DISTINCT FROM 'ARRAY'
-         OR (kind = 'archive' AND t_rain IS DISTINCT FROM 'ARRAY') THEN 'missing_array'
-    WHEN n_temp <> n_time OR n_wind <> n_time OR (kind = 'archive' AND n_rain <> n_time) THEN 'length_mismatch'
-  END AS reason FROM chk)"""
-
 QUARANTINE_WEATHER_PAYLOADS_SQL = f"""
 WITH {_WEATHER_CHECKS_CTE}
 SELECT payload_id, location, zone, kind, reason FROM judged WHERE reason IS NOT NULL
 """
 
-_WEATHER_HOURS_CTE = _WEATHER_CHECKS_CTE + """,
-arr AS (
-  SELECT payload_id, location, zone, kind, requested_at,
-         CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
-         CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS temp,
-         CAST(json_extract(body, '$.hourly.windspeed_10m') AS DOUBLE[]) AS wind,
-         CASE WHEN kind = 'archive' THEN CAST(json_extract(body, '$.hourly.precipitation') AS DOUBLE[]) END AS rain
-  FROM judged WHERE reason IS NULL),
-pos AS (SELECT *, unnest(range(len(t))) AS i FROM arr),
-hours AS (
-  SELECT payload_id, CAST(i AS INTEGER) AS position, location, zone, kind, t[i + 1] AS local_time,
-         TRY_CAST(substr(t[i + 1], 1, 10) AS DATE) AS gas_date, temp[i + 1] AS t2m_c, wind[i + 1] AS wind_kmh,
-         rain[i + 1] AS precip_mm, requested_at
-  FROM pos)"""
-
 WEATHER_HOURLY_ROWS_SQL = f"""
 WITH {_WEATHER_HOURS_CTE}
 SELECT payload_id, position, location, zone, kind, local_time, gas_date, t2m_c, wind_kmh, precip_mm FROM hours

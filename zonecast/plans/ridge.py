@@ -26,7 +26,7 @@ from zonecast.functions.calendar import FEATURE_COLUMNS, TARGET_COLUMN
 from zonecast.operators.splits import MIN_TRAIN_ROWS, spread_by_zone, train_size
 from zonecast.plans.features import daily_features
 from zonecast.plans.training_data import indexed_complete_rows
-from zonecast.session import ship_package
+from zonecast.session import materialize, ship_package
 
 # Penalties tried by the blocked cross-validation, smallest first (ties go to the smaller).
 ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0]
@@ -187,9 +187,14 @@ def _solve_zone(pdf: pd.DataFrame, alphas: list[float]) -> pd.DataFrame:
 
 # -------------------------------------------------------------------- jobs
 
-def qualifying_rows(features: DataFrame) -> DataFrame:
-    """Indexed complete rows of zones with at least MIN_TRAIN_ROWS of them."""
-    return indexed_complete_rows(features).filter(F.col("n") >= MIN_TRAIN_ROWS)
+def qualifying_rows(features: DataFrame, keep: bool = True) -> DataFrame:
+    """Indexed complete rows of zones with at least MIN_TRAIN_ROWS of them.
+
+    With ``keep`` the rows (one per zone and day) are checkpointed, since every
+    model job reads them in several branches.
+    """
+    rows = indexed_complete_rows(features).filter(F.col("n") >= MIN_TRAIN_ROWS)
+    return materialize(rows) if keep else rows
 
 
 def zone_fit(rows: DataFrame, split: float = 0.8) -> DataFrame:
@@ -267,4 +272,4 @@ def weekly_backtest(rows: DataFrame) -> DataFrame:
 
 
 def weekly_backtest_ridge(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_backtest(indexed_complete_rows(daily_features(spark, root)))
+    return weekly_backtest(materialize(indexed_complete_rows(daily_features(spark, root))))

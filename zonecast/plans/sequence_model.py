@@ -21,7 +21,7 @@ from zonecast.models.recurrent import LSTM_DEFAULTS, fit_lstm
 from zonecast.operators.splits import complete_rows, spread_by_zone
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date, daily_features, horizon_features
 from zonecast.plans.training_data import SEQUENCE_STEPS, build_scoring_context, build_sequences
-from zonecast.session import ship_package
+from zonecast.session import materialize, ship_package
 
 OUTPUT_SCHEMA = "zone string, gas_date date, predicted double, epochs int, train_loss double"
 
@@ -73,4 +73,5 @@ def lstm_model(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS
                params: dict | None = None) -> DataFrame:
     """Seven-day horizon forecasts of the recurrent model per zone, with its epochs and final training loss."""
     as_of = _as_date(as_of)
-    return build_lstm_forecasts(daily_features(spark, root), horizon_features(spark, root, as_of, 7), as_of, params)
+    return build_lstm_forecasts(materialize(daily_features(spark, root)),
+                                materialize(horizon_features(spark, root, as_of, 7)), as_of, params)

@@ -85,3 +85,18 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Checkpoint a DataFrame that several branches of a job reuse.
+
+    Used for the per-zone daily rows that model jobs read many times: the raw
+    tables are scanned once, the rows are written to the shared checkpoint
+    folder and the lineage is cut there, so a lost executor re-reads the written
+    rows instead of re-deriving them from raw data.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark) + "/zonecast/rdd")
+    return df.checkpoint(eager=True)

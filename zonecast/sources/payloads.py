@@ -175,3 +175,43 @@ def payload_daily_rows(payloads: DataFrame) -> DataFrame:
                  F.avg("t2m_c").alias("t2m_c"),
                  F.avg("wind_kmh").alias("wind_ms"),
                  F.coalesce(F.sum("precip_mm"), F.lit(0.0)).alias("tp_mm")))
+
+
+# Reference SQL shared by the payload jobs' tests (as CTE text).  JSON checks are guarded by json_valid, since
+# the JSON functions of the reference engine raise on malformed text.
+WEATHER_CHECKS_CTE = """chk AS (
+  SELECT payload_id, location, zone, kind, requested_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS t_root,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly') END AS t_h,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.time') END AS t_time,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.temperature_2m') END AS t_temp,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.windspeed_10m') END AS t_wind,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.hourly.precipitation') END AS t_rain,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.time') END AS n_time,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.temperature_2m') END AS n_temp,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.windspeed_10m') END AS n_wind,
+         CASE WHEN json_valid(body) THEN json_array_length(body, '$.hourly.precipitation') END AS n_rain
+  FROM weather_payloads),
+judged AS (
+  SELECT *, CASE
+    WHEN t_root IS DISTINCT FROM 'OBJECT' OR t_h IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+    WHEN t_time IS DISTINCT FROM 'ARRAY' OR t_temp IS DISTINCT FROM 'ARRAY' OR t_wind IS DISTINCT FROM 'ARRAY'
+         OR (kind = 'archive' AND t_rain IS DISTINCT FROM 'ARRAY') THEN 'missing_array'
+    WHEN n_temp <> n_time OR n_wind <> n_time OR (kind = 'archive' AND n_rain <> n_time) THEN 'length_mismatch'
+  END AS reason FROM chk)"""
+
+WEATHER_HOURS_CTE = WEATHER_CHECKS_CTE + """,
+arr AS (
+  SELECT payload_id, location, zone, kind, requested_at,
+         CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+         CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS temp,
+         CAST(json_extract(body, '$.hourly.windspeed_10m') AS DOUBLE[]) AS wind,
+         CASE WHEN kind = 'archive' THEN CAST(json_extract(body, '$.hourly.precipitation') AS DOUBLE[]) END AS rain
+  FROM judged WHERE reason IS NULL),
+pos AS (SELECT *, unnest(range(len(t))) AS i FROM arr),
+hours AS (
+  SELECT payload_id, CAST(i AS INTEGER) AS position, location, zone, kind, t[i + 1] AS local_time,
+         TRY_CAST(substr(t[i + 1], 1, 10) AS DATE) AS gas_date, temp[i + 1] AS t2m_c, wind[i + 1] AS wind_kmh,
+         rain[i + 1] AS precip_mm, requested_at
+  FROM pos)"""
+
