@@ -81,3 +81,23 @@ def test_lstm_learns_a_sequence_signal_and_round_trips():
     assert np.sqrt(np.mean((pred - y[240:]) ** 2)) < np.std(y[240:])
     assert hist[-1] < hist[0]
     assert np.allclose(LSTMRegressor.from_json(net.to_json()).predict(x[240:]), pred, atol=1e-5)
+
+
+def test_lstm_predictions_cover_train_test_and_folds(spark):
+    import datetime as dt
+    from zonecast.plans.sequence_model import lstm_predictions
+    rng = np.random.default_rng(4)
+    n = 90
+    x = rng.random((n, 6))
+    rows = spark.createDataFrame(
+        [("Z", dt.date(2020, 1, 1) + dt.timedelta(days=i), i, n, *map(float, x[i]), float(100 * x[i, 0]))
+         for i in range(n)],
+        "zone string, gas_date date, row_index int, n int, hdd double, avg_wind_ms double, linepack double, "
+        "day_of_week double, is_weekend double, month double, demand_mcm double")
+    pred = lstm_predictions(rows, params={"epochs": 3, "hidden": 8}).toPandas()
+    final = pred[pred.fit_id == 0]
+    assert len(final) == n - 14 and set(final.role) == {"train", "test"}
+    assert (final[final.role == "test"].gas_date.min() > final[final.role == "train"].gas_date.max())
+    folds = pred[pred.fit_id > 0]
+    assert sorted(folds.groupby("fit_id").size().tolist()) == [15] * 5
+    assert pred.predicted.notna().all()

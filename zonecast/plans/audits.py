@@ -47,7 +47,8 @@ FROM gas_readings GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT value) > 1
 def weather_late_arrivals(spark: SparkSession, root: str, limit_hours: float = 72.0) -> DataFrame:
     """Observed weather load delay per zone and month: all rows, late rows, worst delay."""
     w = read_table(spark, root, "weather").filter(F.col("step_hours") == 0)
-    delay = (F.unix_micros("created_at") - F.unix_micros(F.to_timestamp("run_date", "yyyyMMdd"))) / 3.6e9
+    midnight_utc_us = F.unix_date(run_day("run_date")).cast("long") * 86_400_000_000
+    delay = (F.unix_micros("created_at") - midnight_utc_us) / 3.6e9
     month = F.concat_ws("-", F.substring("run_date", 1, 4), F.substring("run_date", 5, 2))
     return (w.withColumn("_d", delay).groupBy("zone", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("all_rows"), F.count_if(F.col("_d") > limit_hours).alias("late_rows"),

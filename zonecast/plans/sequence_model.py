@@ -75,3 +75,56 @@ def lstm_model(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS
     as_of = _as_date(as_of)
     return build_lstm_forecasts(materialize(daily_features(spark, root)),
                                 materialize(horizon_features(spark, root, as_of, 7)), as_of, params)
+
+
+EVAL_SCHEMA = ("zone string, model string, fit_id int, role string, gas_date date, actual double, "
+               "predicted double")
+
+
+def _fit_eval_group(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
+    """One (zone, fit) group: train on sequences of rows before m, predict the fit's rows."""
+    pdf = pdf.sort_values("gas_date")
+    fit_id, m, v_end = int(pdf["fit_id"].iloc[0]), int(pdf["m"].iloc[0]), int(pdf["v_end"].iloc[0])
+    mu, sd = np.asarray(pdf["_mu"].iloc[0], float), np.asarray(pdf["_sd"].iloc[0], float)
+    y_mu, y_sd = float(pdf["_ymu"].iloc[0]), float(pdf["_ysd"].iloc[0])
+    idx = pdf["row_index"].to_numpy()
+    x = (np.stack([np.stack(s) for s in pdf["sequence"]]).astype(float) - mu) / sd
+    y = pdf["target"].to_numpy(float)
+    train = idx < m
+    net, _ = fit_lstm(x[train], (y[train] - y_mu) / y_sd, **params)
+    keep = np.ones(len(idx), bool) if fit_id == 0 else (idx >= m) & (idx < v_end)
+    pred = net.predict(x[keep]) * y_sd + y_mu
+    roles = np.where(idx[keep] < m, "train", "test") if fit_id == 0 else np.full(keep.sum(), "validate")
+    return pd.DataFrame({"zone": pdf["zone"].iloc[0], "model": "lstm", "fit_id": fit_id, "role": roles,
+                         "gas_date": pdf["gas_date"].to_numpy()[keep], "actual": y[keep], "predicted": pred})
+
+
+def lstm_predictions(rows: DataFrame, split: float = 0.8, with_cv: bool = True,
+                     params: dict | None = None) -> DataFrame:
+    """Recurrent-model predictions shaped like the tree fits, for the training evaluation.
+
+    Rows are indexed complete rows.  Fit 0 trains on sequences whose target row
+    is among the first floor(split * n) rows and predicts every sequence; fits
+    1..5 are the expanding folds.  Scaling statistics come from each fit's train
+    rows.  Rows without 14 earlier rows have no sequence and no prediction.
+    """
+    from zonecast.plans.trees import fit_specs
+
+    params = {**LSTM_DEFAULTS, **(params or {})}
+    specs = fit_specs(rows, ["lstm"], split, with_cv).drop("model")
+    seqs = build_sequences(rows).join(rows.select("zone", "gas_date", "row_index"), ["zone", "gas_date"])
+    stats = (rows.join(specs, "zone").filter(F.col("row_index") < F.col("m")).groupBy("zone", "fit_id")
+             .agg(F.array(*[F.avg(c) for c in FEATURE_COLUMNS]).alias("_mu"),
+                  F.array(*[F.when(F.stddev_pop(c) > 0, F.stddev_pop(c)).otherwise(F.lit(1.0))
+                            for c in FEATURE_COLUMNS]).alias("_sd"),
+                  F.avg(TARGET_COLUMN).alias("_ymu"),
+                  F.when(F.stddev_pop(TARGET_COLUMN) > 0, F.stddev_pop(TARGET_COLUMN)).otherwise(F.lit(1.0))
+                  .alias("_ysd")))
+    groups = (seqs.join(specs, "zone").filter((F.col("fit_id") == 0) | (F.col("row_index") < F.col("v_end")))
+              .join(stats, ["zone", "fit_id"]))
+    ship_package(rows.sparkSession)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_eval_group(pdf, params)
+
+    return spread_by_zone(groups, ["zone", "fit_id"]).groupBy("zone", "fit_id").applyInPandas(run, EVAL_SCHEMA)

@@ -24,6 +24,8 @@ from zonecast.plans.ridge import fit_ridge, predict, prefix_moments, qualifying_
 from zonecast.plans.trees import fit_tree_models, importance_rows
 
 MODELS = ["linear", "gbm", "rf"]
+# The recurrent model trains far longer than the others; it joins a run when asked for.
+OPTIONAL_MODELS = ["lstm"]
 EVALUATION_COLUMNS = ["model", "zone", "rmse_mcm", "mae_mcm", "mape_pct", "train_rmse_mcm", "cv_rmse_mcm",
                       "cv_rmse_std", "trained_at", "train_rows", "test_rows"]
 
@@ -105,8 +107,11 @@ def train_demand_models(spark: SparkSession, root: str, trained_at: dt.datetime
 
 
 def all_predictions(rows: DataFrame, models: list[str], with_cv: bool) -> DataFrame:
-    """Predictions of every requested model (linear, gbm, rf) in one table."""
+    """Predictions of every requested model (linear, gbm, rf, lstm) in one table."""
     parts = []
+    if "lstm" in models:
+        from zonecast.plans.sequence_model import lstm_predictions
+        parts.append(lstm_predictions(rows, with_cv=with_cv))
     if "linear" in models:
         parts.append(linear_predictions(rows)[0])
     tree_models = [m for m in models if m in ("gbm", "rf")]

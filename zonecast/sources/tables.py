@@ -109,7 +109,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table with its fixed schema."""
+    """Scan one stored table with its fixed schema.
+
+    Gas days, UTC days of load times and the ISO texts the jobs publish are all
+    defined in UTC, so reading a table pins the session time zone to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -131,3 +136,24 @@ def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         if (exc.getCondition() or "") == "PATH_NOT_FOUND":
             return empty_table(spark, name)
         raise
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, dbtable: str | None = None,
+                    properties: dict[str, str] | None = None, partition_column: str | None = None,
+                    lower_bound=None, upper_bound=None, num_partitions: int | None = None) -> DataFrame:
+    """Read a stored table from a SQL database and conform it to the fixed schema.
+
+    Give ``partition_column`` with bounds and ``num_partitions`` to read in
+    parallel ranges; without them the table is read by a single task.
+    """
+    from pyspark.sql import functions as F
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable or name)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 1)))
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
