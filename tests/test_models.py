@@ -102,9 +102,10 @@ def test_forecast_batch_scores_current_models_and_merges(spark, scratch_dir):
     res2 = forecasting.run_forecast(spark, data_dir(), f"{scratch_dir}/fc_store", f"{scratch_dir}/fc_outbox", 2,
                                     created_at=created, publish=failing, forecasts=fc)
     assert not res2["published"] and "ConnectionError" in res2["error"]
-    store = spark.read.parquet(f"{scratch_dir}/fc_store")
+    store = forecasting.current_forecasts(spark, f"{scratch_dir}/fc_store")
     base = spark.read.parquet(f"{data_dir()}/demand_forecasts.parquet")
-    v2 = store.filter(F.col("version") == 2)
-    assert v2.count() >= base.count()            # never deletes stored forecasts
-    merged = v2.filter(F.col("created_at") == F.lit(created).cast("timestamp")).count()
+    assert store.count() >= base.count()            # never deletes stored forecasts
+    assert store.join(base.select("zone", "forecast_date", "model_name"),
+                      ["zone", "forecast_date", "model_name"], "left_anti").count() == store.count() - base.count()
+    merged = store.filter(F.col("created_at") == F.lit(created).cast("timestamp")).count()
     assert merged == len(pdf)

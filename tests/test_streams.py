@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
-from zonecast.operators.versioned import read_latest
 from zonecast.plans.ingest import backfill_grid_observations, backfill_weather_observed, current_outage_notices
 from zonecast.sources.tables import SCHEMAS, read_table
 from zonecast.streaming import feeds, upserts
@@ -36,8 +35,7 @@ def test_outage_stream_resumes_and_equals_batch(spark):
     upserts.outage_current_stream(spark, landing, folder, max_files_per_trigger=1).awaitTermination()
     second()
     upserts.outage_current_stream(spark, landing, folder, max_files_per_trigger=2).awaitTermination()
-    _, got = read_latest(spark, f"{folder}/store", SCHEMAS["outage_notices"])
-    _same(got, current_outage_notices(spark, data_dir()))
+    _same(upserts.current_notices_of(spark, folder), current_outage_notices(spark, data_dir()))
 
 
 def test_grid_upsert_stream_resumes_and_equals_backfill(spark):
@@ -47,8 +45,7 @@ def test_grid_upsert_stream_resumes_and_equals_backfill(spark):
     upserts.grid_upsert_stream(spark, landing, seed, folder, max_files_per_trigger=1).awaitTermination()
     second()
     upserts.grid_upsert_stream(spark, landing, seed, folder, max_files_per_trigger=1).awaitTermination()
-    _, got = read_latest(spark, f"{folder}/store", SCHEMAS["gas_readings"])
-    _same(got, backfill_grid_observations(spark, data_dir()))
+    _same(upserts.current_readings(spark, folder), backfill_grid_observations(spark, data_dir()))
 
 
 def test_weather_upsert_stream_equals_backfill(spark):
@@ -57,8 +54,7 @@ def test_weather_upsert_stream_equals_backfill(spark):
     folder = tempfile.mkdtemp(prefix="weather-stream-")
     seed = read_table(spark, data_dir(), "weather")
     upserts.weather_upsert_stream(spark, landing, seed, folder, max_files_per_trigger=2).awaitTermination()
-    _, got = read_latest(spark, f"{folder}/store", SCHEMAS["weather"])
-    _same(got, backfill_weather_observed(spark, data_dir()))
+    _same(upserts.current_weather(spark, folder), backfill_weather_observed(spark, data_dir()))
 
 
 def test_feed_count_stream_resumes_and_equals_batch(spark):
@@ -70,16 +66,18 @@ def test_feed_count_stream_resumes_and_equals_batch(spark):
     _same(feeds.current_feed_counts(spark, folder), feeds.batch_feed_counts(spark, data_dir()))
 
 
-def test_replayed_batch_rewrites_the_same_version(spark):
+def test_replayed_batches_and_compaction_keep_the_store_exact(spark):
+    from zonecast.operators.versioned import append_to_store, committed_versions, read_store, seed_store
+    from zonecast.sources.payloads import grid_observations
     folder = tempfile.mkdtemp(prefix="replay-")
     store = f"{folder}/store"
-    seed = read_table(spark, data_dir(), "gas_readings")
+    schema, keys, order = SCHEMAS["gas_readings"], upserts.GRID_KEY, upserts.GRID_ORDER
+    seed_store(spark, store, read_table(spark, data_dir(), "gas_readings"))
     payloads = read_table(spark, data_dir(), "grid_payloads")
-    from zonecast.operators.versioned import write_version
-    from zonecast.plans.ingest import merge_grid_readings
-    write_version(seed, store, 0)
-    for _ in range(2):                      # the same batch applied twice
-        _, prev = read_latest(spark, store, SCHEMAS["gas_readings"], before=1)
-        write_version(merge_grid_readings(prev, payloads), store, 1)
-    _, got = read_latest(spark, store, SCHEMAS["gas_readings"])
-    _same(got, backfill_grid_observations(spark, data_dir()))
+    parts = [payloads.filter(F.col("payload_id") % 3 == i) for i in range(3)]
+    for version, part in enumerate(parts, start=1):
+        append_to_store(spark, store, schema, keys, order, grid_observations(part), version, compact_every=2)
+        append_to_store(spark, store, schema, keys, order, grid_observations(part), version, compact_every=2)
+    assert committed_versions(spark, f"{store}/snapshots") == [0, 2]
+    assert committed_versions(spark, f"{store}/deltas") == [1, 3]
+    _same(read_store(spark, store, schema, keys, order), backfill_grid_observations(spark, data_dir()))

@@ -61,3 +61,53 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     (df.withColumn("version", F.lit(version).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(table_dir))
+
+
+# ------------------------------------------------------- snapshots plus deltas
+#
+# A keyed store for streams: ``<dir>/snapshots`` holds full snapshots and
+# ``<dir>/deltas`` the rows of single micro-batches, both as ``version=<n>``.
+# The current rows are the winners per key over the newest snapshot and every
+# later delta.  A micro-batch writes only its own rows (cost grows with the
+# batch, not the store); every ``compact_every`` versions the batch writes a
+# full snapshot instead, so reads never merge more than a few deltas.
+
+
+def _with_version(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+
+
+def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys: Sequence[str],
+               order: Sequence[Column | str], upto: int | None = None) -> DataFrame | None:
+    """Current rows of a snapshot-plus-delta store, optionally as of version ``upto``."""
+    snap_v, snap = read_latest(spark, f"{store_dir}/snapshots", schema,
+                               before=None if upto is None else upto + 1)
+    deltas = [v for v in committed_versions(spark, f"{store_dir}/deltas")
+              if (snap_v is None or v > snap_v) and (upto is None or v <= upto)]
+    if not deltas:
+        return snap
+    rows = (spark.read.schema(_with_version(schema)).parquet(f"{store_dir}/deltas")
+            .filter(F.col("version").isin(deltas)).drop("version").select(*schema.fieldNames()))
+    return latest_per_key(rows if snap is None else snap.unionByName(rows), keys, order)
+
+
+def seed_store(spark: SparkSession, store_dir: str, seed: DataFrame) -> None:
+    """Write ``seed`` as snapshot 0 unless the store already has a snapshot."""
+    if not committed_versions(spark, f"{store_dir}/snapshots"):
+        write_version(seed, f"{store_dir}/snapshots", 0)
+
+
+def append_to_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys: Sequence[str],
+                    order: Sequence[Column | str], rows: DataFrame, version: int, compact_every: int = 10) -> None:
+    """Record one micro-batch's rows as ``version``: a delta, or a compacted snapshot.
+
+    Rewriting the same version with the same rows (a replayed batch) changes
+    nothing, since the delta or snapshot of a version is replaced, not added to.
+    """
+    rows = latest_per_key(rows.select(*schema.fieldNames()), keys, order)
+    if version % compact_every == 0:
+        prev = read_store(spark, store_dir, schema, keys, order, upto=version - 1)
+        merged = rows if prev is None else latest_per_key(prev.unionByName(rows), keys, order)
+        write_version(merged, f"{store_dir}/snapshots", version)
+    else:
+        write_version(rows, f"{store_dir}/deltas", version)

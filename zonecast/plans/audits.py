@@ -164,11 +164,12 @@ FROM d FULL JOIN w ON d.zone = w.zone
 def outage_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Republished outage ids: version count, first and latest status and capacity.
 
-    Rows are hash-partitioned by id once; that partitioning serves both the
-    de-duplication of exact copies and the per-id aggregate.
+    Exact copies are dropped by a distinct whose partial aggregate collapses them
+    before the shuffle, so an id republished or copied very many times does not
+    send all its rows to one task; the per-id aggregate is partial as well.
     """
     o = read_table(spark, root, "outage_notices")
-    distinct = o.repartition("id").distinct()
+    distinct = o.distinct()
     cap = F.col("unavailableCapacity")
     first = F.struct(F.col("published_at"), (-cap).alias("c"))
     last = F.struct(F.col("published_at"), cap)

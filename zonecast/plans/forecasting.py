@@ -15,9 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonecast.functions.calendar import FEATURE_COLUMNS
-from zonecast.operators.versioned import merge_latest, read_latest, write_version
+from zonecast.operators.versioned import append_to_store, read_latest, read_store, seed_store, write_version
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features
 from zonecast.plans.ridge import predict, qualifying_rows, zone_fit
 from zonecast.plans.trees import fit_tree_models, score_with_artifacts
@@ -106,13 +107,24 @@ def forecast_outbox(spark: SparkSession, root: str) -> DataFrame:
     return build_outbox(read_table(spark, root, "demand_forecasts"))
 
 
+FORECAST_KEY = ["zone", "forecast_date", "model_name"]
+# The forecast store remembers which run version wrote each row; a later run replaces a row by key.
+FORECAST_STORE_SCHEMA = T.StructType([*SCHEMAS["demand_forecasts"].fields, T.StructField("_v", T.LongType())])
+
+
+def current_forecasts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The forecast store's current rows."""
+    return read_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"]).drop("_v")
+
+
 def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str, version: int,
                  as_of: dt.date | str = DEFAULT_AS_OF, created_at: dt.datetime | None = None,
                  publish: Callable[[DataFrame], None] | None = None, forecasts: DataFrame | None = None) -> dict:
     """Score, merge into the forecast store as ``version``, write the outbox, then publish.
 
-    Version 0 of the store is the stored demand_forecasts table.  The merge
-    replaces rows by key and never deletes.  Messages are written to the outbox
+    Snapshot 0 of the store is the stored demand_forecasts table; a run records
+    only its own rows, which replace stored rows by (zone, forecast_date,
+    model_name) and never delete others.  Messages are written to the outbox
     keyed by zone and run before ``publish`` is called; a publish error is
     returned, not raised, and leaves the written forecast in place.
     """
@@ -120,12 +132,9 @@ def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str
     schema = SCHEMAS["demand_forecasts"]
     new = forecasts if forecasts is not None else forecast_demand_batch(spark, root, as_of, created_at)
     new = new.select(*schema.fieldNames())
-    last, _ = read_latest(spark, store_dir, schema)
-    if last is None:
-        write_version(read_table(spark, root, "demand_forecasts"), store_dir, 0)
-    _, prev = read_latest(spark, store_dir, schema, before=version)
-    merged = merge_latest(prev, new, ["zone", "forecast_date", "model_name"], ["created_at"])
-    write_version(merged, store_dir, version)
+    seed_store(spark, store_dir, read_table(spark, root, "demand_forecasts").withColumn("_v", F.lit(0).cast("long")))
+    append_to_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"],
+                    new.withColumn("_v", F.lit(version).cast("long")), version)
     outbox = build_outbox(new)
     write_version(outbox, outbox_dir, version)
     result = {"version": version, "published": False, "error": None}

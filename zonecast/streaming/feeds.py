@@ -2,8 +2,9 @@
 
 Spark's state store keeps one partial row per message id (deliveries,
 redeliveries, first and last receipt, a valid-body flag); each micro-batch
-replaces the changed message rows in a versioned sink table, and the report is
-a plain aggregate of that table.  Distinct message counts therefore survive
+records the changed message rows in a snapshot-plus-delta table, where the
+newest batch's row of a message wins, and the report is a plain aggregate of
+that table.  Distinct message counts therefore survive
 redeliveries, late arrivals, restarts and replays.  There is no watermark, so a
 message that arrives days late still counts.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.versioned import read_latest, write_version
+from zonecast.operators.versioned import append_to_store, read_store
 from zonecast.session import job_folder
 from zonecast.sources.tables import read_table
 from zonecast.streaming.upserts import read_stream, table_stream_path
@@ -26,6 +27,7 @@ MESSAGE_STATE = T.StructType([
     T.StructField("deliveries", T.LongType()), T.StructField("redeliveries", T.LongType()),
     T.StructField("sent_at", T.TimestampType()), T.StructField("first_received", T.TimestampType()),
     T.StructField("last_received", T.TimestampType()), T.StructField("valid_body", T.IntegerType()),
+    T.StructField("_batch", T.LongType()),
 ])
 LATE_AFTER_SECONDS = 3600
 
@@ -57,15 +59,13 @@ def feed_counts(partials: DataFrame) -> DataFrame:
 
 def feed_count_stream(spark: SparkSession, message_path: str, folder: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
+    """Start the count stream; each batch records the message partials whose values changed."""
     state = f"{folder}/messages"
     partials = message_partials(read_stream(spark, message_path, "feed_messages", max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, prev = read_latest(spark, state, MESSAGE_STATE, before=batch_id + 1)
-        changed = batch.select(*MESSAGE_STATE.fieldNames())
-        merged = changed if prev is None else prev.join(changed.select(*MESSAGE_KEY), MESSAGE_KEY,
-                                                        "left_anti").unionByName(changed)
-        write_version(merged, state, batch_id + 1)
+        append_to_store(spark, state, MESSAGE_STATE, MESSAGE_KEY, ["_batch"],
+                        batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id + 1)
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", f"{folder}/checkpoint"))
@@ -74,8 +74,8 @@ def feed_count_stream(spark: SparkSession, message_path: str, folder: str, max_f
 
 
 def current_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    _, state = read_latest(spark, f"{folder}/messages", MESSAGE_STATE)
-    return feed_counts(state)
+    state = read_store(spark, f"{folder}/messages", MESSAGE_STATE, MESSAGE_KEY, ["_batch"])
+    return feed_counts(state.drop("_batch"))
 
 
 def stream_feed_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.operators.versioned import read_latest
-from zonecast.plans.forecasting import build_forecasts, run_forecast
+from zonecast.plans.forecasting import build_forecasts, current_forecasts, run_forecast
 from zonecast.plans.ingest import merge_grid_readings
 from zonecast.session import job_folder
-from zonecast.sources.tables import SCHEMAS, read_optional_table, read_table
+from zonecast.sources.tables import read_optional_table, read_table
 from zonecast.streaming.upserts import read_stream, table_stream_path
 
 
@@ -59,4 +58,4 @@ def stream_forecast_listener(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "forecast_listener")
     query, _ = listener_stream(spark, root, table_stream_path(root, "feed_messages"), folder)
     query.awaitTermination()
-    return read_latest(spark, f"{folder}/forecasts", SCHEMAS["demand_forecasts"])[1]
+    return current_forecasts(spark, f"{folder}/forecasts")

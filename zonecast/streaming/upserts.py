@@ -1,15 +1,16 @@
 """Streaming upserts into keyed stores, restartable from their checkpoint.
 
-Each micro-batch merges into the store with ``foreachBatch``: the batch reads
-the newest snapshot older than itself, keeps the winner per key and writes the
-snapshot numbered after its batch id.  The winner per key is a maximum, so the
-result does not depend on how rows are cut into batches or in which order they
-land, and a batch replayed after a failure rewrites the same snapshot.  There is
+Each micro-batch records its candidate rows in a snapshot-plus-delta store with
+``foreachBatch`` (see ``operators.versioned``): the version it writes is
+numbered after its batch id, and the current rows are the winners per key.  The
+winner per key is a maximum, so the result does not depend on how rows are cut
+into batches or in which order they land, and a batch replayed after a failure
+rewrites the same version.  There is
 no watermark: corrections that land late still replace older rows by key.
 
 Outage notices need no starting store, so their current version is kept by
 Spark's own state store (a streaming ``max_by`` aggregation in update mode) and
-each batch only replaces the changed ids in the sink table.
+each batch records only the changed ids.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.operators.latest import latest_per_key
-from zonecast.operators.versioned import read_latest, write_version
-from zonecast.plans.ingest import GRID_KEY, OUTAGE_ORDER, merge_grid_readings, merge_weather
+from zonecast.operators.versioned import append_to_store, read_store, seed_store, write_version
+from zonecast.plans.ingest import GRID_KEY, OUTAGE_ORDER, WEATHER_KEY, new_weather_rows
+from zonecast.sources.payloads import grid_observations
 from zonecast.session import job_folder
 from zonecast.sources.payloads import grid_rejects, weather_rejects
 from zonecast.sources.tables import SCHEMAS, read_table
@@ -44,20 +46,26 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def upsert_stream(stream: DataFrame, seed: DataFrame, schema: T.StructType, store_dir: str, rejects_dir: str,
-                  merge, rejects, checkpoint: str, available_now: bool = True):
-    """Start a stream that merges every micro-batch into the versioned store at ``store_dir``.
+GRID_ORDER = ["created_at", "value"]
+# Stored weather carries whether a row came from a payload: on equal load times a new row wins.
+WEATHER_STORE_SCHEMA = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
+WEATHER_ORDER = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
 
-    Version 0 is ``seed``; batch b writes version b + 1 and its rejects beside it.
+
+def upsert_stream(stream: DataFrame, seed: DataFrame, schema: T.StructType, keys: list[str], order: list[str],
+                  store_dir: str, rejects_dir: str, candidates, rejects, checkpoint: str,
+                  available_now: bool = True, compact_every: int = 10):
+    """Start a stream that upserts every micro-batch into the keyed store at ``store_dir``.
+
+    Snapshot 0 is ``seed``; batch b records its candidate rows as version b + 1
+    (a delta, or a compacted snapshot) and its rejects beside it.
     """
     spark = stream.sparkSession
-    if read_latest(spark, store_dir, schema)[0] is None:
-        write_version(seed.select(*schema.fieldNames()), store_dir, 0)
+    seed_store(spark, store_dir, seed.select(*schema.fieldNames()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, prev = read_latest(spark, store_dir, schema, before=batch_id + 1)
         write_version(rejects(batch), rejects_dir, batch_id + 1)
-        write_version(merge(prev, batch).select(*schema.fieldNames()), store_dir, batch_id + 1)
+        append_to_store(spark, store_dir, schema, keys, order, candidates(batch), batch_id + 1, compact_every)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -65,15 +73,29 @@ def upsert_stream(stream: DataFrame, seed: DataFrame, schema: T.StructType, stor
 def grid_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFrame, folder: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     return upsert_stream(read_stream(spark, payload_path, "grid_payloads", max_files_per_trigger), seed,
-                         SCHEMAS["gas_readings"], f"{folder}/store", f"{folder}/rejects", merge_grid_readings,
-                         grid_rejects, f"{folder}/checkpoint", available_now)
+                         SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER, f"{folder}/store", f"{folder}/rejects",
+                         grid_observations, grid_rejects, f"{folder}/checkpoint", available_now)
 
 
 def weather_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFrame, folder: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    return upsert_stream(read_stream(spark, payload_path, "weather_payloads", max_files_per_trigger), seed,
-                         SCHEMAS["weather"], f"{folder}/store", f"{folder}/rejects", merge_weather,
-                         weather_rejects, f"{folder}/checkpoint", available_now)
+    def candidates(batch: DataFrame) -> DataFrame:
+        return new_weather_rows(batch).withColumn("_new", F.lit(1))
+
+    return upsert_stream(read_stream(spark, payload_path, "weather_payloads", max_files_per_trigger),
+                         seed.withColumn("_new", F.lit(0)), WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER,
+                         f"{folder}/store", f"{folder}/rejects", candidates, weather_rejects,
+                         f"{folder}/checkpoint", available_now)
+
+
+def current_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings store of a grid upsert stream folder."""
+    return read_store(spark, f"{folder}/store", SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER)
+
+
+def current_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather table of a weather upsert stream folder."""
+    return read_store(spark, f"{folder}/store", WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER).drop("_new")
 
 
 def stream_grid_payloads_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +103,7 @@ def stream_grid_payloads_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "grid_upsert")
     grid_upsert_stream(spark, table_stream_path(root, "grid_payloads"), read_table(spark, root, "gas_readings"),
                        folder).awaitTermination()
-    return read_latest(spark, f"{folder}/store", SCHEMAS["gas_readings"])[1]
+    return current_readings(spark, folder)
 
 
 def stream_weather_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -89,17 +111,22 @@ def stream_weather_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "weather_upsert")
     weather_upsert_stream(spark, table_stream_path(root, "weather_payloads"), read_table(spark, root, "weather"),
                           folder).awaitTermination()
-    return read_latest(spark, f"{folder}/store", SCHEMAS["weather"])[1]
+    return current_weather(spark, folder)
 
 
 # ------------------------------------------------------------------ outages
 
+OUTAGE_STORE_SCHEMA = T.StructType([*SCHEMAS["outage_notices"].fields, T.StructField("_batch", T.LongType())])
+
+
 def outage_current_stream(spark: SparkSession, notice_path: str, folder: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep the current version of each notice id in Spark state; replace changed ids in the sink.
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          compact_every: int = 10):
+    """Keep the current version of each notice id in Spark state; record changed ids per batch.
 
-    The sink is a versioned table; each batch writes its snapshot from the
-    previous one plus the ids whose current version changed.
+    Spark's state store holds the winning version per id; each micro-batch
+    receives only the ids whose winner changed and records them as a delta
+    tagged with the batch, so the newest batch's row is the current one.
     """
     schema = SCHEMAS["outage_notices"]
     value_cols = [c for c in schema.fieldNames() if c != "id"]
@@ -110,10 +137,8 @@ def outage_current_stream(spark: SparkSession, notice_path: str, folder: str,
     store = f"{folder}/store"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, prev = read_latest(spark, store, schema, before=batch_id + 1)
-        changed = batch.select(*schema.fieldNames())
-        merged = changed if prev is None else prev.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        write_version(merged, store, batch_id + 1)
+        append_to_store(spark, store, OUTAGE_STORE_SCHEMA, ["id"], ["_batch"],
+                        batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id + 1, compact_every)
 
     writer = (current.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", f"{folder}/checkpoint"))
@@ -121,12 +146,18 @@ def outage_current_stream(spark: SparkSession, notice_path: str, folder: str,
     return writer.start()
 
 
+def current_notices_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The current notices of an outage stream folder."""
+    return read_store(spark, f"{folder}/store", OUTAGE_STORE_SCHEMA, ["id"], ["_batch"]).drop("_batch")
+
+
 def stream_outage_current(spark: SparkSession, root: str) -> DataFrame:
     """Run the outage stream over all stored notices and return the current notice per id."""
     folder = job_folder(spark, "outage_current")
     outage_current_stream(spark, table_stream_path(root, "outage_notices"), folder).awaitTermination()
-    return read_latest(spark, f"{folder}/store", SCHEMAS["outage_notices"])[1]
+    return current_notices_of(spark, folder)
 
 
-__all__ = ["GRID_KEY", "latest_per_key", "stream_grid_payloads_upsert", "stream_weather_upsert",
-           "stream_outage_current", "grid_upsert_stream", "weather_upsert_stream", "outage_current_stream"]
+__all__ = ["stream_grid_payloads_upsert", "stream_weather_upsert", "stream_outage_current", "grid_upsert_stream",
+           "weather_upsert_stream", "outage_current_stream", "current_readings", "current_weather",
+           "current_notices_of", "latest_per_key"]
