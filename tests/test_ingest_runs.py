@@ -7,7 +7,7 @@ import shutil
 import tempfile
 
 from conftest import assert_same_rows, data_dir, rows_of
-from zonecast.operators.versioned import committed_versions
+from zonecast.operators.versioned import store_versions
 from zonecast.plans import features, ingest
 from zonecast.sources.tables import read_optional_table, read_table
 
@@ -18,11 +18,11 @@ def test_grid_backfill_resumes_step_by_step(spark):
     p = read_table(spark, data_dir(), "grid_payloads")
     start, end = p.agg({"range_start": "min"}).first()[0], p.agg({"range_end": "max"}).first()[0]
     ingest.run_grid_backfill(spark, data_dir(), store, rejects, start, end, months_per_step=3, max_steps=2)
-    assert committed_versions(spark, store) == [0, 1, 2]
+    assert store_versions(spark, store) == [0, 1, 2]
     final = ingest.run_grid_backfill(spark, data_dir(), store, rejects, start, end, months_per_step=3)
-    versions = committed_versions(spark, store)
+    versions = store_versions(spark, store)
     again = ingest.run_grid_backfill(spark, data_dir(), store, rejects, start, end, months_per_step=3)
-    assert committed_versions(spark, store) == versions          # nothing applied twice
+    assert store_versions(spark, store) == versions          # nothing applied twice
     expected = ingest.backfill_grid_observations(spark, data_dir())
     assert_same_rows(rows_of(final.toPandas()), rows_of(expected.toPandas()))
     assert_same_rows(rows_of(again.toPandas()), rows_of(expected.toPandas()))
@@ -33,7 +33,7 @@ def test_grid_backfill_resumes_step_by_step(spark):
 def test_weather_backfill_is_committed_once(spark):
     folder = tempfile.mkdtemp(prefix="weather-backfill-")
     out = ingest.run_weather_backfill(spark, data_dir("sf0.001"), f"{folder}/store", f"{folder}/rejects")
-    assert committed_versions(spark, f"{folder}/store") == [0, 1]
+    assert store_versions(spark, f"{folder}/store") == [0, 1]
     expected = ingest.backfill_weather_observed(spark, data_dir("sf0.001"))
     assert_same_rows(rows_of(out.toPandas()), rows_of(expected.toPandas()))
 

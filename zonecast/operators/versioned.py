@@ -91,6 +91,12 @@ def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys:
     return latest_per_key(rows if snap is None else snap.unionByName(rows), keys, order)
 
 
+def store_versions(spark: SparkSession, store_dir: str) -> list[int]:
+    """Every committed version of a snapshot-plus-delta store."""
+    return sorted(set(committed_versions(spark, f"{store_dir}/snapshots"))
+                  | set(committed_versions(spark, f"{store_dir}/deltas")))
+
+
 def seed_store(spark: SparkSession, store_dir: str, seed: DataFrame) -> None:
     """Write ``seed`` as snapshot 0 unless the store already has a snapshot."""
     if not committed_versions(spark, f"{store_dir}/snapshots"):

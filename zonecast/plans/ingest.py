@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonecast.functions.calendar import run_day, yyyymmdd
 from zonecast.operators.latest import latest_per_key
-from zonecast.operators.versioned import merge_latest, read_latest, write_version
+from zonecast.operators.versioned import (
+    append_to_store, merge_latest, read_store, seed_store, store_versions, write_version,
+)
 from zonecast.plans.accuracy import dedupe_weather
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date
 from zonecast.sources.payloads import (
@@ -26,6 +29,7 @@ from zonecast.sources.payloads import (
 from zonecast.sources.tables import SCHEMAS, read_table
 
 GRID_KEY = ["zone", "applicable_at", "data_item"]
+GRID_ORDER = ["created_at", "value"]
 WEATHER_KEY = ["run_date", "location", "step_hours"]
 WEATHER_COLUMNS = SCHEMAS["weather"].fieldNames()
 OUTAGE_ORDER = ["published_at", "unavailableCapacity", "eventStart"]
@@ -73,37 +77,36 @@ def month_chunks(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
 
 def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str,
                       start: dt.date | str, end: dt.date | str, months_per_step: int = 12,
-                      max_steps: int | None = None) -> DataFrame:
-    """Upsert grid payloads into a versioned readings store, a group of month chunks per step.
-
-    Step k merges the payloads whose range_start falls in its months into version
-    k; version 0 is the stored gas_readings.  Steps already committed are skipped,
-    so a restart continues where the last run stopped, and rerunning a step
-    rewrites the same version.  Rejects of each step are written beside it.
-    ``max_steps`` bounds the new steps of one call.  Returns the newest store.
+                      max_steps: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Upsert grid payloads into a keyed readings store, a group of month chunks per step.
+
+    Snapshot 0 is the stored gas_readings; step k records the accepted records
+    of the payloads whose range_start falls in its months as version k (a delta,
+    or a compacted snapshot), so a step costs as much as its payloads, not the
+    store.  Committed steps are skipped, so a restart continues where the last
+    run stopped, and rerunning a step rewrites the same version.  Rejects of each
+    step are written beside it.  ``max_steps`` bounds the new steps of one call.
+    Returns the current store.
     """
     start, end = _as_date(start), _as_date(end)
     schema = SCHEMAS["gas_readings"]
     payloads = read_table(spark, root, "grid_payloads")
     chunks = month_chunks(start, end)
     steps = [chunks[i:i + months_per_step] for i in range(0, len(chunks), months_per_step)]
-    last, _ = read_latest(spark, store_dir, schema)
-    if last is None:
-        write_version(read_table(spark, root, "gas_readings"), store_dir, 0)
-        last = 0
+    seed_store(spark, store_dir, read_table(spark, root, "gas_readings"))
+    committed = set(store_versions(spark, store_dir))
     done = 0
     for k, step in enumerate(steps, start=1):
-        if k <= last:
+        if k in committed:
             continue
         if max_steps is not None and done >= max_steps:
             break
         done += 1
         lo, hi = step[0][0], step[-1][1]
         part = payloads.filter(F.col("range_start").between(F.lit(lo), F.lit(hi)))
-        _, prev = read_latest(spark, store_dir, schema, before=k)
         write_version(grid_rejects(part), rejects_dir, k)
-        write_version(merge_grid_readings(prev, part), store_dir, k)
-    return read_latest(spark, store_dir, schema)[1]
+        append_to_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER, grid_observations(part), k, compact_every)
+    return read_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER)
 
 
 def grid_backfill_chunks(spark: SparkSession, root: str, start: dt.date | str | None = None,
@@ -190,25 +193,23 @@ def backfill_weather_observed(spark: SparkSession, root: str) -> DataFrame:
     return merge_weather(read_table(spark, root, "weather"), read_table(spark, root, "weather_payloads"))
 
 
-def run_weather_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str,
-                         stations_per_step: int = 0) -> DataFrame:
-    """Upsert archive weather payloads into a versioned weather store.
+def run_weather_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str) -> DataFrame:
+    """Upsert archive weather payloads into a keyed weather store.
 
-    Version 0 is the stored table and version 1 the merged result; a committed
-    version is never recomputed, so a restart does not apply anything twice.
-    Rejected payloads go to ``rejects_dir``; they never stop the other stations.
+    Snapshot 0 is the stored table and version 1 holds the daily rows of every
+    accepted payload; a committed version is never recomputed, so a restart does
+    not apply anything twice.  Rejected payloads go to ``rejects_dir``; they
+    never stop the other stations.  Returns the current table.
     """
-    schema = SCHEMAS["weather"]
-    last, _ = read_latest(spark, store_dir, schema)
-    if last is None:
-        write_version(read_table(spark, root, "weather"), store_dir, 0)
-        last = 0
-    if last < 1:
+    schema = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
+    order = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
+    seed_store(spark, store_dir, read_table(spark, root, "weather").withColumn("_new", F.lit(0)))
+    if 1 not in store_versions(spark, store_dir):
         payloads = read_table(spark, root, "weather_payloads")
         write_version(weather_rejects(payloads), rejects_dir, 1)
-        _, prev = read_latest(spark, store_dir, schema, before=1)
-        write_version(merge_weather(prev, payloads), store_dir, 1)
-    return read_latest(spark, store_dir, schema)[1]
+        append_to_store(spark, store_dir, schema, WEATHER_KEY, order,
+                        new_weather_rows(payloads).withColumn("_new", F.lit(1)), 1)
+    return read_store(spark, store_dir, schema, WEATHER_KEY, order).drop("_new")
 
 
 def weather_reconciliation(spark: SparkSession, root: str) -> DataFrame:
