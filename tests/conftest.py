@@ -60,6 +60,8 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(e) for e in v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -84,17 +86,21 @@ def _sort_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _same_value(x, y, rel, abs_) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same_value(a, b, rel, abs_) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=rel, abs_tol=abs_)
+    return x == y
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, abs_: float = 1e-9):
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     a, e = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None, f"{ra} vs {re_}"
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_), f"{ra} vs {re_}"
-            else:
-                assert x == y, f"{ra} vs {re_}"
+            assert _same_value(x, y, rel, abs_), f"{ra} vs {re_}"
 
 
 def assert_matches_sql(df, sql: str, scale_dir: str, rel: float = 1e-9, abs_: float = 1e-9):

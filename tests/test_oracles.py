@@ -45,6 +45,9 @@ CASES = {
     "chronological_split": (training_data.chronological_split, training_data.CHRONOLOGICAL_SPLIT_SQL),
     "cv_folds": (training_data.cv_folds, training_data.CV_FOLDS_SQL),
     "standardise_inputs": (training_data.standardise_inputs, training_data.STANDARDISE_INPUTS_SQL),
+    "lstm_sequences": (training_data.lstm_sequences, training_data.LSTM_SEQUENCES_SQL),
+    "lstm_scoring_context": (training_data.lstm_scoring_context, training_data.LSTM_SCORING_CONTEXT_SQL),
+    "grid_refetch_plan": (ingest.grid_refetch_plan, ingest.GRID_REFETCH_PLAN_SQL),
     "feed_counts": (feeds.batch_feed_counts, feeds.FEED_COUNTS_SQL),
     "quarantine_weather_payloads": (ingest.quarantine_weather_payloads, ingest.QUARANTINE_WEATHER_PAYLOADS_SQL),
     "weather_hourly_rows": (ingest.weather_hourly_rows, ingest.WEATHER_HOURLY_ROWS_SQL),

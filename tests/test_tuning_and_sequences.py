@@ -101,3 +101,23 @@ def test_lstm_predictions_cover_train_test_and_folds(spark):
     folds = pred[pred.fit_id > 0]
     assert sorted(folds.groupby("fit_id").size().tolist()) == [15] * 5
     assert pred.predicted.notna().all()
+
+
+def test_tuned_settings_drive_the_tree_fit(spark):
+    import datetime as dt
+    import json
+    from zonecast.plans.trees import fit_tree_models
+    rng = np.random.default_rng(6)
+    n = 80
+    x = rng.random((n, 6))
+    rows = spark.createDataFrame(
+        [("Z", dt.date(2020, 1, 1) + dt.timedelta(days=i), i, n, *map(float, x[i]), float(50 * x[i, 0]))
+         for i in range(n)],
+        "zone string, gas_date date, row_index int, n int, hdd double, avg_wind_ms double, linepack double, "
+        "day_of_week double, is_weekend double, month double, demand_mcm double")
+    tuned = spark.createDataFrame([("Z", "rf", json.dumps({"n_estimators": 7, "max_depth": 2,
+                                                            "min_samples_leaf": 3, "max_features": 0.5}))],
+                                  "zone string, model string, params string")
+    out = fit_tree_models(rows, ["rf"], tuned=tuned).toPandas()
+    model = json.loads(out[out.role == "model"].artifact.iloc[0])
+    assert len(model["trees"]) == 7

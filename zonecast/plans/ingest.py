@@ -414,3 +414,21 @@ SELECT COALESCE(s.location, p.location) AS location, COALESCE(s.gas_date, p.gas_
             ELSE 'match' END AS status
 FROM s FULL JOIN p ON s.location = p.location AND s.gas_date = p.gas_date
 """
+
+GRID_REFETCH_PLAN_SQL = f"""
+WITH {_GRID_RECORDS_CTE},
+b AS (SELECT MIN(range_start) AS s, MAX(range_end) AS e FROM grid_payloads),
+z AS (SELECT DISTINCT zone FROM grid_payloads),
+chunks AS (
+  SELECT zone, CAST(m AS DATE) AS chunk_start, LEAST(last_day(CAST(m AS DATE)), e) AS chunk_end
+  FROM z, b, unnest(generate_series(CAST(date_trunc('month', s) AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 MONTH))
+    AS t(m)),
+tried AS (
+  SELECT g.zone, CAST(date_trunc('month', g.range_start) AS DATE) AS chunk_start, COUNT(*) AS attempts,
+         MAX(CASE WHEN j.reject IS NULL THEN 1 ELSE 0 END) AS usable,
+         arg_max(g.http_status, (g.received_at, g.payload_id)) AS last_status
+  FROM grid_payloads g JOIN judged j ON g.payload_id = j.payload_id GROUP BY 1, 2)
+SELECT c.zone, c.chunk_start, c.chunk_end, CAST(COALESCE(attempts, 0) AS BIGINT) AS attempts, last_status
+FROM chunks c LEFT JOIN tried t ON c.zone = t.zone AND c.chunk_start = t.chunk_start
+WHERE COALESCE(usable, 0) = 0
+"""

@@ -134,13 +134,24 @@ def linear_artifacts(fits: DataFrame) -> DataFrame:
     return fits.select("zone", F.lit("linear").alias("model"), payload.alias("artifact"))
 
 
+def tuned_settings(rows: DataFrame, method: str, n_trials: int = 30) -> DataFrame:
+    """Winning settings per zone and tree model: (zone, model, params), from 'random' or 'pruned' search."""
+    from zonecast.plans.tuning import pruned_search, random_search, ranked
+    search = random_search if method == "random" else pruned_search
+    parts = [ranked(search(rows, m, n_trials), m).filter(F.col("is_best")).select("zone", "model", "params")
+             for m in ("gbm", "rf")]
+    return parts[0].unionByName(parts[1])
+
+
 def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.datetime | None = None,
-                 keep: int = 3) -> DataFrame:
+                 keep: int = 3, tune: str | None = None, n_trials: int = 30) -> DataFrame:
     """Train, evaluate and record one run under ``out_dir``.
 
     Appends evaluations and model versions, stores each model's artefact as a
     new version, writes the version retention table (newest ``keep`` kept, rank
-    1 current) and the input-importance table.  Returns the evaluations.
+    1 current) and the input-importance table.  With ``tune`` ('random' or
+    'pruned') the tree models of each zone are first tuned on its training rows
+    and fitted with the winning settings.  Returns the evaluations.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     stamp = trained_at.strftime("%Y%m%dT%H%M%S")
@@ -148,7 +159,12 @@ def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.da
     require_qualifying(rows)
     staged = f"{out_dir}/_runs/run={stamp}"
     pred, fits = linear_predictions(rows)
-    fit_tree_models(rows, ["gbm", "rf"], with_cv=True).write.mode("overwrite").parquet(f"{staged}/tree_out")
+    tuned = None
+    if tune:
+        tuned_settings(rows, tune, n_trials).write.mode("overwrite").parquet(f"{staged}/tuned")
+        tuned = spark.read.parquet(f"{staged}/tuned")
+    fit_tree_models(rows, ["gbm", "rf"], with_cv=True, tuned=tuned).write.mode("overwrite").parquet(
+        f"{staged}/tree_out")
     fits.write.mode("overwrite").parquet(f"{staged}/linear_fits")
     tree_out = spark.read.parquet(f"{staged}/tree_out")
     lin = spark.read.parquet(f"{staged}/linear_fits")

@@ -171,3 +171,36 @@ SELECT r.zone, gas_date, role,
        (month - mm) / CASE WHEN sm = 0 THEN 1 ELSE sm END AS month_z
 FROM r JOIN s ON r.zone = s.zone
 """, _SPLIT_STATS_CTES)
+
+_SEQUENCE_VECTOR = ("[CAST(hdd AS DOUBLE), CAST(avg_wind_ms AS DOUBLE), CAST(linepack AS DOUBLE), "
+                    "CAST(day_of_week AS DOUBLE), CAST(is_weekend AS DOUBLE), CAST(month AS DOUBLE)]")
+
+LSTM_SEQUENCES_SQL = with_complete_rows_sql(f"""
+SELECT zone, gas_date, sequence, target FROM (
+  SELECT zone, gas_date, demand_mcm AS target,
+         list({_SEQUENCE_VECTOR}) OVER (PARTITION BY zone ORDER BY gas_date
+           ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS sequence
+  FROM c) WHERE len(sequence) = 14
+""")
+
+
+def _scoring_context_sql() -> str:
+    from zonecast.plans.features import HORIZON_FEATURES_SQL
+    return with_complete_rows_sql(f"""
+SELECT zone, gas_date, sequence FROM (
+  SELECT zone, gas_date, ctx,
+         list({_SEQUENCE_VECTOR}) OVER (PARTITION BY zone ORDER BY gas_date
+           ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS sequence
+  FROM (SELECT zone, gas_date, hdd, avg_wind_ms, linepack, day_of_week, is_weekend, month, 1 AS ctx FROM last14
+        UNION ALL
+        SELECT zone, gas_date, hdd, avg_wind_ms, linepack, day_of_week, is_weekend, month, 0 FROM hz
+        WHERE zone IN (SELECT zone FROM last14 GROUP BY zone HAVING COUNT(*) = 14)))
+WHERE ctx = 0
+""", f"""last14 AS (SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY zone ORDER BY gas_date DESC) AS k FROM c
+  WHERE gas_date <= DATE '2024-06-30') WHERE k <= 14),
+hz AS (SELECT * FROM ({HORIZON_FEATURES_SQL}) WHERE hdd IS NOT NULL AND avg_wind_ms IS NOT NULL
+       AND linepack IS NOT NULL AND day_of_week IS NOT NULL AND is_weekend IS NOT NULL AND month IS NOT NULL)""")
+
+
+LSTM_SCORING_CONTEXT_SQL = _scoring_context_sql()

@@ -24,10 +24,22 @@ from zonecast.sources.tables import read_optional_table, read_table
 from zonecast.streaming.upserts import read_stream, table_stream_path
 
 
-def listener_stream(spark: SparkSession, root: str, message_path: str, folder: str,
+def read_feeds(spark: SparkSession, feeds: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """One message stream from several landing folders, each row tagged with its feed's queue name."""
+    streams = [read_stream(spark, path, "feed_messages", max_files_per_trigger).withColumn("queue", F.lit(queue))
+               for queue, path in feeds.items()]
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def listener_stream(spark: SparkSession, root: str, message_path: str | dict[str, str], folder: str,
                     publish: Callable[[DataFrame], None] | None = None, max_files_per_trigger: int | None = None,
                     available_now: bool = True):
-    messages = read_stream(spark, message_path, "feed_messages", max_files_per_trigger)
+    """Start the listener on one landing folder of messages, or on several feeds given as {queue: folder}."""
+    messages = (read_feeds(spark, message_path, max_files_per_trigger) if isinstance(message_path, dict)
+                else read_stream(spark, message_path, "feed_messages", max_files_per_trigger))
     results: list[dict] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
