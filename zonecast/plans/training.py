@@ -10,13 +10,11 @@ the same fits and a lost executor never retrains a zone another step used.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import FEATURE_COLUMNS, TARGET_COLUMN
-from zonecast.functions.metrics import error_metrics
 from zonecast.operators.splits import train_size
 from zonecast.plans.features import daily_features
 from zonecast.plans.ingest import version_retention
@@ -209,4 +207,4 @@ def linear_from_artifacts(artifacts: DataFrame) -> DataFrame:
     return parsed.select("zone", "a.*")
 
 
-__all__ = ["train_demand_models", "run_training", "current_artifacts", "linear_from_artifacts", "json"]
+__all__ = ["train_demand_models", "run_training", "current_artifacts", "linear_from_artifacts"]

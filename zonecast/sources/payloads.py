@@ -177,8 +177,8 @@ def payload_daily_rows(payloads: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("precip_mm"), F.lit(0.0)).alias("tp_mm")))
 
 
-# Reference SQL shared by the payload jobs' tests (as CTE text).  JSON checks are guarded by json_valid, since
-# the JSON functions of the reference engine raise on malformed text.
+# Reference SQL (DuckDB) shared by the payload jobs' tests, as CTE text.  JSON checks are guarded by
+# json_valid, since DuckDB's JSON functions raise on malformed text.
 WEATHER_CHECKS_CTE = """chk AS (
   SELECT payload_id, location, zone, kind, requested_at, body,
          CASE WHEN json_valid(body) THEN json_type(body) END AS t_root,

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.latest import latest_per_key
 from zonecast.operators.versioned import append_to_store, read_store, seed_store, write_version
 from zonecast.plans.ingest import GRID_KEY, OUTAGE_ORDER, WEATHER_KEY, new_weather_rows
 from zonecast.sources.payloads import grid_observations
@@ -160,4 +159,4 @@ def stream_outage_current(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = ["stream_grid_payloads_upsert", "stream_weather_upsert", "stream_outage_current", "grid_upsert_stream",
            "weather_upsert_stream", "outage_current_stream", "current_readings", "current_weather",
-           "current_notices_of", "latest_per_key"]
+           "current_notices_of"]
