@@ -71,6 +71,9 @@ def test_training_run_records_evaluations_versions_and_retention(spark, scratch_
     arts = training.current_artifacts(spark, out)
     lin = training.linear_from_artifacts(arts)
     assert lin.count() == ev[ev.model == "linear"].shape[0]
+    saved = forecasting.forecast_from_saved_models(spark, data_dir(), out).toPandas()
+    assert set(saved.model_name) == {"linear", "gbm", "rf"} and saved.forecast_demand_mcm.notna().all()
+    assert saved.groupby(["zone", "forecast_date", "model_name"]).size().max() == 1
 
 
 def test_no_qualifying_zone_fails(spark):

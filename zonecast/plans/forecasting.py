@@ -87,6 +87,29 @@ def forecast_demand_batch(spark: SparkSession, root: str, as_of: dt.date | str =
                            read_table(spark, root, "model_versions"), _as_date(as_of), created_at)
 
 
+def forecast_from_saved_models(spark: SparkSession, root: str, models_dir: str,
+                               as_of: dt.date | str = DEFAULT_AS_OF, created_at: dt.datetime | None = None) -> DataFrame:
+    """Seven-day forecasts scored with the current artefacts of a training output folder.
+
+    The newest saved version of each zone and model is loaded from
+    ``models_dir`` (see ``training.run_training``): ridge coefficients become a
+    column expression, tree ensembles are applied per zone.  Zones or models
+    without a saved version are not scored.
+    """
+    from zonecast.plans.training import current_artifacts, linear_from_artifacts
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    arts = current_artifacts(spark, models_dir)
+    horizon = materialize(horizon_features_of(spark, root, _as_date(as_of)))
+    trees = arts.filter(F.col("model").isin("gbm", "rf"))
+    return score_horizon(horizon, linear_from_artifacts(arts), trees, created_at).select(*FORECAST_COLUMNS)
+
+
+def horizon_features_of(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    return build_horizon_features(read_table(spark, root, "weather"), read_table(spark, root, "weather_payloads"),
+                                  read_table(spark, root, "gas_readings"),
+                                  read_optional_table(spark, root, "outage_notices"), as_of, 7)
+
+
 def build_outbox(forecasts: DataFrame) -> DataFrame:
     """One JSON array message per zone and run (rows sharing created_at)."""
     pos = F.array_position(F.array(*[F.lit(m) for m in MESSAGE_MODEL_ORDER]), F.col("model_name"))
