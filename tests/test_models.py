@@ -112,3 +112,22 @@ def test_forecast_batch_scores_current_models_and_merges(spark, scratch_dir):
                       ["zone", "forecast_date", "model_name"], "left_anti").count() == store.count() - base.count()
     merged = store.filter(F.col("created_at") == F.lit(created).cast("timestamp")).count()
     assert merged == len(pdf)
+
+
+def test_listener_scores_saved_models_for_touched_zones(spark, scratch_dir):
+    import tempfile
+    from zonecast.streaming import listener
+    out = f"{scratch_dir}/training"
+    if not training.current_artifacts(spark, out).count():
+        pytest.skip("needs the training run of the test above")
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    msgs = spark.read.parquet(f"{data_dir()}/feed_messages.parquet").filter(F.col("zone").isin("NZ-0001", "NZ-0004"))
+    msgs.write.mode("append").parquet(landing)
+    folder = tempfile.mkdtemp(prefix="listener-")
+    query, results = listener.listener_stream(spark, data_dir(), landing, folder, models_dir=out)
+    query.awaitTermination()
+    run = msgs.agg(F.max("received_at")).first()[0]
+    fc = forecasting.current_forecasts(spark, f"{folder}/forecasts")
+    new = fc.filter(F.col("created_at") == F.lit(run)).toPandas()
+    assert set(new.zone) == {"NZ-0001", "NZ-0004"} and set(new.model_name) == {"linear", "gbm", "rf"}
+    assert results and results[-1]["version"] == 1

@@ -96,10 +96,14 @@ def forecast_from_saved_models(spark: SparkSession, root: str, models_dir: str,
     column expression, tree ensembles are applied per zone.  Zones or models
     without a saved version are not scored.
     """
-    from zonecast.plans.training import current_artifacts, linear_from_artifacts
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    arts = current_artifacts(spark, models_dir)
-    horizon = materialize(horizon_features_of(spark, root, _as_date(as_of)))
+    return score_saved(spark, models_dir, materialize(horizon_features_of(spark, root, _as_date(as_of))), created_at)
+
+
+def score_saved(spark: SparkSession, models_dir: str, horizon: DataFrame, created_at: dt.datetime) -> DataFrame:
+    """Score horizon rows with the current saved models of their zones."""
+    from zonecast.plans.training import current_artifacts, linear_from_artifacts
+    arts = current_artifacts(spark, models_dir).join(horizon.select("zone").distinct(), "zone", "left_semi")
     trees = arts.filter(F.col("model").isin("gbm", "rf"))
     return score_horizon(horizon, linear_from_artifacts(arts), trees, created_at).select(*FORECAST_COLUMNS)
 

@@ -17,9 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.plans.forecasting import build_forecasts, current_forecasts, run_forecast
+from zonecast.plans.features import build_horizon_features
+from zonecast.plans.forecasting import build_forecasts, current_forecasts, run_forecast, score_saved
 from zonecast.plans.ingest import merge_grid_readings
-from zonecast.session import job_folder
+from zonecast.session import job_folder, materialize
 from zonecast.sources.tables import read_optional_table, read_table
 from zonecast.streaming.upserts import read_stream, table_stream_path
 
@@ -36,8 +37,13 @@ def read_feeds(spark: SparkSession, feeds: dict[str, str], max_files_per_trigger
 
 def listener_stream(spark: SparkSession, root: str, message_path: str | dict[str, str], folder: str,
                     publish: Callable[[DataFrame], None] | None = None, max_files_per_trigger: int | None = None,
-                    available_now: bool = True):
-    """Start the listener on one landing folder of messages, or on several feeds given as {queue: folder}."""
+                    available_now: bool = True, models_dir: str | None = None):
+    """Start the listener on one landing folder of messages, or on several feeds given as {queue: folder}.
+
+    With ``models_dir`` (a training run's output folder) each batch scores the
+    saved current models of the touched zones; without it the models are
+    refitted from the touched zones' features.
+    """
     messages = (read_feeds(spark, message_path, max_files_per_trigger) if isinstance(message_path, dict)
                 else read_stream(spark, message_path, "feed_messages", max_files_per_trigger))
     results: list[dict] = []
@@ -53,10 +59,15 @@ def listener_stream(spark: SparkSession, root: str, message_path: str | dict[str
 
         readings = merge_grid_readings(touched(read_table(spark, root, "gas_readings")),
                                        touched(read_table(spark, root, "grid_payloads")))
-        forecasts = build_forecasts(readings, touched(read_table(spark, root, "weather")),
-                                    touched(read_table(spark, root, "weather_payloads")),
-                                    touched(read_optional_table(spark, root, "outage_notices")),
-                                    touched(read_table(spark, root, "model_versions")), stats["day"], stats["run"])
+        weather = touched(read_table(spark, root, "weather"))
+        payloads = touched(read_table(spark, root, "weather_payloads"))
+        outages = touched(read_optional_table(spark, root, "outage_notices"))
+        if models_dir:
+            horizon = materialize(build_horizon_features(weather, payloads, readings, outages, stats["day"], 7))
+            forecasts = score_saved(spark, models_dir, horizon, stats["run"])
+        else:
+            forecasts = build_forecasts(readings, weather, payloads, outages,
+                                        touched(read_table(spark, root, "model_versions")), stats["day"], stats["run"])
         results.append(run_forecast(spark, root, f"{folder}/forecasts", f"{folder}/outbox", batch_id + 1,
                                     created_at=stats["run"], publish=publish, forecasts=forecasts))
 
