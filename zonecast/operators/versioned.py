@@ -1,12 +1,11 @@
 """Keyed upserts into Parquet tables kept as numbered versions.
 
-A table is a folder of ``version=<n>`` partitions, each a complete snapshot.  A
-merge reads the newest committed snapshot, keeps the winning row per key among
-stored and incoming rows, and writes the next number with dynamic partition
-overwrite: a job that dies leaves no partial version (the file commit is
-atomic per job), and rerunning a step rewrites the same version with the same
-rows.  Because the winner per key is a maximum, merges are idempotent and do not
-depend on the order in which inputs arrive.
+A versioned table is a folder of ``version=<n>`` partitions written with dynamic
+partition overwrite: a job that dies leaves no partial version (the file commit
+is atomic per job), and rerunning a step rewrites the same version with the
+same rows.  Keyed stores build on it with full snapshots plus per-batch deltas
+(below).  Because the winner per key is a maximum, merges are idempotent and do
+not depend on the order in which inputs arrive.
 """
 
 from __future__ import annotations

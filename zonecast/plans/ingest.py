@@ -3,8 +3,8 @@
 Grid publication payloads become gas_readings rows and archive weather payloads
 become daily station rows; both are merged into their store by key (latest load
 wins).  Outage notices and model versions are reduced the same way.  Backfills
-run month chunk by month chunk as numbered snapshot versions, so a stopped run
-resumes at the first step it had not committed.
+run month chunk by month chunk, each step recorded as a numbered version of a
+keyed store, so a stopped run resumes at the first step it had not committed.
 """
 
 from __future__ import annotations
