@@ -28,7 +28,12 @@ from zonecast.sources.tables import SCHEMAS, read_table
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a table: a landing folder, or a single ``<name>.parquet`` file."""
+    """Stream the Parquet files of a table: a landing folder, or a single ``<name>.parquet`` file.
+
+    Like the table reader, it pins the session time zone to UTC, since the
+    streams derive UTC days from load and send times.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
