@@ -62,12 +62,14 @@ def score_horizon(horizon: DataFrame, linear_fits: DataFrame | None, tree_artifa
 def build_forecasts(readings: DataFrame, weather: DataFrame, weather_payloads: DataFrame, outages: DataFrame,
                     versions: DataFrame, as_of: dt.date, created_at: dt.datetime) -> DataFrame:
     """Forecast rows from input DataFrames; see ``forecast_demand_batch``."""
-    rows = qualifying_rows(build_daily_features(readings, weather, outages))
-    artifacts = (fit_tree_models(rows, ["gbm", "rf"]).filter(F.col("role") == "model")
+    current = versions.select("zone", "model_name").distinct()
+    rows = qualifying_rows(build_daily_features(readings, weather, outages).join(current.select("zone"), "zone",
+                                                                                 "left_semi"))
+    pairs = current.select("zone", F.col("model_name").alias("model"))
+    artifacts = (fit_tree_models(rows, ["gbm", "rf"], only=pairs).filter(F.col("role") == "model")
                  .select("zone", "model", "artifact"))
     horizon = materialize(build_horizon_features(weather, weather_payloads, readings, outages, as_of, 7))
     out = score_horizon(horizon, zone_fit(rows), artifacts, created_at)
-    current = versions.select("zone", "model_name").distinct()
     return out.join(current, ["zone", "model_name"], "left_semi").select(*FORECAST_COLUMNS)
 
 
