@@ -163,6 +163,7 @@ FROM p GROUP BY 1, 2
 
 
 def dedupe_weather_store(spark: SparkSession, root: str) -> DataFrame:
+    """The stored weather table collapsed to one current row per (run_date, location, step_hours)."""
     return dedupe_weather(read_table(spark, root, "weather"))
 
 

@@ -202,6 +202,7 @@ def build_horizon_features(weather: DataFrame, payloads: DataFrame, readings: Da
 
 
 def horizon_features(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, n: int = 7) -> DataFrame:
+    """Feature rows for the n days after as_of per zone, scored by the forecast models."""
     return build_horizon_features(read_table(spark, root, "weather"), read_table(spark, root, "weather_payloads"),
                                   read_table(spark, root, "gas_readings"),
                                   read_optional_table(spark, root, "outage_notices"), as_of, n)
@@ -214,10 +215,12 @@ def next_day_features(spark: SparkSession, root: str, as_of: dt.date | str = DEF
 
 def fallback_forecast_weather(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
                               n: int = 7) -> DataFrame:
+    """Daily zone outlook for the n days after as_of from each location's latest forecast payload."""
     return fallback_weather(read_table(spark, root, "weather_payloads"), _as_date(as_of), n)
 
 
 def forecast_run_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily zone weather of every stored forecast run by valid day and lead."""
     return forecast_run_weather(read_table(spark, root, "weather"))
 
 

@@ -133,6 +133,7 @@ def build_outbox(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON array message per zone and stored forecast run, as published to subscribers."""
     return build_outbox(read_table(spark, root, "demand_forecasts"))
 
 

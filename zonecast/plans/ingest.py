@@ -241,6 +241,7 @@ def current_notices(notices: DataFrame) -> DataFrame:
 
 
 def current_outage_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Each outage notice once, in its latest published version."""
     return current_notices(read_table(spark, root, "outage_notices"))
 
 
@@ -259,6 +260,7 @@ def version_retention(versions: DataFrame, keep: int = 3) -> DataFrame:
 
 
 def model_version_retention(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """Every saved model version ranked per zone and model: keep the newest three, expire the rest."""
     return version_retention(read_table(spark, root, "model_versions"), keep)
 
 

@@ -92,6 +92,7 @@ def build_latest_forecasts(forecasts: DataFrame, horizon: str = "first") -> Data
 
 
 def latest_forecasts(spark: SparkSession, root: str, horizon: str = "first") -> DataFrame:
+    """Headline forecast of each model from each zone's newest forecast run."""
     return build_latest_forecasts(read_table(spark, root, "demand_forecasts"), horizon)
 
 
@@ -115,6 +116,7 @@ def build_active_outages(outages: DataFrame) -> DataFrame:
 
 
 def active_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored active, unarchived outage notice row, largest capacity first."""
     return build_active_outages(read_table(spark, root, "outage_notices"))
 
 
@@ -142,6 +144,7 @@ def build_top_outages(outages: DataFrame, k: int = 8) -> DataFrame:
 
 
 def top_outages(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """The eight largest distinct active outages per zone with shortened display text."""
     return build_top_outages(read_table(spark, root, "outage_notices"), k)
 
 
@@ -195,6 +198,7 @@ def build_hdd_vs_demand(weather: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def hdd_vs_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Daily observed temperature, heating degree days and actual demand per zone."""
     return build_hdd_vs_demand(read_table(spark, root, "weather"), read_table(spark, root, "gas_readings"))
 
 
@@ -264,6 +268,7 @@ def latest_evaluations(evaluations: DataFrame) -> DataFrame:
 
 
 def latest_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's own latest evaluation metrics and row counts per zone."""
     return (latest_evaluations(read_table(spark, root, "model_evaluations"))
             .select("zone", "model", "rmse_mcm", "mae_mcm", "mape_pct", "trained_at", "train_rows", "test_rows"))
 

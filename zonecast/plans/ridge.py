@@ -272,4 +272,5 @@ def weekly_backtest(rows: DataFrame) -> DataFrame:
 
 
 def weekly_backtest_ridge(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge refitted every Sunday per zone on all rows so far, predicting the next seven days."""
     return weekly_backtest(materialize(indexed_complete_rows(daily_features(spark, root))))

@@ -77,6 +77,7 @@ def standardise(rows: DataFrame, split: float = 0.8) -> DataFrame:
 
 
 def standardise_inputs(spark: SparkSession, root: str, split: float = 0.8) -> DataFrame:
+    """The six model inputs as z-scores from each zone's training-row statistics."""
     return standardise(indexed_complete_rows(daily_features(spark, root)), split)
 
 
@@ -121,6 +122,7 @@ def build_scoring_context(features: DataFrame, horizon: DataFrame, as_of: dt.dat
 
 def lstm_scoring_context(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
                          n: int = 7) -> DataFrame:
+    """Each horizon row with the 14 rows before it, after the zone's latest observed rows."""
     as_of = _as_date(as_of)
     return build_scoring_context(daily_features(spark, root), horizon_features(spark, root, as_of, n), as_of)
 
