@@ -228,3 +228,43 @@ def test_approximate_quantiles_are_within_rank_error(spark):
             assert (lat < v).sum() <= qq * n + 0.01 * n and (lat <= v).sum() >= qq * n - 0.01 * n
     dq = accuracy.demand_quantiles_monthly(spark, root).toPandas()
     assert (dq.min_mcm <= dq.p10_mcm).all() and (dq.p10_mcm <= dq.p50_mcm).all() and (dq.p90_mcm <= dq.max_mcm).all()
+
+
+def _check_quantile(values, q, v):
+    n = len(values)
+    assert v in set(values)
+    assert (values < v).sum() <= q * n + 0.01 * n and (values <= v).sum() >= q * n - 0.01 * n
+
+
+def test_demand_and_error_quantiles_are_within_rank_error(spark):
+    import os
+
+    import duckdb
+    from zonecast.plans import accuracy
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("gas_readings", "demand_forecasts"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    daily = con.execute("""SELECT zone, strftime(CAST(applicable_at AS DATE), '%Y-%m') AS month,
+                                  CAST(applicable_at AS DATE) AS d, MAX(value) AS v
+                           FROM gas_readings WHERE data_item = 'actual_demand' AND value IS NOT NULL
+                           GROUP BY 1, 2, 3""").df()
+    got = accuracy.demand_quantiles_monthly(spark, root).toPandas()
+    assert len(got) == daily.groupby(["zone", "month"]).ngroups
+    for _, r in got.iterrows():
+        vals = daily[(daily.zone == r.zone) & (daily.month == r.month)]["v"].to_numpy()
+        assert r.n_days == len(vals) and r.min_mcm == vals.min() and r.max_mcm == vals.max()
+        for q, v in ((0.1, r.p10_mcm), (0.5, r.p50_mcm), (0.9, r.p90_mcm)):
+            _check_quantile(vals, q, v)
+    errs = con.execute("""WITH a AS (SELECT zone, CAST(applicable_at AS DATE) AS d, MAX(value) AS actual
+                                     FROM gas_readings WHERE data_item = 'actual_demand' AND value IS NOT NULL
+                                     GROUP BY 1, 2)
+                          SELECT f.zone, model_name, ABS(forecast_demand_mcm - actual) AS e
+                          FROM demand_forecasts f JOIN a ON f.zone = a.zone AND f.forecast_date = a.d""").df()
+    got = accuracy.forecast_error_quantiles(spark, root).toPandas()
+    for _, r in got.iterrows():
+        vals = errs[(errs.zone == r.zone) & (errs.model_name == r.model_name)]["e"].to_numpy()
+        assert r.n == len(vals)
+        _check_quantile(vals, 0.5, r.p50_mcm)
+        _check_quantile(vals, 0.9, r.p90_mcm)
