@@ -131,3 +131,12 @@ def test_listener_scores_saved_models_for_touched_zones(spark, scratch_dir):
     new = fc.filter(F.col("created_at") == F.lit(run)).toPandas()
     assert set(new.zone) == {"NZ-0001", "NZ-0004"} and set(new.model_name) == {"linear", "gbm", "rf"}
     assert results and results[-1]["version"] == 1
+
+
+def test_linear_model_beats_the_train_mean(spark):
+    rows = trees.qualifying_rows(trees.daily_features(spark, data_dir()))
+    pred = training.linear_predictions(rows)[0].filter(F.col("fit_id") == 0).toPandas()
+    for zone, g in pred.groupby("zone"):
+        train, test = g[g.role == "train"], g[g.role == "test"]
+        rmse = np.sqrt(np.mean((test.predicted - test.actual) ** 2))
+        assert rmse < np.sqrt(np.mean((train.actual.mean() - test.actual) ** 2)), zone
