@@ -67,9 +67,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors for jobs that run Python there.
 
-    The package folder is zipped once per application and added with
-    ``addPyFile``, which Spark distributes to every executor, also ones that join
-    later.  Jobs that run only JVM expressions do not need it.
+    The package folder is zipped once per application on the Spark driver and
+    added with ``addPyFile``, which Spark serves to every executor, also ones
+    that join later.  Where the package is already installed on the executors or
+    submitted with ``--py-files``, set ``spark.zonecast.shipPackage=false``.
     """
     import os
     import shutil
@@ -77,7 +78,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or spark.conf.get("spark.zonecast.shipPackage", "true").lower() == "false":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="zonecast-pkg-")
