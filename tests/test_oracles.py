@@ -12,6 +12,7 @@ CASES = {
     "daily_features": (features.daily_features, features.DAILY_FEATURES_SQL),
     "forecast_run_daily_weather": (features.forecast_run_daily_weather, features.FORECAST_RUN_DAILY_WEATHER_SQL),
     "horizon_features": (features.horizon_features, features.HORIZON_FEATURES_SQL),
+    "zone_weather_daily": (features.zone_weather_daily, features.ZONE_WEATHER_DAILY_SQL),
     "next_day_features": (features.next_day_features, features.NEXT_DAY_FEATURES_SQL),
     "fallback_forecast_weather": (features.fallback_forecast_weather, features.FALLBACK_FORECAST_WEATHER_SQL),
     "actuals_and_forecasts": (reports.actuals_and_forecasts, reports.ACTUALS_AND_FORECASTS_SQL),

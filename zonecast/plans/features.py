@@ -319,3 +319,24 @@ FROM wx LEFT JOIN lp ON wx.zone = lp.zone LEFT JOIN snap ON wx.zone = snap.zone
 HORIZON_FEATURES_SQL = _horizon_sql(7)
 NEXT_DAY_FEATURES_SQL = _horizon_sql(1)
 FALLBACK_FORECAST_WEATHER_SQL = _horizon_sql(7, with_features=False)
+
+
+def zone_weather_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Observed weather per zone and day: reporting stations, rows, mean, lowest and highest temperature, mean wind.
+
+    The weather half of the feature table on its own, to see how many stations
+    and rows stand behind each day's mean.  A partial plus final aggregate.
+    """
+    w = read_table(spark, root, "weather").filter(F.col("step_hours") == 0)
+    return (w.groupBy("zone", run_day("run_date").alias("gas_date"))
+            .agg(F.count_distinct("location").alias("stations"), F.count(F.lit(1)).alias("rows"),
+                 F.avg("t2m_c").alias("avg_t2m"), F.min("t2m_c").alias("min_t2m"), F.max("t2m_c").alias("max_t2m"),
+                 F.avg("wind_ms").alias("avg_wind_ms")))
+
+
+ZONE_WEATHER_DAILY_SQL = """
+SELECT zone, CAST(strptime(run_date, '%Y%m%d') AS DATE) AS gas_date, COUNT(DISTINCT location) AS stations,
+       COUNT(*) AS rows, AVG(t2m_c) AS avg_t2m, MIN(t2m_c) AS min_t2m, MAX(t2m_c) AS max_t2m,
+       AVG(wind_ms) AS avg_wind_ms
+FROM weather WHERE step_hours = 0 GROUP BY 1, 2
+"""
