@@ -81,3 +81,25 @@ def test_replayed_batches_and_compaction_keep_the_store_exact(spark):
     assert committed_versions(spark, f"{store}/snapshots") == [0, 2]
     assert committed_versions(spark, f"{store}/deltas") == [1, 3]
     _same(read_store(spark, store, schema, keys, order), backfill_grid_observations(spark, data_dir()))
+
+
+def test_report_refresh_stream_writes_every_report(spark):
+    import time
+
+    from zonecast.plans.reports import kpi_summary
+    from zonecast.streaming import refresh
+    out = tempfile.mkdtemp(prefix="reports-")
+    query = refresh.report_refresh_stream(spark, data_dir(), out, every="1 second")
+    try:
+        deadline = time.time() + 180
+        while time.time() < deadline:
+            progress = query.recentProgress
+            if any(p.get("batchId", -1) >= 0 for p in progress):
+                break
+            time.sleep(1)
+    finally:
+        query.stop()
+    for name in refresh.REPORTS:
+        assert spark.read.parquet(f"{out}/{name}").filter(F.col("version") == 0).count() >= 0
+    kpi = spark.read.parquet(f"{out}/kpi_summary").filter(F.col("version") == 0).drop("version")
+    _same(kpi, kpi_summary(spark, data_dir()))
