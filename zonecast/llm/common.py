@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +38,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def latin_pattern(pattern: str) -> str:
+    r"""A split pattern for Latin-1 texts, with \\p{L}, \\p{N} and \\s inside brackets spelled out for the re module."""
+    letters = "".join(f"\\x{c:02x}" for c in range(256) if unicodedata.category(chr(c))[0] == "L")
+    digits = "".join(f"\\x{c:02x}" for c in range(256) if unicodedata.category(chr(c))[0] == "N")
+    return pattern.replace(r"\p{L}", letters).replace(r"\p{N}", digits).replace(r"\s", r"\x09-\x0d\x20\x85\xa0")
+
+
 def running_totals(rows: DataFrame, group: Sequence[str], cell: Column, order: Sequence[Column],
                    sums: dict[str, Column]) -> DataFrame:
     """Sum of everything before each row of its group, in the order (cell, order), without one task per group.
