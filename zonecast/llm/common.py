@@ -39,7 +39,7 @@ def word_count(text: Column) -> Column:
 
 
 def latin_pattern(pattern: str) -> str:
-    r"""A split pattern for Latin-1 texts, with \\p{L}, \\p{N} and \\s inside brackets spelled out for the re module."""
+    r"""A split pattern for Latin-1 texts, with \p{L}, \p{N} and \s inside brackets spelled out for the re module."""
     letters = "".join(f"\\x{c:02x}" for c in range(256) if unicodedata.category(chr(c))[0] == "L")
     digits = "".join(f"\\x{c:02x}" for c in range(256) if unicodedata.category(chr(c))[0] == "N")
     return pattern.replace(r"\p{L}", letters).replace(r"\p{N}", digits).replace(r"\s", r"\x09-\x0d\x20\x85\xa0")

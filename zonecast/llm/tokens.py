@@ -9,46 +9,20 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm.common import latin_pattern, read_table, running_totals, stage
+from zonecast.llm.common import read_table, running_totals, stage
 from zonecast.session import ship_package
 
 # How the rank vocabularies split a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
-KNOWN_PIECES = 1_000_000   # pieces whose lengths a task remembers before it starts over
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTH_CELL = 1024   # lengths per cell of the running totals
 
 
-class PieceLengths(dict):
-    """Encoded length of each piece that texts split into, worked out once per piece."""
-
-    def __init__(self, vocabulary: bytes):
-        super().__init__()
-        import regex
-        import tiktoken
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = regex.compile(SPLIT).findall
-        self.latin_pieces = re.compile(latin_pattern(SPLIT)).findall
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = n = len(self.encoding.encode_ordinary(piece))
-        return n
-
-    def total(self, text: str) -> int:
-        try:
-            text.isascii() or text.encode("latin-1")
-        except UnicodeEncodeError:
-            return sum(map(self.__getitem__, self.pieces(text)))
-        return sum(map(self.__getitem__, self.latin_pieces(text)))
-
-
 def encoded_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of each whole text under a byte-level rank vocabulary.
 
@@ -62,11 +36,11 @@ def encoded_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") ->
 
     @F.pandas_udf("long")
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = PieceLengths(vocabulary.value)
+        import tiktoken
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         for texts in batches:
-            yield pd.Series([known.total(t) if t else 0 for t in texts], dtype="int64")
-            if len(known) > KNOWN_PIECES:
-                known.clear()
+            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
 
     return docs.withColumn("n_tokens", lengths(F.col(text_col)))
 
