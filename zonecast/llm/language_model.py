@@ -6,10 +6,13 @@ The probability of a word after another is
 
 where the weight of the context grows with its count.  The corpus and its counts are
 spread over the cluster throughout: documents are packed into blocks, each block asks for
-the counts of its own words and for the probabilities of its own bigrams, and nothing but
-the answers comes back.  Bigrams are dealt to shards by their first word; the successors
-of very frequent words are dealt over several.  A shard adds up the training counts of
-all blocks, builds a trie of smoothed probabilities and looks up what was asked.
+the probabilities of its own bigrams and the counts of its own words, and nothing but the
+answers comes back.  Bigrams are dealt to shards by their first word; the successors of
+very frequent words are dealt over several.  A shard adds up the training counts of all
+blocks, builds a trie of smoothed probabilities and looks up what was asked.  Every word
+of a text comes first in one bigram, so the shards also know all word counts.
+
+Words are told apart by 64-bit hashes, successors of the same word by 48 bits.
 """
 
 from __future__ import annotations
@@ -28,14 +31,13 @@ from zonecast.llm.common import read_table, stage
 from zonecast.llm.trie import NgramTrie, dequantise, quantise
 from zonecast.session import ship_package
 
-BLOCK_TOKENS = 4_000_000    # tokens after which a block of documents is closed
+BLOCK_TOKENS = 2_000_000    # tokens after which a block of documents is closed
 SHARD_TOKENS = 2_000_000    # tokens of the corpus per shard of bigrams
 FREQUENT = 1_000_000        # count from which a word's successors are spread over several shards
 START, END = 1, 2           # stand for the start and the end of a text among word hashes
 
 BLOCK = ("block long, ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
          "words array<string>, counts array<int>, n_train long, n_tokens long")
-POSITION_BITS = 24          # a block's word number and the word's count share one long
 
 
 def context_weight(count: np.ndarray) -> np.ndarray:
@@ -48,6 +50,15 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in words), np.uint64, len(words))
 
 
+def pack48(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpack48(packed: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(packed, np.uint8).reshape(-1, 6), ((0, 0), (2, 0))).view("<u8").ravel()
+
+
 def pack_documents(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -> DataFrame:
     """Blocks of documents with their own word lists, word numbers per text and training counts."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +69,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, held_out: Column
             tokens = np.concatenate(numbers) if numbers else np.empty(0, np.int32)
             train = np.repeat(~np.array(held, bool), lengths)
             counts = np.bincount(tokens[train], minlength=len(index)).astype(np.int32)
-            values = [(part << 32) + made, ids, held, lengths, tokens.tobytes(), list(index), counts,
+            values = [(part << 32) + made, ids, held, lengths, pa.compress(tokens.tobytes(), "zstd", asbytes=True), list(index), counts,
                       held.count(False), len(tokens) + len(ids)]
             return pa.record_batch([pa.array([v], t) for v, t in zip(values, types)], names=names)
 
@@ -88,84 +99,115 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, held_out: Column
 class Bigrams:
     """Distinct bigrams of a block in the order of their shards, and where each token's bigram is among them."""
 
-    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, words: list[str], n_shards: int,
-                 frequent: dict[int, int]):
+    def __init__(self, row: dict, n_shards: int, frequent: dict[int, int]):
+        lengths, words = np.asarray(row["lengths"], np.int64), list(row["words"])
+        tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(lengths.sum()), "zstd", asbytes=True), np.int32)
         n_words = len(words)
         ends = np.cumsum(lengths + 1)
-        after = np.full(int(ends[-1]) if len(ends) else 0, n_words + 1, np.int64)   # word n_words + 1 is END
-        is_word = np.ones(len(after), bool)
+        self.starts = ends - lengths - 1                  # first token of each text
+        self.followers = np.full(int(ends[-1]), n_words + 1, np.int32)   # word n_words + 1 is END
+        is_word = np.ones(len(self.followers), bool)
         is_word[ends - 1] = False
-        after[is_word] = tokens
-        before = np.empty_like(after)
-        before[1:] = after[:-1]
-        before[ends - lengths - 1] = n_words                                        # word n_words is START
-        self.contexts, self.followers = before, after
-        pairs, self.number = np.unique(before * (n_words + 2) + after, return_inverse=True)
+        self.followers[is_word] = tokens
+        before = np.roll(self.followers, 1).astype(np.int64)
+        before[self.starts] = n_words                     # word n_words is START
+        pairs, number = np.unique(before * (n_words + 2) + self.followers, return_inverse=True)
+        del before, tokens, is_word
         hashes = np.append(word_hashes(words), np.array([START, END], np.uint64))
-        first, second = hashes[pairs // (n_words + 2)], hashes[pairs % (n_words + 2)]
+        context = (pairs // (n_words + 2)).astype(np.int32)
+        first, second = hashes[context], hashes[pairs % (n_words + 2)]
         dealt = first % np.uint64(n_shards)
         if frequent:
             names = np.array(sorted(frequent), np.uint64)
             pieces = np.array([-(-frequent[int(h)] // FREQUENT) for h in names], np.uint64)
             at = np.minimum(np.searchsorted(names, first), len(names) - 1)
-            dealt = np.where(names[at] == first, (first + (second >> np.uint64(8)) % pieces[at]) % np.uint64(n_shards), dealt)
+            spread = (first + (second >> np.uint64(16)) % pieces[at]) % np.uint64(n_shards)
+            dealt = np.where(names[at] == first, spread, dealt)
         order = np.lexsort((second, first, dealt))
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.number = place[self.number]
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.number = place[number]                       # bigram of each token
         self.shard, self.first, self.second = dealt[order].astype(np.int64), first[order], second[order]
+        self.context = context[order]                     # word number of each bigram's first word
+        # bigrams at which a new context or shard begins
+        self.runs = np.flatnonzero(np.concatenate([[True], (self.first[1:] != self.first[:-1])
+                                                   | (self.shard[1:] != self.shard[:-1])]))
+
 
+def frequent_words(blocks: DataFrame) -> dict[int, int]:
+    """Training counts above FREQUENT by word hash; at most one word for each FREQUENT tokens of the corpus.
 
-def _block_bigrams(row: dict, n_shards: int, frequent: dict[int, int]) -> Bigrams:
-    return Bigrams(np.frombuffer(row["tokens"], np.int32), np.asarray(row["lengths"], np.int64), list(row["words"]),
-                   n_shards, frequent)
+    Such a word has at least its mean count in some block, so all others are left out before counting.
+    """
+    size = blocks.agg(F.count("*").alias("blocks"), F.sum("n_train").alias("texts")).first()
+    if not size["blocks"]:
+        return {}
+    entries = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.*")
+    often = entries.where(F.col("counts") >= FREQUENT / size["blocks"]).select("words").distinct()
+    found = (entries.join(often, "words").groupBy("words").agg(F.sum("counts").alias("n"))
+             .where(F.col("n") > FREQUENT).collect())
+    counts = dict(zip(word_hashes([r["words"] for r in found]).tolist(), (r["n"] for r in found)))
+    return counts | ({START: size["texts"]} if size["texts"] > FREQUENT else {})
 
 
 def bigram_answers(blocks: DataFrame, n_shards: int, frequent: dict[int, int]) -> DataFrame:
-    """(block, shard, codes): the coded probabilities of every bigram of a block, in the block's order."""
+    """What the shards know of each block's bigrams: (block, shard, codes, counts, n_seen).
+
+    ``codes`` are the coded probabilities in the block's order, ``counts`` the training
+    counts of their contexts, ``n_seen`` the shard's number of less frequent words seen in
+    training, on the shard's first row only.
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch[c][i].as_py() for c in ("block", "tokens", "lengths", "words", "held_out")}
-                own = _block_bigrams(row, n_shards, frequent)
+                own = Bigrams(row, n_shards, frequent)
                 train = np.repeat(~np.array(row["held_out"], bool), np.asarray(row["lengths"], np.int64) + 1)
                 counts = np.bincount(own.number[train], minlength=len(own.shard)).astype(np.int32)
                 edges = np.flatnonzero(np.diff(own.shard, prepend=-1, append=-1))
                 for a, b in zip(edges, edges[1:]):
-                    runs = np.flatnonzero(np.concatenate([[True], own.first[a + 1:b] != own.first[a:b - 1]]))
-                    yield pa.record_batch([
-                        pa.array([int(own.shard[a])]), pa.array([row["block"]]),
-                        pa.array([own.first[a:b][runs].tobytes()]),
-                        pa.array([np.diff(np.append(runs, b - a)).astype(np.int32).tobytes()]),
-                        pa.array([own.second[a:b].tobytes()]), pa.array([counts[a:b].tobytes()])],
-                        names=["shard", "block", "contexts", "runs", "followers", "counts"])
+                    runs = own.runs[np.searchsorted(own.runs, a):np.searchsorted(own.runs, b)]
+                    values = [own.first[runs].tobytes(), np.diff(np.append(runs, b)).astype(np.int32).tobytes(),
+                              pack48(own.second[a:b]), counts[a:b].tobytes()]
+                    yield pa.record_batch([pa.array([int(own.shard[a])]), pa.array([row["block"]]),
+                                           *[pa.array([v], pa.binary()) for v in values]],
+                                          names=["shard", "block", "contexts", "runs", "followers", "counts"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        ngrams, counts, sizes = [], [], []
-        for contexts, runs, followers, n in zip(asked["contexts"], asked["runs"], asked["followers"], asked["counts"]):
-            first = np.repeat(np.frombuffer(contexts, np.uint64), np.frombuffer(runs, np.int32))
-            ngrams.append(np.stack([first, np.frombuffer(followers, np.uint64)], axis=1))
-            counts.append(np.frombuffer(n, np.int32))
-            sizes.append(len(first))
-        ngrams, counts = np.concatenate(ngrams), np.concatenate(counts).astype(np.int64)
+        contexts = [np.frombuffer(x, np.uint64) for x in asked["contexts"]]
+        first = np.concatenate([np.repeat(c, np.frombuffer(r, np.int32)) for c, r in zip(contexts, asked["runs"])])
+        ngrams = np.stack([first, np.concatenate([unpack48(x) for x in asked["followers"]])], axis=1)
+        counts = np.concatenate([np.frombuffer(x, np.int32) for x in asked["counts"]]).astype(np.int64)
         seen = np.flatnonzero(counts)
         order = seen[np.lexsort((ngrams[seen, 1], ngrams[seen, 0]))]
         kept = ngrams[order]
         starts = np.flatnonzero(np.concatenate([[True], (kept[1:] != kept[:-1]).any(axis=1)])[:len(kept)])
         kept, total = kept[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0]
-        context, back = np.unique(kept[:, 0], return_inverse=True)
-        of_context = np.bincount(back, weights=total, minlength=len(context))
-        for i in np.flatnonzero(np.isin(context, np.array(sorted(frequent), np.uint64))):
-            of_context[i] = frequent[int(context[i])]    # only part of its successors are in this shard
+        known, back = np.unique(kept[:, 0], return_inverse=True)
+        of_context = np.bincount(back, weights=total, minlength=len(known)).astype(np.int64)
+        spread = np.flatnonzero(np.isin(known, np.array(sorted(frequent), np.uint64)))
+        of_context[spread] = [frequent[int(h)] for h in known[spread]]   # only part of their successors are here
         p = context_weight(of_context[back]) * total / of_context[back]
         with tempfile.TemporaryDirectory() as folder:
             codes = NgramTrie(folder, kept, quantise(p))[ngrams]
-        parts = np.split(codes, np.cumsum(sizes)[:-1])
-        return pd.DataFrame({"block": asked["block"], "shard": asked["shard"], "codes": [c.tobytes() for c in parts]})
+        parts = np.split(codes, np.cumsum([len(x) // 6 for x in asked["followers"]])[:-1])
+
+        every = {0: 0} | frequent | dict(zip(known.tolist(), of_context.tolist()))
+        names = np.array(sorted(every), np.uint64)
+        amounts = np.array([every[h] for h in names.tolist()], np.int64)
+
+        def context_counts(asked_for: np.ndarray) -> bytes:
+            at = np.minimum(np.searchsorted(names, asked_for), len(names) - 1)
+            return np.where(names[at] == asked_for, amounts[at], 0).tobytes()
+
+        n_seen = len(known) - len(spread) - int((known == START).any() and START not in frequent)
+        return pd.DataFrame({"block": asked["block"], "shard": asked["shard"], "codes": [c.tobytes() for c in parts],
+                             "counts": [context_counts(c) for c in contexts],
+                             "n_seen": [n_seen, *[0] * (len(asked) - 1)]})
 
     asked = blocks.select("block", "tokens", "lengths", "words", "held_out").mapInArrow(
         ask, "shard long, block long, contexts binary, runs binary, followers binary, counts binary")
-    return asked.groupBy("shard").applyInPandas(answer, "block long, shard long, codes binary")
+    return asked.groupBy("shard").applyInPandas(answer, "block long, shard long, codes binary, counts binary, n_seen long")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,52 +221,37 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ids keep a row each, an empty table gives an empty result, other columns are not
     looked at.  Without any training row all words are unseen.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     blocks = stage(pack_documents(docs, id_col, text_col, held_out), "language-model")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
-    vocabulary = stage(entries.groupBy(F.col("w.words").alias("word"))
-                       .agg(F.sum("w.counts").alias("count"),
-                            F.collect_list(F.struct("block", "at")).alias("asked")), "language-model")
-    size = blocks.agg(F.coalesce(F.sum("n_train"), F.lit(0)).alias("texts"),
-                      F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens")).first()
-    seen = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"),
-                          F.count(F.when(F.col("count") > 0, 1)).alias("words")).first()
-    n_train = seen["tokens"] + size["texts"]
-    vocabulary_size = seen["words"] + (size["texts"] > 0)
-    n_shards = max(1, size["tokens"] // SHARD_TOKENS)
-    # at most one word for each FREQUENT tokens of the corpus
-    frequent = {int(h): r["count"] for r in vocabulary.where(F.col("count") > FREQUENT).select("word", "count").collect()
-                for h in word_hashes([r["word"]])}
-    if size["texts"] > FREQUENT:
-        frequent[START] = size["texts"]
-    n_end = size["texts"]
-
-    answers = (bigram_answers(blocks, n_shards, frequent).groupBy("block")
-               .agg(F.collect_list(F.struct("shard", "codes")).alias("answers")))
-    counts = (vocabulary.select("count", F.explode("asked").alias("a"))
-              .groupBy(F.col("a.block").alias("block"))
-              .agg(F.collect_list(F.shiftleft("count", POSITION_BITS) + F.col("a.at")).alias("known")))
+    trained = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    size = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_train", "n_tokens", trained)]).first()
+    n_end, n_train = size[0], size[0] + size[2]
+    n_shards = max(1, size[1] // SHARD_TOKENS)
+    frequent = frequent_words(blocks)
+    answers = stage(bigram_answers(blocks, n_shards, frequent), "language-model")
+    n_words = (answers.agg(F.coalesce(F.sum("n_seen"), F.lit(0))).first()[0] + len(frequent) - (START in frequent)
+               + (n_end > 0))
 
     def score(block: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        own = _block_bigrams(row, n_shards, frequent)
-        codes = np.concatenate([np.frombuffer(a["codes"], np.uint16)
-                                for a in sorted(row["answers"], key=lambda a: a["shard"])])
-        known = np.asarray(row["known"] if row["known"] is not None else [], np.int64)
+        own = Bigrams(row, n_shards, frequent)
+        parts = sorted(row["answers"], key=lambda a: a["shard"])
         count = np.zeros(len(row["words"]) + 2, np.int64)
-        count[known & ((1 << POSITION_BITS) - 1)] = known >> POSITION_BITS
+        count[own.context[own.runs]] = np.concatenate([np.frombuffer(a["counts"], np.int64) for a in parts])
         count[-2:] = n_end
-        single = (count[own.followers] + 1) / (n_train + vocabulary_size + 1)
-        context = count[own.contexts]
-        both = dequantise(codes)[own.number] + (1 - context_weight(context)) * single
-        starts = np.concatenate([[0], np.cumsum(np.asarray(row["lengths"], np.int64) + 1)[:-1]])
+        single = ((count + 1) / (n_train + n_words + 1))[own.followers]
+        codes = np.concatenate([np.frombuffer(a["codes"], np.uint16) for a in parts])
+        rest = 1 - context_weight(count[own.context])
+        both = dequantise(codes)[own.number] + rest[own.number] * single
         return pd.DataFrame({
-            "id": pd.array(row["ids"], "Int64"), "held_out": row["held_out"], "n_tokens": np.asarray(row["lengths"], np.int64) + 1,
-            "n_known": np.add.reduceat((count[own.followers] > 0).astype(np.int64), starts), "train_tokens": n_train,
-            "base_score": np.add.reduceat(np.log10(single), starts), "score": np.add.reduceat(np.log10(both), starts)})
-
-    scored = (blocks.drop("counts", "n_train", "n_tokens").join(answers, "block").join(counts, "block", "left")
+            "id": pd.array(row["ids"], "Int64"), "held_out": row["held_out"],
+            "n_tokens": np.asarray(row["lengths"], np.int64) + 1,
+            "n_known": np.add.reduceat((count > 0)[own.followers].astype(np.int64), own.starts), "train_tokens": n_train,
+            "base_score": np.add.reduceat(np.log10(single), own.starts),
+            "score": np.add.reduceat(np.log10(both), own.starts)})
+
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "codes", "counts")).alias("answers"))
+    scored = (blocks.select("block", "ids", "held_out", "lengths", "tokens", "words").join(answers, "block")
               .groupBy("block").applyInPandas(
                   score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                          "base_score double, score double"))
