@@ -14,7 +14,7 @@ from zonecast.session import job_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows that one cell of an ordered running total should hold.
-CELL_ROWS = 20_000
+CELL_ROWS = 4_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
