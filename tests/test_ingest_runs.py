@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 from conftest import assert_same_rows, data_dir, rows_of
-from zonecast.operators.versioned import store_versions
+from zonecast.operators.versioned import append_to_store, read_store, store_versions
 from zonecast.plans import features, ingest
+from zonecast.sources import payloads
 from zonecast.sources.tables import read_optional_table, read_table
 
 
@@ -38,6 +40,67 @@ def test_weather_backfill_is_committed_once(spark):
     assert_same_rows(rows_of(out.toPandas()), rows_of(expected.toPandas()))
 
 
+def _land(spark, root, table, rows):
+    """A table folder with only these rows of one table and links to all others."""
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for name in os.listdir(root):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(root, name), os.path.join(folder, name))
+    rows.write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_payloads_that_land_later_are_added(spark):
+    folder, root = tempfile.mkdtemp(prefix="late-"), data_dir("sf0.001")
+    half = _land(spark, root, "weather_payloads", read_table(spark, root, "weather_payloads").filter("payload_id % 2 = 0"))
+    ingest.run_weather_backfill(spark, half, f"{folder}/store", f"{folder}/rejects")
+    out = ingest.run_weather_backfill(spark, root, f"{folder}/store", f"{folder}/rejects")
+    assert_same_rows(rows_of(out.toPandas()), rows_of(ingest.backfill_weather_observed(spark, root).toPandas()))
+
+
+def test_grid_backfill_can_be_extended(spark):
+    folder, root = tempfile.mkdtemp(prefix="extended-"), data_dir("sf0.001")
+    p = read_table(spark, root, "grid_payloads")
+    start, end = p.agg({"range_start": "min"}).first()[0], p.agg({"range_end": "max"}).first()[0]
+    middle = start + (end - start) / 2
+    ingest.run_grid_backfill(spark, root, f"{folder}/store", f"{folder}/rejects", start, middle, 2, compact_every=2)
+    out = ingest.run_grid_backfill(spark, root, f"{folder}/store", f"{folder}/rejects", start, end, 2, compact_every=2)
+    assert_same_rows(rows_of(out.toPandas()), rows_of(ingest.backfill_grid_observations(spark, root).toPandas()))
+
+
+def test_a_delta_below_a_snapshot_counts(spark):
+    store, order = tempfile.mkdtemp(prefix="gap-"), ["v"]
+    row = spark.createDataFrame([(1, 1)], "k long, v long")
+    for version, rows in ((1, [(1, 1)]), (4, [(2, 1)]), (2, [(3, 1), (1, 5)])):   # 4 compacts, 2 comes late
+        append_to_store(spark, store, row.schema, ["k"], order, spark.createDataFrame(rows, row.schema), version, 4)
+    assert sorted(map(tuple, read_store(spark, store, row.schema, ["k"], order).collect())) == [(1, 5), (2, 1), (3, 1)]
+
+
+def test_odd_payload_values(spark):
+    # Made-up payload bodies with values that a plain cast would take for numbers.
+    values = ["1.5", "NaN", "12d", "0x1p3", "Infinity", " 2 ", "1e2"]
+    records = ",".join(f'{{"applicableFor":"2024-01-0{i + 1}","value":"{v}"}}' for i, v in enumerate(values))
+    body = f'[{{"publicationId":"PUBA01","publications":[{records}]}}]'
+    schema = "payload_id long, zone string, received_at timestamp, http_status int, body string"
+    when = dt.datetime(2024, 2, 1)
+    grid = spark.createDataFrame([(1, "z", when, 200, body), (2, "z", when, 200, "  "), (3, "z", when, 200, "")], schema)
+    assert sorted(r["value"] for r in payloads.grid_observations(grid).collect()) == [1.5, 2.0, 100.0]
+    assert {r["payload_id"]: r["reason"] for r in payloads.grid_rejects(grid).collect()} == {
+        1: "bad_value", 2: "malformed", 3: "empty_body"}
+    hourly = ('{"hourly":{"time":["2024-01-01T00:00",null],"temperature_2m":["x",3],"windspeed_10m":[4.5,null],'
+              '"precipitation":[1,2]}}')
+    weather = spark.createDataFrame([(1, "l", "z", "archive", when, hourly)],
+                                    "payload_id long, location string, zone string, kind string, requested_at timestamp, body string")
+    assert payloads.weather_rejects(weather).count() == 0
+    assert [(r["gas_date"], r["hours"], r["t2m_c"], r["wind_ms"], r["tp_mm"])
+            for r in payloads.payload_daily_rows(weather).collect()] == [(dt.date(2024, 1, 1), 1, None, 4.5, 1.0)]
+
+
+def test_chunks_start_three_years_before_a_leap_day(spark):
+    chunks = ingest.grid_backfill_chunks(spark, data_dir("sf0.001"), as_of="2024-02-29")
+    assert chunks.agg({"chunk_start": "min"}).first()[0] == dt.date(2021, 2, 1)
+
+
 def test_missing_outage_table_reads_as_empty(spark):
     root = tempfile.mkdtemp(prefix="no-outages-")
     for t in ("gas_readings", "weather"):

@@ -67,11 +67,15 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
 # A keyed store for streams: ``<dir>/snapshots`` holds full snapshots and
 # ``<dir>/deltas`` the rows of single micro-batches, both as ``version=<n>``.
 # The current rows are the winners per key over the newest snapshot and every
-# later delta.  A micro-batch writes only its own rows (cost grows with the
+# delta that it has not folded in; ``<dir>/folded`` lists those it has, so a
+# delta that arrives late under an old number still counts.  A micro-batch writes only its own rows (cost grows with the
 # batch, not the store); every ``compact_every`` versions the batch writes a
 # full snapshot instead, so reads never merge more than a few deltas.
 
 
+FOLDED_SCHEMA = T.StructType([T.StructField("delta", T.LongType())])
+
+
 def _with_version(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("version", T.LongType())])
 
@@ -81,8 +85,9 @@ def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys:
     """Current rows of a snapshot-plus-delta store, optionally as of version ``upto``."""
     snap_v, snap = read_latest(spark, f"{store_dir}/snapshots", schema,
                                before=None if upto is None else upto + 1)
+    folded = folded_deltas(spark, store_dir, snap_v)
     deltas = [v for v in committed_versions(spark, f"{store_dir}/deltas")
-              if (snap_v is None or v > snap_v) and (upto is None or v <= upto)]
+              if v not in folded and (upto is None or v <= upto)]
     if not deltas:
         return snap
     rows = (spark.read.schema(_with_version(schema)).parquet(f"{store_dir}/deltas")
@@ -90,6 +95,13 @@ def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys:
     return latest_per_key(rows if snap is None else snap.unionByName(rows), keys, order)
 
 
+def folded_deltas(spark: SparkSession, store_dir: str, snapshot: int | None) -> set[int]:
+    """Numbers of the deltas that a snapshot already contains."""
+    if snapshot is None or snapshot not in committed_versions(spark, f"{store_dir}/folded"):
+        return set()
+    return {r["delta"] for r in read_version(spark, f"{store_dir}/folded", FOLDED_SCHEMA, snapshot).collect()}
+
+
 def store_versions(spark: SparkSession, store_dir: str) -> list[int]:
     """Every committed version of a snapshot-plus-delta store."""
     return sorted(set(committed_versions(spark, f"{store_dir}/snapshots"))
@@ -112,6 +124,9 @@ def append_to_store(spark: SparkSession, store_dir: str, schema: T.StructType, k
     rows = latest_per_key(rows.select(*schema.fieldNames()), keys, order)
     if version % compact_every == 0:
         prev = read_store(spark, store_dir, schema, keys, order, upto=version - 1)
+        folded = [(v,) for v in committed_versions(spark, f"{store_dir}/deltas") if v < version]
+        if folded:
+            write_version(spark.createDataFrame(folded, FOLDED_SCHEMA), f"{store_dir}/folded", version)
         merged = rows if prev is None else latest_per_key(prev.unionByName(rows), keys, order)
         write_version(merged, f"{store_dir}/snapshots", version)
     else:

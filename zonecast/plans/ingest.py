@@ -10,6 +10,7 @@ keyed store, so a stopped run resumes at the first step it had not committed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from zonecast.functions.calendar import run_day, yyyymmdd
 from zonecast.operators.latest import latest_per_key
 from zonecast.operators.versioned import (
-    append_to_store, merge_latest, read_store, seed_store, store_versions, write_version,
+    append_to_store, committed_versions, merge_latest, read_store, seed_store, write_version,
 )
 from zonecast.plans.accuracy import dedupe_weather
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date
@@ -26,6 +27,7 @@ from zonecast.sources.payloads import (
     WEATHER_CHECKS_CTE as _WEATHER_CHECKS_CTE, WEATHER_HOURS_CTE as _WEATHER_HOURS_CTE,
     grid_observations, grid_payload_usable, grid_rejects, payload_daily_rows, weather_hours, weather_rejects,
 )
+from zonecast.session import materialize
 from zonecast.sources.tables import SCHEMAS, read_table
 
 GRID_KEY = ["zone", "applicable_at", "data_item"]
@@ -54,6 +56,26 @@ def weather_hourly_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- grid ingestion
 
+def apply_new_payloads(spark: SparkSession, payloads: DataFrame, store_dir: str,
+                       write: Callable[[DataFrame, int], None]) -> bool:
+    """Call ``write(payloads, version)`` for the payloads that the store has not taken in yet, if there are any.
+
+    Their ids are recorded last, beside the store, so a run that died before repeats its
+    version.  Payloads that land while it runs wait for the next call.
+    """
+    done = committed_versions(spark, f"{store_dir}/applied")
+    ids = payloads.select("payload_id").distinct()
+    if done:
+        ids = ids.join(spark.read.parquet(f"{store_dir}/applied").select("payload_id"), "payload_id", "left_anti")
+    ids = materialize(ids)
+    if ids.isEmpty():
+        return False
+    version = max(done, default=0) + 1
+    write(payloads.join(ids, "payload_id", "left_semi"), version)
+    write_version(ids, f"{store_dir}/applied", version)
+    return True
+
+
 def merge_grid_readings(stored: DataFrame, payloads: DataFrame) -> DataFrame:
     """Stored readings merged with accepted payload records: latest load per key, then larger value."""
     return merge_latest(stored.select(*SCHEMAS["gas_readings"].fieldNames()), grid_observations(payloads),
@@ -80,12 +102,11 @@ def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_di
                       max_steps: int | None = None, compact_every: int = 10) -> DataFrame:
     """Upsert grid payloads into a keyed readings store, a group of month chunks per step.
 
-    Snapshot 0 is the stored gas_readings; step k records the accepted records
-    of the payloads whose range_start falls in its months as version k (a delta,
-    or a compacted snapshot), so a step costs as much as its payloads, not the
-    store.  Committed steps are skipped, so a restart continues where the last
-    run stopped, and rerunning a step rewrites the same version.  Rejects of each
-    step are written beside it.  ``max_steps`` bounds the new steps of one call.
+    Snapshot 0 is the stored gas_readings; a step records the accepted records of
+    the payloads whose range_start falls in its months and that no earlier run took
+    in, as the next version (a delta, or a compacted snapshot), so it costs as much
+    as its payloads, not the store.  A restart, a longer range or payloads that land
+    later add just what is missing.  Rejects of each step are written beside it.  ``max_steps`` bounds the new steps of one call.
     Returns the current store.
     """
     start, end = _as_date(start), _as_date(end)
@@ -94,18 +115,17 @@ def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_di
     chunks = month_chunks(start, end)
     steps = [chunks[i:i + months_per_step] for i in range(0, len(chunks), months_per_step)]
     seed_store(spark, store_dir, read_table(spark, root, "gas_readings"))
-    committed = set(store_versions(spark, store_dir))
+
+    def write(part: DataFrame, version: int) -> None:
+        write_version(grid_rejects(part), rejects_dir, version)
+        append_to_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER, grid_observations(part), version, compact_every)
+
     done = 0
-    for k, step in enumerate(steps, start=1):
-        if k in committed:
-            continue
+    for step in steps:
         if max_steps is not None and done >= max_steps:
             break
-        done += 1
-        lo, hi = step[0][0], step[-1][1]
-        part = payloads.filter(F.col("range_start").between(F.lit(lo), F.lit(hi)))
-        write_version(grid_rejects(part), rejects_dir, k)
-        append_to_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER, grid_observations(part), k, compact_every)
+        in_months = F.col("range_start").between(F.lit(step[0][0]), F.lit(step[-1][1]))
+        done += apply_new_payloads(spark, payloads.filter(in_months), store_dir, write)
     return read_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER)
 
 
@@ -117,10 +137,10 @@ def grid_backfill_chunks(spark: SparkSession, root: str, start: dt.date | str |
     generated per zone with ``sequence``, so no zone list is gathered.
     """
     as_of = _as_date(as_of)
-    start = _as_date(start) if start else as_of.replace(year=as_of.year - 3)
+    first = F.lit(_as_date(start)) if start else F.add_months(F.lit(as_of), -36)   # 29 February becomes the 28th
     end = _as_date(end) if end else as_of - dt.timedelta(days=1)
     zones = read_table(spark, root, "gas_readings").select("zone").distinct()
-    return zone_month_chunks(zones, F.lit(start), F.lit(end))
+    return zone_month_chunks(zones, first, F.lit(end))
 
 
 def zone_month_chunks(zones: DataFrame, start, end) -> DataFrame:
@@ -196,19 +216,20 @@ def backfill_weather_observed(spark: SparkSession, root: str) -> DataFrame:
 def run_weather_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str) -> DataFrame:
     """Upsert archive weather payloads into a keyed weather store.
 
-    Snapshot 0 is the stored table and version 1 holds the daily rows of every
-    accepted payload; a committed version is never recomputed, so a restart does
-    not apply anything twice.  Rejected payloads go to ``rejects_dir``; they
+    Snapshot 0 is the stored table; each run adds the daily rows of the accepted
+    payloads that no earlier run took in as the next version.  Rejected payloads go to ``rejects_dir``; they
     never stop the other stations.  Returns the current table.
     """
     schema = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
     order = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
     seed_store(spark, store_dir, read_table(spark, root, "weather").withColumn("_new", F.lit(0)))
-    if 1 not in store_versions(spark, store_dir):
-        payloads = read_table(spark, root, "weather_payloads")
-        write_version(weather_rejects(payloads), rejects_dir, 1)
+
+    def write(payloads: DataFrame, version: int) -> None:
+        write_version(weather_rejects(payloads), rejects_dir, version)
         append_to_store(spark, store_dir, schema, WEATHER_KEY, order,
-                        new_weather_rows(payloads).withColumn("_new", F.lit(1)), 1)
+                        new_weather_rows(payloads).withColumn("_new", F.lit(1)), version)
+
+    apply_new_payloads(spark, read_table(spark, root, "weather_payloads"), store_dir, write)
     return read_store(spark, store_dir, schema, WEATHER_KEY, order).drop("_new")
 
 

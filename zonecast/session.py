@@ -41,17 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     Jobs that keep streaming progress or stage tables write under it; on a
-    cluster it must be shared storage, so it is never invented there.  Only a
-    local-mode session without the setting gets a private folder, set once on
-    the session.
+    cluster it must be shared storage, so it is never invented.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        import tempfile
-        root = tempfile.mkdtemp(prefix="zonecast-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; give it to build_session(conf=...), as shared storage on a cluster")
     return root.rstrip("/")
 
 

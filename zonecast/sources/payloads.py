@@ -27,10 +27,11 @@ GRID_BODY_SCHEMA = (
     "publications: array<struct<applicableFor: string, value: string, generatedTimeStamp: string>>>>"
 )
 WEATHER_BODY_SCHEMA = (
-    "struct<timezone: string, hourly: struct<time: array<string>, temperature_2m: array<double>, "
-    "windspeed_10m: array<double>, precipitation: array<double>>, _corrupt_record: string>"
+    "struct<timezone: string, hourly: struct<time: array<string>, temperature_2m: array<string>, "
+    "windspeed_10m: array<string>, precipitation: array<string>>, _corrupt_record: string>"
 )
 _JSON_OPTS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -39,6 +40,11 @@ def _item_of(publication_id: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, publication_id), publication_id)
 
 
+def _number(text: Column) -> Column:
+    """A decimal number, or null for any other text, also for words such as NaN that a cast would take."""
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+
+
 # ---------------------------------------------------------------- grid payloads
 
 def parse_grid_payloads(payloads: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def parse_grid_payloads(payloads: DataFrame) -> DataFrame:
     body_is_array = F.ltrim(F.col("body")).startswith("[")
     bad_element = F.exists("pubs", lambda p: p.publicationId.isNull() | p.publications.isNull())
     reject = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_status")
-              .when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), "empty_body")
+              .when(F.col("body").isNull() | (F.col("body") == ""), "empty_body")
               .when(~body_is_array | F.col("pubs").isNull() | bad_element, "malformed"))
     return payloads.withColumn("pubs", pubs).withColumn("reject", reject)
 
@@ -72,7 +78,7 @@ def grid_records(parsed: DataFrame) -> DataFrame:
                    F.col("r.applicableFor").alias("applicable_for"),
                    F.col("r.value").alias("raw_value")))
     day = F.when(F.col("applicable_for").rlike(_DATE_TEXT), F.try_to_date("applicable_for", "yyyy-MM-dd"))
-    num = F.col("raw_value").try_cast("double")
+    num = _number(F.col("raw_value"))
     reason = (F.when(day.isNull(), "missing_date")
               .when(F.col("raw_value").isNull(), "missing_value")
               .when(num.isNull(), "bad_value"))
@@ -119,7 +125,8 @@ def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
     Reasons, first that applies: 'malformed' (not a JSON object with an hourly
     object), 'missing_array' (time, temperature_2m or windspeed_10m missing, or
     precipitation for archive payloads), 'length_mismatch' (required arrays of
-    different lengths).  Null elements and repeated hours are accepted.
+    different lengths).  Null elements and repeated hours are accepted; an element
+    that is not a number counts as null.
     """
     j = F.from_json("body", WEATHER_BODY_SCHEMA, _JSON_OPTS)
     h = F.col("j.hourly")
@@ -151,7 +158,7 @@ def weather_hours(payloads: DataFrame) -> DataFrame:
     """
     parsed = parse_weather_payloads(payloads).filter(F.col("reject").isNull())
     precip = F.when(F.col("kind") == "archive", F.col("h.precipitation")).otherwise(
-        F.array_repeat(F.lit(None).cast("double"), F.size("h.time")))
+        F.array_repeat(F.lit(None).cast("string"), F.size("h.time")))
     zipped = F.arrays_zip(F.col("h.time").alias("t"), F.col("h.temperature_2m").alias("temp"),
                           F.col("h.windspeed_10m").alias("wind"), precip.alias("rain"))
     return (parsed.select("payload_id", "location", "zone", "kind", "requested_at",
@@ -159,8 +166,8 @@ def weather_hours(payloads: DataFrame) -> DataFrame:
             .select("payload_id", F.col("position").cast("int").alias("position"), "location", "zone", "kind",
                     F.col("v.t").alias("local_time"),
                     F.try_to_date(F.substring("v.t", 1, 10), "yyyy-MM-dd").alias("gas_date"),
-                    F.col("v.temp").alias("t2m_c"), F.col("v.wind").alias("wind_kmh"),
-                    F.col("v.rain").alias("precip_mm"), "requested_at"))
+                    _number(F.col("v.temp")).alias("t2m_c"), _number(F.col("v.wind")).alias("wind_kmh"),
+                    _number(F.col("v.rain")).alias("precip_mm"), "requested_at"))
 
 
 def payload_daily_rows(payloads: DataFrame) -> DataFrame:
@@ -168,8 +175,9 @@ def payload_daily_rows(payloads: DataFrame) -> DataFrame:
 
     t2m_c and wind_ms are means of non-null hours (wind as given, no unit change),
     tp_mm the sum of non-null rain or 0, hours the number of hour positions.
+    Hours without a day are left out.
     """
-    hours = weather_hours(payloads.filter(F.col("kind") == "archive"))
+    hours = weather_hours(payloads.filter(F.col("kind") == "archive")).filter(F.col("gas_date").isNotNull())
     return (hours.groupBy("payload_id", "location", "zone", "requested_at", "gas_date")
             .agg(F.count(F.lit(1)).cast("int").alias("hours"),
                  F.avg("t2m_c").alias("t2m_c"),
