@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from zonecast.functions.calendar import FEATURE_COLUMNS
 from zonecast.models.trees import Ensemble, fit_forest, fit_gbm
-from zonecast.plans import forecasting, training, trees
+from zonecast.plans import features, forecasting, training, trees
 from zonecast.plans.training import NoQualifyingZone
 
 
@@ -95,6 +95,9 @@ def test_forecast_batch_scores_current_models_and_merges(spark, scratch_dir):
     versions = spark.read.parquet(f"{data_dir()}/model_versions.parquet").select("zone", "model_name").distinct()
     keys = {tuple(r) for r in versions.collect()}
     assert {(z, m) for z, m in zip(pdf.zone, pdf.model_name)} <= keys
+    days = forecasting.scorable(features.horizon_features(spark, data_dir())).select("zone", "gas_date")
+    assert len(pdf) == days.join(versions, "zone").count()      # every scorable day, every current model
+    assert (pdf.model_name == "lstm").any()
     sent = []
     res = forecasting.run_forecast(spark, data_dir(), f"{scratch_dir}/fc_store", f"{scratch_dir}/fc_outbox", 1,
                                    created_at=created, publish=lambda df: sent.append(df.count()), forecasts=fc)

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.functions.calendar import FEATURE_COLUMNS
-from zonecast.operators.versioned import append_to_store, read_latest, read_store, seed_store, write_version
+from zonecast.operators.versioned import (
+    append_to_store, read_latest, read_store, seed_store, store_versions, write_version,
+)
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features
 from zonecast.plans.ridge import predict, qualifying_rows, zone_fit
 from zonecast.plans.trees import fit_tree_models, score_with_artifacts
+from zonecast.plans.sequence_model import build_lstm_forecasts
 from zonecast.session import materialize
 from zonecast.sources.tables import SCHEMAS, read_optional_table, read_table
 
@@ -38,10 +41,13 @@ def scorable(horizon: DataFrame) -> DataFrame:
 
 
 def score_horizon(horizon: DataFrame, linear_fits: DataFrame | None, tree_artifacts: DataFrame | None,
-                  created_at: dt.datetime) -> DataFrame:
-    """Forecast rows for every scorable horizon row and every available model of its zone."""
+                  created_at: dt.datetime, others: DataFrame | None = None) -> DataFrame:
+    """Forecast rows for every scorable horizon row and every available model of its zone.
+
+    ``others`` are predictions made elsewhere: (zone, gas_date, model, predicted).
+    """
     rows = scorable(horizon)
-    parts = []
+    parts = [] if others is None else [others]
     if linear_fits is not None:
         lin = predict(rows, linear_fits.drop("alpha", "fit_id"), ["zone"]).select(
             "zone", "gas_date", F.lit("linear").alias("model"), "predicted")
@@ -69,7 +75,11 @@ def build_forecasts(readings: DataFrame, weather: DataFrame, weather_payloads: D
     artifacts = (fit_tree_models(rows, ["gbm", "rf"], only=pairs).filter(F.col("role") == "model")
                  .select("zone", "model", "artifact"))
     horizon = materialize(build_horizon_features(weather, weather_payloads, readings, outages, as_of, 7))
-    out = score_horizon(horizon, zone_fit(rows), artifacts, created_at)
+    with_sequences = pairs.filter(F.col("model") == "lstm").select("zone")
+    lstm = (build_lstm_forecasts(rows.join(with_sequences, "zone", "left_semi"),
+                                 horizon.join(with_sequences, "zone", "left_semi"), as_of)
+            .select("zone", "gas_date", F.lit("lstm").alias("model"), "predicted"))
+    out = score_horizon(horizon, zone_fit(rows), artifacts, created_at, lstm)
     return out.join(current, ["zone", "model_name"], "left_semi").select(*FORECAST_COLUMNS)
 
 
@@ -78,7 +88,7 @@ def forecast_demand_batch(spark: SparkSession, root: str, as_of: dt.date | str =
     """Seven-day forecasts of every model with a current version, per zone.
 
     Models are fitted from the daily features as the training run fits them
-    (ridge per zone; boosted trees and forests per zone) and only pairs of zone
+    (ridge, boosted trees, forests and the recurrent model per zone) and only pairs of zone
     and model with a saved version are scored.  Horizon rows with a missing
     input are not scored; a zone without horizon rows gets no rows.
     """
@@ -147,11 +157,14 @@ def current_forecasts(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"]).drop("_v")
 
 
-def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str, version: int,
+def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str, version: int | None = None,
                  as_of: dt.date | str = DEFAULT_AS_OF, created_at: dt.datetime | None = None,
                  publish: Callable[[DataFrame], None] | None = None, forecasts: DataFrame | None = None) -> dict:
     """Score, merge into the forecast store as ``version``, write the outbox, then publish.
 
+    Without a version the run gets the next free one; giving a used one again replaces
+    that run, which is meant for replays of the same input.
+
     Snapshot 0 of the store is the stored demand_forecasts table; a run records
     only its own rows, which replace stored rows by (zone, forecast_date,
     model_name) and never delete others.  Messages are written to the outbox
@@ -161,8 +174,10 @@ def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     schema = SCHEMAS["demand_forecasts"]
     new = forecasts if forecasts is not None else forecast_demand_batch(spark, root, as_of, created_at)
-    new = new.select(*schema.fieldNames())
+    new = materialize(new.select(*schema.fieldNames()))   # read by the store, the outbox and the publisher
     seed_store(spark, store_dir, read_table(spark, root, "demand_forecasts").withColumn("_v", F.lit(0).cast("long")))
+    if version is None:
+        version = max(store_versions(spark, store_dir)) + 1
     append_to_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"],
                     new.withColumn("_v", F.lit(version).cast("long")), version)
     outbox = build_outbox(new)
