@@ -83,23 +83,48 @@ def test_replayed_batches_and_compaction_keep_the_store_exact(spark):
     _same(read_store(spark, store, schema, keys, order), backfill_grid_observations(spark, data_dir()))
 
 
-def test_report_refresh_stream_writes_every_report(spark):
-    import time
+def test_reports_may_be_empty_at_any_refresh(spark):
+    import datetime as dt
+    import os
 
     from zonecast.plans.reports import kpi_summary
     from zonecast.streaming import refresh
-    out = tempfile.mkdtemp(prefix="reports-")
-    query = refresh.report_refresh_stream(spark, data_dir(), out, every="1 second")
+    root, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="reports-")
+    for name in ("weather", "gas_readings", "demand_forecasts", "model_evaluations"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    notices, table = read_table(spark, data_dir("sf0.001"), "outage_notices"), os.path.join(root, "outage_notices.parquet")
+
+    notices.limit(0).write.parquet(table)   # empty on the first refresh, then filled, then empty again
+    refresh.refresh_reports(spark, root, out, 0)
+    assert refresh.read_report(spark, out, "active_outages").count() == 0
+    notices.write.mode("overwrite").parquet(table)
+    refresh.refresh_reports(spark, root, out, 1)
+    active = notices.filter("eventStatus = 'Active' and isArchived <> 'Yes'").count()
+    assert refresh.read_report(spark, out, "active_outages").count() == active > 0
+    notices.limit(0).write.mode("overwrite").parquet(table)
+    refresh.refresh_reports(spark, root, out, 2)
+    assert refresh.read_report(spark, out, "active_outages").count() == 0
+    _same(refresh.read_report(spark, out, "kpi_summary"), kpi_summary(spark, root))
+
+
+def test_timed_refresh_moves_on_with_the_day(spark):
+    import datetime as dt
+    import time
+
+    from zonecast.operators.versioned import committed_versions
+    from zonecast.plans.reports import supply_vs_demand
+    from zonecast.streaming import refresh
+    out, root, days = tempfile.mkdtemp(prefix="timed-"), data_dir("sf0.001"), []
+
+    def today():
+        days.append(dt.date(2024, 6, 10 + 10 * min(len(days), 1)))
+        return days[-1]
+
+    query = refresh.report_refresh_stream(spark, root, out, "1 second", today)
     try:
-        deadline = time.time() + 180
-        while time.time() < deadline:
-            progress = query.recentProgress
-            if any(p.get("batchId", -1) >= 0 for p in progress):
-                break
+        deadline = time.time() + 150
+        while time.time() < deadline and query.isActive and len(committed_versions(spark, f"{out}/manifest")) < 2:
             time.sleep(1)
     finally:
         query.stop()
-    for name in refresh.REPORTS:
-        assert spark.read.parquet(f"{out}/{name}").filter(F.col("version") == 0).count() >= 0
-    kpi = spark.read.parquet(f"{out}/kpi_summary").filter(F.col("version") == 0).drop("version")
-    _same(kpi, kpi_summary(spark, data_dir()))
+    _same(refresh.read_report(spark, out, "supply_vs_demand"), supply_vs_demand(spark, root, dt.date(2024, 6, 20)))

@@ -1,41 +1,30 @@
-"""Pick one winning row per key.
+"""Pick the winning rows per key.
 
-Winners are chosen with ``max_by`` over a struct of the ordering columns, which
-Spark aggregates partially on each partition before the shuffle: repeated keys
-and exact duplicates collapse map-side, and a hot key never lands whole in one
-task.  Struct ordering puts nulls first, so "larger value, nulls last" under a
-descending order is simply the maximum.
+Winners have row number (or rank) 1 in a window per key.  Spark applies that limit on
+each partition before the shuffle as well, so repeated keys and exact duplicates
+collapse early and a hot key never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per ``keys``: the row whose ``order`` struct is largest.
+    """One row per ``keys``: the one that is largest by ``order``.
 
     ``order`` lists the tie-breakers from most to least significant; each is
-    maximised, so negate a numeric column to prefer smaller values.
+    maximised with nulls last, so negate a numeric column to prefer smaller values.
     """
-    value_cols = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ordered = df.select(*keys, F.struct(*value_cols).alias("_row"),
-                        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)]).alias("_ord"))
-    return (ordered.groupBy(*keys)
-            .agg(F.max_by("_row", "_ord").alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
-            .select(*df.columns))
+    largest_first = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*largest_first))
+    return df.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
 
 
-def newest_equal_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Rows whose ``col`` equals the per-key maximum, ties all kept.
-
-    The maximum is a partial aggregate; the rows are then kept with a semi join on
-    (keys, max), so the raw rows are shuffled once, by key.
-    """
-    top = df.groupBy(*keys).agg(F.max(col).alias(col))
-    return df.join(top, [*keys, col], "left_semi")
+def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows that come first per ``keys`` in the given sort order, ties all kept."""
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")

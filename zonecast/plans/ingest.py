@@ -31,7 +31,7 @@ from zonecast.session import materialize
 from zonecast.sources.tables import SCHEMAS, read_table
 
 GRID_KEY = ["zone", "applicable_at", "data_item"]
-GRID_ORDER = ["created_at", "value"]
+GRID_ORDER = ["created_at", "value", "unit"]
 WEATHER_KEY = ["run_date", "location", "step_hours"]
 WEATHER_COLUMNS = SCHEMAS["weather"].fieldNames()
 OUTAGE_ORDER = ["published_at", "unavailableCapacity", "eventStart"]
@@ -79,7 +79,7 @@ def apply_new_payloads(spark: SparkSession, payloads: DataFrame, store_dir: str,
 def merge_grid_readings(stored: DataFrame, payloads: DataFrame) -> DataFrame:
     """Stored readings merged with accepted payload records: latest load per key, then larger value."""
     return merge_latest(stored.select(*SCHEMAS["gas_readings"].fieldNames()), grid_observations(payloads),
-                        GRID_KEY, ["created_at", "value"])
+                        GRID_KEY, GRID_ORDER)
 
 
 def backfill_grid_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -168,9 +168,8 @@ def grid_refetch_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stored latest reading vs latest payload value per key, with a match status."""
-    stored = latest_per_key(read_table(spark, root, "gas_readings"), GRID_KEY, ["created_at", "value"])
-    landed = latest_per_key(grid_observations(read_table(spark, root, "grid_payloads")), GRID_KEY,
-                            ["created_at", "value"])
+    stored = latest_per_key(read_table(spark, root, "gas_readings"), GRID_KEY, GRID_ORDER)
+    landed = latest_per_key(grid_observations(read_table(spark, root, "grid_payloads")), GRID_KEY, GRID_ORDER)
     s, p = F.col("stored_value"), F.col("payload_value")
     return (stored.select(*GRID_KEY, F.col("value").alias("stored_value"), F.lit(True).alias("_s"))
             .join(landed.select(*GRID_KEY, F.col("value").alias("payload_value"), F.lit(True).alias("_p")),
@@ -381,7 +380,8 @@ cand AS (SELECT zone, applicable_at, data_item, value, unit, created_at FROM gas
 merged AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY zone, applicable_at, data_item
-                                 ORDER BY created_at DESC, value DESC NULLS LAST) AS rn FROM cand) WHERE rn = 1)"""
+                                 ORDER BY created_at DESC, value DESC NULLS LAST, unit DESC NULLS LAST) AS rn
+    FROM cand) WHERE rn = 1)"""
 
 BACKFILL_GRID_OBSERVATIONS_SQL = f"WITH {_GRID_MERGED_CTE} SELECT * FROM merged"
 

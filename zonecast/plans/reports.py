@@ -1,9 +1,8 @@
 """Report tables behind the dashboards: forecasts, outages, demand and evaluations.
 
 Each report is a keyed aggregate or a per-zone "newest rows" filter.  Newest rows
-are found with a per-zone maximum (a partial aggregate) and a semi join, never by
-sorting a whole zone; top-k lists use a ranked window that Spark limits per
-partition before the shuffle.
+and top-k lists use a ranked window that Spark limits per partition before the
+shuffle, so a whole zone is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import gas_day, hdd, run_day
-from zonecast.operators.latest import latest_per_key, newest_equal_max
+from zonecast.operators.latest import first_ranked, latest_per_key
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date, is_active_outage
 from zonecast.sources.tables import read_table
 
@@ -70,7 +69,7 @@ FROM demand_forecasts WHERE forecast_date >= DATE '2024-06-30' - INTERVAL 60 DAY
 
 def newest_run(forecasts: DataFrame) -> DataFrame:
     """Rows of each zone's newest forecast run (created_at equal to the zone's maximum)."""
-    return newest_equal_max(forecasts, ["zone"], "created_at")
+    return first_ranked(forecasts.filter(F.col("created_at").isNotNull()), ["zone"], [F.desc("created_at")])
 
 
 def build_latest_forecasts(forecasts: DataFrame, horizon: str = "first") -> DataFrame:
@@ -79,12 +78,13 @@ def build_latest_forecasts(forecasts: DataFrame, horizon: str = "first") -> Data
     horizon 'first' keeps the run's earliest forecast date (its D+1); 'last' keeps
     the zone's latest forecast date over the whole table.
     """
-    run = newest_run(forecasts)
     if horizon == "first":
-        pick = newest_equal_max(run.withColumn("_neg", -F.unix_date("forecast_date")), ["zone"], "_neg").drop("_neg")
+        pick = first_ranked(forecasts.filter(F.col("created_at").isNotNull()), ["zone"],
+                            [F.desc("created_at"), F.asc_nulls_last("forecast_date")])
+        pick = pick.filter(F.col("forecast_date").isNotNull())
     elif horizon == "last":
         last = forecasts.groupBy("zone").agg(F.max("forecast_date").alias("forecast_date"))
-        pick = run.join(last, ["zone", "forecast_date"], "left_semi")
+        pick = newest_run(forecasts).join(last, ["zone", "forecast_date"], "left_semi")
     else:
         raise ValueError("horizon must be 'first' or 'last'")
     return pick.select("zone", "model_name", "forecast_demand_mcm", "hdd", "avg_wind_ms", "forecast_date",

@@ -1,12 +1,10 @@
 """Counting wake-up messages per zone, queue and gas day as they stream in.
 
-Spark's state store keeps one partial row per message id (deliveries,
-redeliveries, first and last receipt, a valid-body flag); each micro-batch
-records the changed message rows in a snapshot-plus-delta table, where the
-newest batch's row of a message wins, and the report is a plain aggregate of
-that table.  Distinct message counts therefore survive
-redeliveries, late arrivals, restarts and replays.  There is no watermark, so a
-message that arrives days late still counts.
+Each micro-batch writes one partial row per message id (deliveries, redeliveries,
+first and last receipt, a valid-body flag) as a numbered version; the report merges
+the partial rows of all batches.  Distinct message counts therefore survive
+redeliveries, late arrivals, restarts and replays, without Spark state or a
+watermark: a message that arrives days late still counts.
 """
 
 from __future__ import annotations
@@ -15,19 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.versioned import append_to_store, read_store
+from zonecast.operators.versioned import write_version
 from zonecast.session import job_folder
 from zonecast.sources.tables import read_table
-from zonecast.streaming.upserts import read_stream, table_stream_path
+from zonecast.streaming.upserts import read_stream, run_batches, table_stream_path
 
 MESSAGE_KEY = ["zone", "queue", "gas_day", "msg_id"]
-MESSAGE_STATE = T.StructType([
+MESSAGE_PARTIALS = T.StructType([
     T.StructField("zone", T.StringType()), T.StructField("queue", T.StringType()),
     T.StructField("gas_day", T.DateType()), T.StructField("msg_id", T.LongType()),
     T.StructField("deliveries", T.LongType()), T.StructField("redeliveries", T.LongType()),
     T.StructField("sent_at", T.TimestampType()), T.StructField("first_received", T.TimestampType()),
     T.StructField("last_received", T.TimestampType()), T.StructField("valid_body", T.IntegerType()),
-    T.StructField("_batch", T.LongType()),
 ])
 LATE_AFTER_SECONDS = 3600
 
@@ -47,6 +44,14 @@ def message_partials(messages: DataFrame) -> DataFrame:
                  F.max(F.coalesce(valid_body().cast("int"), F.lit(0))).alias("valid_body")))
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One row per message id from the partial rows of several batches."""
+    return partials.groupBy(*MESSAGE_KEY).agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("redeliveries").alias("redeliveries"),
+        F.min("sent_at").alias("sent_at"), F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"), F.max("valid_body").alias("valid_body"))
+
+
 def feed_counts(partials: DataFrame) -> DataFrame:
     """Report rows per zone, queue and gas day from per-message partial rows."""
     late = (F.unix_micros("first_received") - F.unix_micros("sent_at")) > LATE_AFTER_SECONDS * 1_000_000
@@ -59,23 +64,16 @@ def feed_counts(partials: DataFrame) -> DataFrame:
 
 def feed_count_stream(spark: SparkSession, message_path: str, folder: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
-    """Start the count stream; each batch records the message partials whose values changed."""
-    state = f"{folder}/messages"
-    partials = message_partials(read_stream(spark, message_path, "feed_messages", max_files_per_trigger))
-
+    """Start the count stream; each batch records its own partial rows, also when it is replayed."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_to_store(spark, state, MESSAGE_STATE, MESSAGE_KEY, ["_batch"],
-                        batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id + 1)
+        write_version(message_partials(batch), f"{folder}/messages", batch_id)
 
-    writer = (partials.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", f"{folder}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(read_stream(spark, message_path, "feed_messages", max_files_per_trigger), handle,
+                f"{folder}/checkpoint", available_now)
 
 
 def current_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    state = read_store(spark, f"{folder}/messages", MESSAGE_STATE, MESSAGE_KEY, ["_batch"])
-    return feed_counts(state.drop("_batch"))
+    return feed_counts(merge_partials(spark.read.schema(MESSAGE_PARTIALS).parquet(f"{folder}/messages")))
 
 
 def stream_feed_counts(spark: SparkSession, root: str) -> DataFrame:

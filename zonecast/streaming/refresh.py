@@ -1,19 +1,23 @@
 """Report tables recomputed on a timer, so dashboards read tables instead of raw data.
 
 The timer is a Structured Streaming trigger over Spark's rate source: every
-``every`` one micro-batch fires and recomputes each report into its own table
-folder as a new version numbered by the batch.  Readers take the newest
-version; a refresh that fails half-way leaves the previous versions readable.
+``every`` one micro-batch fires and recomputes each report into a new folder.
+When all are written, a manifest row per report names its folder.  Readers follow
+the newest manifest, so they see reports of one refresh only, also those that have
+become empty, and a refresh that fails half-way changes nothing for them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from zonecast.operators.versioned import write_version
+from zonecast.operators.versioned import read_latest, write_version
 from zonecast.plans import accuracy, reports
 from zonecast.plans.features import DEFAULT_AS_OF
 from zonecast.session import job_folder
@@ -33,30 +37,42 @@ REPORTS = {
     "forecast_accuracy": lambda s, r, a: accuracy.forecast_accuracy(s, r),
 }
 
+MANIFEST = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType()),
+                         T.StructField("as_of", T.StringType()), T.StructField("path", T.StringType())])
+
+
+def utc_today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
 
 def refresh_reports(spark: SparkSession, root: str, out_dir: str, version: int,
                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Recompute every report as ``version`` under ``out_dir``; returns (report, rows) per table."""
-    summaries = []
+    """Recompute every report as ``version`` under ``out_dir``; returns (report, rows, version) per table."""
+    written = []
     for name, build in REPORTS.items():
-        path = f"{out_dir}/{name}"
-        write_version(build(spark, root, as_of), path, version)
-        summaries.append(spark.read.parquet(path).filter(F.col("version") == version)
-                         .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows",
-                                                                     F.lit(version).cast("long").alias("version")))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        path = f"{out_dir}/{name}/{uuid.uuid4().hex}"
+        build(spark, root, as_of).write.parquet(path)
+        written.append((name, spark.read.parquet(path).count(), str(as_of), path))
+    manifest = spark.createDataFrame(written, MANIFEST)
+    write_version(manifest, f"{out_dir}/manifest", version)
+    return manifest.select("report", "rows", F.lit(version).cast("long").alias("version"))
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A report as of the newest complete refresh."""
+    _, manifest = read_latest(spark, f"{out_dir}/manifest", MANIFEST)
+    if manifest is None:
+        raise FileNotFoundError(f"no refresh has been completed in {out_dir}")
+    return spark.read.parquet(manifest.filter(F.col("report") == name).first()["path"])
 
 
 def report_refresh_stream(spark: SparkSession, root: str, out_dir: str, every: str = "60 seconds",
-                          as_of: dt.date | str = DEFAULT_AS_OF):
-    """Start the long-running refresh: one recomputation of all reports per trigger."""
+                          today: Callable[[], dt.date] = utc_today):
+    """Start the long-running refresh: one recomputation of all reports per trigger, as of the day it then is."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def handle(_batch: DataFrame, batch_id: int) -> None:
-        refresh_reports(spark, root, out_dir, batch_id, as_of)
+        refresh_reports(spark, root, out_dir, batch_id, today())
 
     return (ticks.writeStream.foreachBatch(handle).trigger(processingTime=every)
             .option("checkpointLocation", f"{out_dir}/_checkpoint").start())

@@ -8,9 +8,8 @@ into batches or in which order they land, and a batch replayed after a failure
 rewrites the same version.  There is
 no watermark: corrections that land late still replace older rows by key.
 
-Outage notices need no starting store, so their current version is kept by
-Spark's own state store (a streaming ``max_by`` aggregation in update mode) and
-each batch records only the changed ids.
+Outage notices start from an empty store.  No stream keeps Spark state, so nothing
+but the stores grows with the number of keys.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.operators.versioned import append_to_store, read_store, seed_store, write_version
-from zonecast.plans.ingest import GRID_KEY, OUTAGE_ORDER, WEATHER_KEY, new_weather_rows
+from zonecast.plans.ingest import GRID_KEY, GRID_ORDER, OUTAGE_ORDER, WEATHER_KEY, new_weather_rows
 from zonecast.sources.payloads import grid_observations
 from zonecast.session import job_folder
 from zonecast.sources.payloads import grid_rejects, weather_rejects
@@ -41,16 +40,16 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
 
 
 def table_stream_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet*"
+    """A pattern for exactly the table's path, since a stream source takes folders or patterns but no single file."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str = "1 minute"):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-GRID_ORDER = ["created_at", "value"]
 # Stored weather carries whether a row came from a payload: on equal load times a new row wins.
 WEATHER_STORE_SCHEMA = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
 WEATHER_ORDER = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
@@ -71,7 +70,7 @@ def upsert_stream(stream: DataFrame, seed: DataFrame, schema: T.StructType, keys
         write_version(rejects(batch), rejects_dir, batch_id + 1)
         append_to_store(spark, store_dir, schema, keys, order, candidates(batch), batch_id + 1, compact_every)
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def grid_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFrame, folder: str,
@@ -120,39 +119,21 @@ def stream_weather_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ outages
 
-OUTAGE_STORE_SCHEMA = T.StructType([*SCHEMAS["outage_notices"].fields, T.StructField("_batch", T.LongType())])
-
-
 def outage_current_stream(spark: SparkSession, notice_path: str, folder: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           compact_every: int = 10):
-    """Keep the current version of each notice id in Spark state; record changed ids per batch.
-
-    Spark's state store holds the winning version per id; each micro-batch
-    receives only the ids whose winner changed and records them as a delta
-    tagged with the batch, so the newest batch's row is the current one.
-    """
-    schema = SCHEMAS["outage_notices"]
-    value_cols = [c for c in schema.fieldNames() if c != "id"]
-    notices = read_stream(spark, notice_path, "outage_notices", max_files_per_trigger)
-    current = (notices.groupBy("id")
-               .agg(F.max_by(F.struct(*value_cols), F.struct(*OUTAGE_ORDER)).alias("v"))
-               .select("id", *[F.col(f"v.{c}").alias(c) for c in value_cols]))
-    store = f"{folder}/store"
-
+    """Record each batch's newest version per notice id; reading the store picks the newest of all batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_to_store(spark, store, OUTAGE_STORE_SCHEMA, ["id"], ["_batch"],
-                        batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id + 1, compact_every)
+        append_to_store(spark, f"{folder}/store", SCHEMAS["outage_notices"], ["id"], OUTAGE_ORDER, batch, batch_id + 1,
+                        compact_every)
 
-    writer = (current.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", f"{folder}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(read_stream(spark, notice_path, "outage_notices", max_files_per_trigger), handle,
+                f"{folder}/checkpoint", available_now)
 
 
 def current_notices_of(spark: SparkSession, folder: str) -> DataFrame:
     """The current notices of an outage stream folder."""
-    return read_store(spark, f"{folder}/store", OUTAGE_STORE_SCHEMA, ["id"], ["_batch"]).drop("_batch")
+    return read_store(spark, f"{folder}/store", SCHEMAS["outage_notices"], ["id"], OUTAGE_ORDER)
 
 
 def stream_outage_current(spark: SparkSession, root: str) -> DataFrame:
