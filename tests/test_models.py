@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir, rows_of
 from zonecast.functions.calendar import FEATURE_COLUMNS
 from zonecast.models.trees import Ensemble, fit_forest, fit_gbm
-from zonecast.plans import features, forecasting, training, trees
+from zonecast.plans import demand_models, features, forecasting, training, trees
 from zonecast.plans.training import NoQualifyingZone
 
 
@@ -68,8 +68,10 @@ def test_training_run_records_evaluations_versions_and_retention(spark, scratch_
     assert spark.read.parquet(f"{out}/model_evaluations").count() == len(ev)
     versions = spark.read.parquet(f"{out}/model_versions")
     assert versions.select("zone", "model_name").distinct().count() == len(ev)
+    uris = [r["artifact_uri"] for r in versions.collect()]
+    assert len(set(uris)) == len(ev) and spark.read.parquet(*uris).count() == len(ev)   # each names a readable folder
     arts = training.current_artifacts(spark, out)
-    lin = training.linear_from_artifacts(arts)
+    lin = demand_models.load_linear(arts.filter("model = 'linear'"))
     assert lin.count() == ev[ev.model == "linear"].shape[0]
     saved = forecasting.forecast_from_saved_models(spark, data_dir(), out).toPandas()
     assert set(saved.model_name) == {"linear", "gbm", "rf"} and saved.forecast_demand_mcm.notna().all()
@@ -95,7 +97,7 @@ def test_forecast_batch_scores_current_models_and_merges(spark, scratch_dir):
     versions = spark.read.parquet(f"{data_dir()}/model_versions.parquet").select("zone", "model_name").distinct()
     keys = {tuple(r) for r in versions.collect()}
     assert {(z, m) for z, m in zip(pdf.zone, pdf.model_name)} <= keys
-    days = forecasting.scorable(features.horizon_features(spark, data_dir())).select("zone", "gas_date")
+    days = demand_models.scorable(features.horizon_features(spark, data_dir())).select("zone", "gas_date")
     assert len(pdf) == days.join(versions, "zone").count()      # every scorable day, every current model
     assert (pdf.model_name == "lstm").any()
     sent = []
@@ -117,28 +119,68 @@ def test_forecast_batch_scores_current_models_and_merges(spark, scratch_dir):
     assert merged == len(pdf)
 
 
-def test_listener_scores_saved_models_for_touched_zones(spark, scratch_dir):
+def test_listener_keeps_stores_and_forecasts_touched_zones(spark, scratch_dir):
+    import os
     import tempfile
+    from zonecast.operators.versioned import committed_versions
+    from zonecast.plans.ingest import backfill_grid_observations, backfill_weather_observed, stored_readings, stored_weather
     from zonecast.streaming import listener
-    out = f"{scratch_dir}/training"
-    if not training.current_artifacts(spark, out).count():
-        pytest.skip("needs the training run of the test above")
-    landing = tempfile.mkdtemp(prefix="feed-landing-")
-    msgs = spark.read.parquet(f"{data_dir()}/feed_messages.parquet").filter(F.col("zone").isin("NZ-0001", "NZ-0004"))
-    msgs.write.mode("append").parquet(landing)
-    folder = tempfile.mkdtemp(prefix="listener-")
-    query, results = listener.listener_stream(spark, data_dir(), landing, folder, models_dir=out)
-    query.awaitTermination()
-    run = msgs.agg(F.max("received_at")).first()[0]
-    fc = forecasting.current_forecasts(spark, f"{folder}/forecasts")
-    new = fc.filter(F.col("created_at") == F.lit(run)).toPandas()
-    assert set(new.zone) == {"NZ-0001", "NZ-0004"} and set(new.model_name) == {"linear", "gbm", "rf"}
-    assert results and results[-1]["version"] == 1
+    models = f"{scratch_dir}/listener-models"
+    training.run_training(spark, data_dir(), models, models=["linear"])
+    root, folder = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="listener-")
+    for name in os.listdir(data_dir()):
+        if name != "grid_payloads.parquet":
+            os.symlink(os.path.join(data_dir(), name), os.path.join(root, name))
+    payloads = spark.read.parquet(f"{data_dir()}/grid_payloads.parquet")
+    messages = spark.read.parquet(f"{data_dir()}/feed_messages.parquet")
+    feeds = {q: tempfile.mkdtemp(prefix="feed-") for q in ("feeds.metering", "feeds.weather")}
+    sent = None
+    for half, (queue, zone) in enumerate(zip(feeds, ("NZ-0001", "NZ-0004"))):   # one feed and half the payloads at a time
+        payloads.filter(F.col("payload_id") % 2 == half).write.mode("append").parquet(f"{root}/grid_payloads.parquet")
+        part = messages.filter(F.col("zone") == zone)
+        part.write.mode("append").parquet(feeds[queue])
+        sent = part if sent is None else sent.unionByName(part)
+        query, results = listener.listener_stream(spark, root, feeds, folder, models_dir=models)
+        query.awaitTermination()
+        assert len(results) == 1 and results[0]["error"] is None
+    assert committed_versions(spark, f"{folder}/readings/applied") == [1, 2]
+    assert committed_versions(spark, f"{folder}/weather/applied") == [1]     # nothing new the second time
+    for stored, batch in ((stored_readings(spark, f"{folder}/readings"), backfill_grid_observations(spark, data_dir())),
+                          (stored_weather(spark, f"{folder}/weather"), backfill_weather_observed(spark, data_dir()))):
+        assert_same_rows(rows_of(stored.toPandas()), rows_of(batch.toPandas()))
+    newest = listener.newest_runs(spark, folder)
+    times = {tuple(r) for r in sent.groupBy("zone").agg(F.max("received_at")).collect()}
+    assert {tuple(r) for r in newest.select("zone", "created_at").distinct().collect()} == times
+    days = demand_models.scorable(features.horizon_features(spark, data_dir())).filter(F.col("zone").isin("NZ-0001", "NZ-0004"))
+    assert newest.count() == days.count() > 0
+
+
+def test_every_model_is_scored_after_saving(spark):
+    """Saved text of each model, one from outside included, gives the predictions of the model itself."""
+    from zonecast.plans.calendar_model import CALENDAR_MEAN
+    rng = np.random.default_rng(8)
+    start, n = dt.date(2024, 1, 1), 90
+    x = rng.random((n, 3))
+    table = [("Z", start + dt.timedelta(days=i), i, n, *map(float, x[i]), i % 7, int(i % 7 > 4), 1 + i // 31,
+              float(100 * x[i, 0] + 5)) for i in range(n)]
+    rows = spark.createDataFrame(table, "zone string, gas_date date, row_index int, n int, hdd double, avg_wind_ms double, "
+                                        "linepack double, day_of_week int, is_weekend int, month int, demand_mcm double")
+    models = ["linear", "gbm", "rf", "lstm", CALENDAR_MEAN]
+    fits = demand_models.fit_models(rows, models, with_cv=False).toPandas()
+    saved = spark.createDataFrame(fits[fits.role == "model"][["zone", "model", "artifact"]])
+    cut = start + dt.timedelta(days=79)   # the last ten rows serve as horizon, for which the fits have predictions
+    scored = demand_models.score_models(rows.filter(F.col("gas_date") > cut), saved, models, rows, cut).toPandas()
+    both = scored.merge(fits, on=["model", "gas_date"])
+    assert len(scored) == len(both) == 10 * len(models)
+    assert np.allclose(both.predicted_x, both.predicted_y, atol=1e-3)
+    own = fits[(fits.model == "calendar_mean") & (fits.role == "test")].iloc[0]
+    train = [r for r in table[:72] if (r[9], r[8]) == next((t[9], t[8]) for t in table if t[1] == own.gas_date)]
+    assert own.predicted == pytest.approx(np.mean([r[10] for r in train]))
 
 
 def test_linear_model_beats_the_train_mean(spark):
     rows = trees.qualifying_rows(trees.daily_features(spark, data_dir()))
-    pred = training.linear_predictions(rows)[0].filter(F.col("fit_id") == 0).toPandas()
+    pred = demand_models.linear_predictions(rows)[0].filter(F.col("fit_id") == 0).toPandas()
     for zone, g in pred.groupby("zone"):
         train, test = g[g.role == "train"], g[g.role == "test"]
         rmse = np.sqrt(np.mean((test.predicted - test.actual) ** 2))

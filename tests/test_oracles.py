@@ -23,6 +23,7 @@ CASES = {
     "hdd_vs_demand": (reports.hdd_vs_demand, reports.HDD_VS_DEMAND_SQL),
     "hdd_demand_trend": (reports.hdd_demand_trend, reports.HDD_DEMAND_TREND_SQL),
     "multi_day_forecast": (reports.multi_day_forecast, reports.MULTI_DAY_FORECAST_SQL),
+    "national_demand_outlook": (reports.national_demand_outlook, reports.NATIONAL_DEMAND_OUTLOOK_SQL),
     "latest_model_evaluation": (reports.latest_model_evaluation, reports.LATEST_MODEL_EVALUATION_SQL),
     "kpi_summary": (reports.kpi_summary, reports.KPI_SUMMARY_SQL),
     "training_leaderboard": (reports.training_leaderboard, reports.TRAINING_LEADERBOARD_SQL),

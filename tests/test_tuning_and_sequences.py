@@ -85,7 +85,7 @@ def test_lstm_learns_a_sequence_signal_and_round_trips():
 
 def test_lstm_predictions_cover_train_test_and_folds(spark):
     import datetime as dt
-    from zonecast.plans.sequence_model import lstm_predictions
+    from zonecast.plans.sequence_model import fit_sequence_models
     rng = np.random.default_rng(4)
     n = 90
     x = rng.random((n, 6))
@@ -94,7 +94,7 @@ def test_lstm_predictions_cover_train_test_and_folds(spark):
          for i in range(n)],
         "zone string, gas_date date, row_index int, n int, hdd double, avg_wind_ms double, linepack double, "
         "day_of_week double, is_weekend double, month double, demand_mcm double")
-    pred = lstm_predictions(rows, params={"epochs": 3, "hidden": 8}).toPandas()
+    pred = fit_sequence_models(rows, params={"epochs": 3, "hidden": 8}).filter("role <> 'model'").toPandas()
     final = pred[pred.fit_id == 0]
     assert len(final) == n - 14 and set(final.role) == {"train", "test"}
     assert (final[final.role == "test"].gas_date.min() > final[final.role == "train"].gas_date.max())

@@ -81,15 +81,15 @@ def _with_version(schema: T.StructType) -> T.StructType:
 
 
 def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys: Sequence[str],
-               order: Sequence[Column | str], upto: int | None = None) -> DataFrame | None:
-    """Current rows of a snapshot-plus-delta store, optionally as of version ``upto``."""
+               order: Sequence[Column | str], upto: int | None = None) -> DataFrame:
+    """Current rows of a snapshot-plus-delta store, optionally as of version ``upto``; none if nothing was written."""
     snap_v, snap = read_latest(spark, f"{store_dir}/snapshots", schema,
                                before=None if upto is None else upto + 1)
     folded = folded_deltas(spark, store_dir, snap_v)
     deltas = [v for v in committed_versions(spark, f"{store_dir}/deltas")
               if v not in folded and (upto is None or v <= upto)]
     if not deltas:
-        return snap
+        return spark.createDataFrame([], schema) if snap is None else snap
     rows = (spark.read.schema(_with_version(schema)).parquet(f"{store_dir}/deltas")
             .filter(F.col("version").isin(deltas)).drop("version").select(*schema.fieldNames()))
     return latest_per_key(rows if snap is None else snap.unionByName(rows), keys, order)
@@ -127,7 +127,6 @@ def append_to_store(spark: SparkSession, store_dir: str, schema: T.StructType, k
         folded = [(v,) for v in committed_versions(spark, f"{store_dir}/deltas") if v < version]
         if folded:
             write_version(spark.createDataFrame(folded, FOLDED_SCHEMA), f"{store_dir}/folded", version)
-        merged = rows if prev is None else latest_per_key(prev.unionByName(rows), keys, order)
-        write_version(merged, f"{store_dir}/snapshots", version)
+        write_version(latest_per_key(prev.unionByName(rows), keys, order), f"{store_dir}/snapshots", version)
     else:
         write_version(rows, f"{store_dir}/deltas", version)

@@ -1,8 +1,7 @@
 """Batch demand forecasts: score the horizon, merge into the forecast store, publish.
 
-Scoring is a join of horizon rows with per-zone models: ridge coefficients are a
-plain column expression; tree ensembles are applied per zone in
-``applyInPandas``.  The forecast store is merged by (zone, forecast_date,
+Scoring meets horizon rows with the saved models of their zones: ridge coefficients are a
+plain column expression, other models are applied per zone.  The forecast store is merged by (zone, forecast_date,
 model_name) into a new snapshot version; messages for subscribers are built as
 one JSON array per zone and run and written to an outbox table before any
 publish is attempted, so a failed publish never loses the forecast.
@@ -11,20 +10,21 @@ publish is attempted, so a failed publish never loses the forecast.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.functions.calendar import FEATURE_COLUMNS
 from zonecast.operators.versioned import (
     append_to_store, read_latest, read_store, seed_store, store_versions, write_version,
 )
-from zonecast.plans.features import DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features
-from zonecast.plans.ridge import predict, qualifying_rows, zone_fit
-from zonecast.plans.trees import fit_tree_models, score_with_artifacts
-from zonecast.plans.sequence_model import build_lstm_forecasts
+from zonecast.plans.demand_models import BUILT_IN, DemandModel, fit_models, resolve, score_models
+from zonecast.plans.features import (
+    DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features, daily_features,
+)
+from zonecast.plans.ridge import qualifying_rows
+from zonecast.plans.training import current_artifacts
 from zonecast.session import materialize
 from zonecast.sources.tables import SCHEMAS, read_optional_table, read_table
 
@@ -33,31 +33,9 @@ FORECAST_COLUMNS = ["zone", "forecast_date", "model_name", "forecast_demand_mcm"
 MESSAGE_MODEL_ORDER = ["linear", "gbm", "rf", "lstm"]
 
 
-def scorable(horizon: DataFrame) -> DataFrame:
-    cond = None
-    for c in FEATURE_COLUMNS:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return horizon.filter(cond)
-
-
-def score_horizon(horizon: DataFrame, linear_fits: DataFrame | None, tree_artifacts: DataFrame | None,
-                  created_at: dt.datetime, others: DataFrame | None = None) -> DataFrame:
-    """Forecast rows for every scorable horizon row and every available model of its zone.
-
-    ``others`` are predictions made elsewhere: (zone, gas_date, model, predicted).
-    """
-    rows = scorable(horizon)
-    parts = [] if others is None else [others]
-    if linear_fits is not None:
-        lin = predict(rows, linear_fits.drop("alpha", "fit_id"), ["zone"]).select(
-            "zone", "gas_date", F.lit("linear").alias("model"), "predicted")
-        parts.append(lin)
-    if tree_artifacts is not None:
-        parts.append(score_with_artifacts(rows, tree_artifacts))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    inputs = rows.select("zone", "gas_date", "hdd", "avg_wind_ms")
+def forecast_rows(scored: DataFrame, horizon: DataFrame, created_at: dt.datetime) -> DataFrame:
+    """Predictions (zone, gas_date, model, predicted) in the layout of the forecast table."""
+    inputs = horizon.select("zone", "gas_date", "hdd", "avg_wind_ms")
     return (scored.join(inputs, ["zone", "gas_date"])
             .select("zone", F.col("gas_date").alias("forecast_date"), F.col("model").alias("model_name"),
                     F.round("predicted", 2).alias("forecast_demand_mcm"), F.round("hdd", 2).alias("hdd"),
@@ -68,19 +46,12 @@ def score_horizon(horizon: DataFrame, linear_fits: DataFrame | None, tree_artifa
 def build_forecasts(readings: DataFrame, weather: DataFrame, weather_payloads: DataFrame, outages: DataFrame,
                     versions: DataFrame, as_of: dt.date, created_at: dt.datetime) -> DataFrame:
     """Forecast rows from input DataFrames; see ``forecast_demand_batch``."""
-    current = versions.select("zone", "model_name").distinct()
-    rows = qualifying_rows(build_daily_features(readings, weather, outages).join(current.select("zone"), "zone",
-                                                                                 "left_semi"))
-    pairs = current.select("zone", F.col("model_name").alias("model"))
-    artifacts = (fit_tree_models(rows, ["gbm", "rf"], only=pairs).filter(F.col("role") == "model")
-                 .select("zone", "model", "artifact"))
+    current = versions.select("zone", F.col("model_name").alias("model")).distinct()
+    features = materialize(build_daily_features(readings, weather, outages).join(current, "zone", "left_semi"))
+    fits = fit_models(qualifying_rows(features), list(BUILT_IN), with_cv=False, pairs=current)
+    artifacts = materialize(fits.filter(F.col("role") == "model").select("zone", "model", "artifact"))
     horizon = materialize(build_horizon_features(weather, weather_payloads, readings, outages, as_of, 7))
-    with_sequences = pairs.filter(F.col("model") == "lstm").select("zone")
-    lstm = (build_lstm_forecasts(rows.join(with_sequences, "zone", "left_semi"),
-                                 horizon.join(with_sequences, "zone", "left_semi"), as_of)
-            .select("zone", "gas_date", F.lit("lstm").alias("model"), "predicted"))
-    out = score_horizon(horizon, zone_fit(rows), artifacts, created_at, lstm)
-    return out.join(current, ["zone", "model_name"], "left_semi").select(*FORECAST_COLUMNS)
+    return forecast_rows(score_models(horizon, artifacts, list(BUILT_IN), features, as_of), horizon, created_at)
 
 
 def forecast_demand_batch(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -99,25 +70,32 @@ def forecast_demand_batch(spark: SparkSession, root: str, as_of: dt.date | str =
                            read_table(spark, root, "model_versions"), _as_date(as_of), created_at)
 
 
-def forecast_from_saved_models(spark: SparkSession, root: str, models_dir: str,
-                               as_of: dt.date | str = DEFAULT_AS_OF, created_at: dt.datetime | None = None) -> DataFrame:
+def forecast_from_saved_models(spark: SparkSession, root: str, models_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                               created_at: dt.datetime | None = None,
+                               models: Sequence[str | DemandModel] | None = None) -> DataFrame:
     """Seven-day forecasts scored with the current artefacts of a training output folder.
 
     The newest saved version of each zone and model is loaded from
-    ``models_dir`` (see ``training.run_training``): ridge coefficients become a
-    column expression, tree ensembles are applied per zone.  Zones or models
-    without a saved version are not scored.
+    ``models_dir`` (see ``training.run_training``).  Zones or models
+    without a saved version are not scored.  ``models`` names those to score, your own
+    included; by default all built-in ones.
     """
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    return score_saved(spark, models_dir, materialize(horizon_features_of(spark, root, _as_date(as_of))), created_at)
+    as_of = _as_date(as_of)
+    return score_saved(spark, models_dir, materialize(horizon_features_of(spark, root, as_of)),
+                       daily_features(spark, root), as_of, created_at, models)
 
 
-def score_saved(spark: SparkSession, models_dir: str, horizon: DataFrame, created_at: dt.datetime) -> DataFrame:
-    """Score horizon rows with the current saved models of their zones."""
-    from zonecast.plans.training import current_artifacts, linear_from_artifacts
-    arts = current_artifacts(spark, models_dir).join(horizon.select("zone").distinct(), "zone", "left_semi")
-    trees = arts.filter(F.col("model").isin("gbm", "rf"))
-    return score_horizon(horizon, linear_from_artifacts(arts), trees, created_at).select(*FORECAST_COLUMNS)
+def score_saved(spark: SparkSession, models_dir: str, horizon: DataFrame, history: DataFrame, as_of: dt.date,
+                created_at: dt.datetime, models: Sequence[str | DemandModel] | None = None) -> DataFrame:
+    """Score horizon rows with the current saved models of their zones; ``history`` are their daily features."""
+    artifacts = materialize(current_artifacts(spark, models_dir)
+                            .join(horizon.select("zone").distinct(), "zone", "left_semi"))
+    saved = {r["model"] for r in artifacts.select("model").distinct().collect()}   # one row per model name
+    models = [m for m in resolve(models or list(BUILT_IN)) if m.name in saved]
+    if not models:
+        return spark.createDataFrame([], SCHEMAS["demand_forecasts"]).select(*FORECAST_COLUMNS)
+    return forecast_rows(score_models(horizon, artifacts, models, history, as_of), horizon, created_at)
 
 
 def horizon_features_of(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
@@ -159,13 +137,14 @@ def current_forecasts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str, version: int | None = None,
                  as_of: dt.date | str = DEFAULT_AS_OF, created_at: dt.datetime | None = None,
-                 publish: Callable[[DataFrame], None] | None = None, forecasts: DataFrame | None = None) -> dict:
+                 publish: Callable[[DataFrame], None] | None = None, forecasts: DataFrame | None = None,
+                 stored: DataFrame | None = None) -> dict:
     """Score, merge into the forecast store as ``version``, write the outbox, then publish.
 
     Without a version the run gets the next free one; giving a used one again replaces
     that run, which is meant for replays of the same input.
 
-    Snapshot 0 of the store is the stored demand_forecasts table; a run records
+    Snapshot 0 of the store is ``stored``, by default the demand_forecasts table; a run records
     only its own rows, which replace stored rows by (zone, forecast_date,
     model_name) and never delete others.  Messages are written to the outbox
     keyed by zone and run before ``publish`` is called; a publish error is
@@ -175,9 +154,10 @@ def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str
     schema = SCHEMAS["demand_forecasts"]
     new = forecasts if forecasts is not None else forecast_demand_batch(spark, root, as_of, created_at)
     new = materialize(new.select(*schema.fieldNames()))   # read by the store, the outbox and the publisher
-    seed_store(spark, store_dir, read_table(spark, root, "demand_forecasts").withColumn("_v", F.lit(0).cast("long")))
+    stored = read_table(spark, root, "demand_forecasts") if stored is None else stored
+    seed_store(spark, store_dir, stored.withColumn("_v", F.lit(0).cast("long")))
     if version is None:
-        version = max(store_versions(spark, store_dir)) + 1
+        version = max(store_versions(spark, store_dir), default=0) + 1
     append_to_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"],
                     new.withColumn("_v", F.lit(version).cast("long")), version)
     outbox = build_outbox(new)

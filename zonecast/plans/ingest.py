@@ -87,6 +87,27 @@ def backfill_grid_observations(spark: SparkSession, root: str) -> DataFrame:
     return merge_grid_readings(read_table(spark, root, "gas_readings"), read_table(spark, root, "grid_payloads"))
 
 
+def take_in_grid_payloads(spark: SparkSession, payloads: DataFrame, seed: DataFrame, store_dir: str, rejects_dir: str,
+                          compact_every: int = 10) -> bool:
+    """Add the payloads that a readings store lacks, as its next version; ``seed`` starts a new store.
+
+    Returns whether there were any.  Read the store with :func:`stored_readings`.
+    """
+    seed_store(spark, store_dir, seed)
+
+    def write(part: DataFrame, version: int) -> None:
+        write_version(grid_rejects(part), rejects_dir, version)
+        append_to_store(spark, store_dir, SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER, grid_observations(part),
+                        version, compact_every)
+
+    return apply_new_payloads(spark, payloads, store_dir, write)
+
+
+def stored_readings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current rows of a readings store."""
+    return read_store(spark, store_dir, SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER)
+
+
 def month_chunks(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
     """Calendar-month chunks from the 1st of start's month; the last ends on end."""
     out, m = [], dt.date(start.year, start.month, 1)
@@ -110,23 +131,18 @@ def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_di
     Returns the current store.
     """
     start, end = _as_date(start), _as_date(end)
-    schema = SCHEMAS["gas_readings"]
     payloads = read_table(spark, root, "grid_payloads")
     chunks = month_chunks(start, end)
     steps = [chunks[i:i + months_per_step] for i in range(0, len(chunks), months_per_step)]
-    seed_store(spark, store_dir, read_table(spark, root, "gas_readings"))
-
-    def write(part: DataFrame, version: int) -> None:
-        write_version(grid_rejects(part), rejects_dir, version)
-        append_to_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER, grid_observations(part), version, compact_every)
-
+    seed = read_table(spark, root, "gas_readings")
+    seed_store(spark, store_dir, seed)
     done = 0
     for step in steps:
         if max_steps is not None and done >= max_steps:
             break
         in_months = F.col("range_start").between(F.lit(step[0][0]), F.lit(step[-1][1]))
-        done += apply_new_payloads(spark, payloads.filter(in_months), store_dir, write)
-    return read_store(spark, store_dir, schema, GRID_KEY, GRID_ORDER)
+        done += take_in_grid_payloads(spark, payloads.filter(in_months), seed, store_dir, rejects_dir, compact_every)
+    return stored_readings(spark, store_dir)
 
 
 def grid_backfill_chunks(spark: SparkSession, root: str, start: dt.date | str | None = None,
@@ -212,6 +228,32 @@ def backfill_weather_observed(spark: SparkSession, root: str) -> DataFrame:
     return merge_weather(read_table(spark, root, "weather"), read_table(spark, root, "weather_payloads"))
 
 
+# Stored weather carries whether a row came from a payload: on equal load times a new row wins.
+WEATHER_STORE_SCHEMA = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
+WEATHER_ORDER = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
+
+
+def take_in_weather_payloads(spark: SparkSession, payloads: DataFrame, seed: DataFrame, store_dir: str,
+                             rejects_dir: str) -> bool:
+    """Add the archive payloads that a weather store lacks, as its next version; ``seed`` starts a new store.
+
+    Returns whether there were any.  Read the store with :func:`stored_weather`.
+    """
+    seed_store(spark, store_dir, seed.withColumn("_new", F.lit(0)))
+
+    def write(part: DataFrame, version: int) -> None:
+        write_version(weather_rejects(part), rejects_dir, version)
+        append_to_store(spark, store_dir, WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER,
+                        new_weather_rows(part).withColumn("_new", F.lit(1)), version)
+
+    return apply_new_payloads(spark, payloads, store_dir, write)
+
+
+def stored_weather(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current rows of a weather store."""
+    return read_store(spark, store_dir, WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER).drop("_new")
+
+
 def run_weather_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str) -> DataFrame:
     """Upsert archive weather payloads into a keyed weather store.
 
@@ -219,17 +261,9 @@ def run_weather_backfill(spark: SparkSession, root: str, store_dir: str, rejects
     payloads that no earlier run took in as the next version.  Rejected payloads go to ``rejects_dir``; they
     never stop the other stations.  Returns the current table.
     """
-    schema = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
-    order = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
-    seed_store(spark, store_dir, read_table(spark, root, "weather").withColumn("_new", F.lit(0)))
-
-    def write(payloads: DataFrame, version: int) -> None:
-        write_version(weather_rejects(payloads), rejects_dir, version)
-        append_to_store(spark, store_dir, schema, WEATHER_KEY, order,
-                        new_weather_rows(payloads).withColumn("_new", F.lit(1)), version)
-
-    apply_new_payloads(spark, read_table(spark, root, "weather_payloads"), store_dir, write)
-    return read_store(spark, store_dir, schema, WEATHER_KEY, order).drop("_new")
+    take_in_weather_payloads(spark, read_table(spark, root, "weather_payloads"), read_table(spark, root, "weather"),
+                             store_dir, rejects_dir)
+    return stored_weather(spark, store_dir)
 
 
 def weather_reconciliation(spark: SparkSession, root: str) -> DataFrame:

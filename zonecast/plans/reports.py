@@ -267,6 +267,30 @@ def latest_evaluations(evaluations: DataFrame) -> DataFrame:
     return latest_per_key(evaluations, ["zone", "model"], ["trained_at"])
 
 
+def national_demand_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of all zones summed per day and model, and again over just the zones with an actual demand."""
+    actuals = _daily_item_max(read_table(spark, root, "gas_readings").filter(F.col("data_item") == "actual_demand"),
+                              {"actual": "actual_demand"}).filter(F.col("actual").isNotNull())
+    value = F.col("forecast_demand_mcm")
+    return (read_table(spark, root, "demand_forecasts")
+            .join(actuals.withColumnRenamed("gas_date", "forecast_date"), ["zone", "forecast_date"], "left")
+            .groupBy("forecast_date", "model_name")
+            .agg(F.count(value).alias("zones"), F.sum(value).alias("forecast_mcm"),
+                 F.count(F.when(value.isNotNull(), F.col("actual"))).alias("matched_zones"),
+                 F.sum(F.when(F.col("actual").isNotNull(), value)).alias("matched_forecast_mcm"),
+                 F.sum(F.when(value.isNotNull(), F.col("actual"))).alias("actual_mcm")))
+
+
+NATIONAL_DEMAND_OUTLOOK_SQL = """
+WITH a AS (SELECT zone, CAST(applicable_at AS DATE) AS day, MAX(value) AS actual FROM gas_readings
+           WHERE data_item = 'actual_demand' GROUP BY 1, 2 HAVING MAX(value) IS NOT NULL)
+SELECT forecast_date, model_name, COUNT(*) AS zones, SUM(forecast_demand_mcm) AS forecast_mcm,
+       COUNT(actual) AS matched_zones, SUM(forecast_demand_mcm) FILTER (actual IS NOT NULL) AS matched_forecast_mcm,
+       SUM(actual) AS actual_mcm
+FROM demand_forecasts f LEFT JOIN a ON f.zone = a.zone AND f.forecast_date = a.day GROUP BY 1, 2
+"""
+
+
 def latest_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Each model's own latest evaluation metrics and row counts per zone."""
     return (latest_evaluations(read_table(spark, root, "model_evaluations"))

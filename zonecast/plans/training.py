@@ -10,20 +10,19 @@ the same fits and a lost executor never retrains a zone another step used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.calendar import FEATURE_COLUMNS, TARGET_COLUMN
-from zonecast.operators.splits import train_size
+from zonecast.plans.demand_models import DemandModel, fit_models, tree_model
 from zonecast.plans.features import daily_features
 from zonecast.plans.ingest import version_retention
-from zonecast.plans.ridge import fit_ridge, predict, prefix_moments, qualifying_rows
-from zonecast.plans.trees import fit_tree_models, importance_rows
+from zonecast.plans.ridge import qualifying_rows
+from zonecast.plans.trees import TREE_MODELS, importance_rows
 
+# The recurrent model ('lstm') trains far longer than these; it joins a run when asked for.
 MODELS = ["linear", "gbm", "rf"]
-# The recurrent model trains far longer than the others; it joins a run when asked for.
-OPTIONAL_MODELS = ["lstm"]
 EVALUATION_COLUMNS = ["model", "zone", "rmse_mcm", "mae_mcm", "mape_pct", "train_rmse_mcm", "cv_rmse_mcm",
                       "cv_rmse_std", "trained_at", "train_rows", "test_rows"]
 
@@ -37,32 +36,6 @@ def require_qualifying(rows: DataFrame) -> None:
         raise NoQualifyingZone("no zone has 60 complete feature rows; nothing to train")
 
 
-def linear_predictions(rows: DataFrame, split: float = 0.8, n_splits: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Ridge predictions shaped like the tree output, and the fit table.
-
-    Fit 0 trains on the first floor(split * n) rows and predicts every row
-    (roles train and test); fits 1..5 are the expanding CV folds and predict their
-    validation rows.  All six fits of a zone come from one moment table.
-    """
-    s_ = n_splits
-    t = F.floor(F.col("n") / (s_ + 1))
-    zones = rows.groupBy("zone").agg(F.max("n").alias("n"))
-    final = zones.select("zone", F.lit(0).alias("fit_id"), train_size(F.col("n"), split).alias("m"),
-                         F.col("n").alias("v_end"))
-    folds = (zones.withColumn("fit_id", F.explode(F.sequence(F.lit(1), F.lit(s_))))
-             .select("zone", "fit_id", (F.col("n") - (s_ + 1 - F.col("fit_id")) * t).cast("int").alias("m"),
-                     (F.col("n") - (s_ - F.col("fit_id")) * t).cast("int").alias("v_end")))
-    specs = final.unionByName(folds)
-    fits = fit_ridge(prefix_moments(rows), specs.select("zone", "fit_id", "m"))
-    joined = predict(rows.join(specs, "zone"), fits.drop("alpha"), ["zone", "fit_id"])
-    role = (F.when(F.col("fit_id") == 0, F.when(F.col("row_index") < F.col("m"), "train").otherwise("test"))
-            .when((F.col("row_index") >= F.col("m")) & (F.col("row_index") < F.col("v_end")), "validate"))
-    pred = (joined.withColumn("role", role).filter(F.col("role").isNotNull())
-            .select("zone", F.lit("linear").alias("model"), F.col("fit_id").cast("int").alias("fit_id"), "role",
-                    "gas_date", F.col(TARGET_COLUMN).alias("actual"), "predicted"))
-    return pred, fits.filter(F.col("fit_id") == 0)
-
-
 def evaluate(pred: DataFrame, trained_at: dt.datetime) -> DataFrame:
     """Evaluation rows per zone and model from one table of predictions.
 
@@ -92,44 +65,15 @@ def evaluate(pred: DataFrame, trained_at: dt.datetime) -> DataFrame:
 
 
 def train_demand_models(spark: SparkSession, root: str, trained_at: dt.datetime | None = None,
-                        models: list[str] | None = None) -> DataFrame:
+                        models: Sequence[str | DemandModel] | None = None) -> DataFrame:
     """Per zone and model: test RMSE, MAE and MAPE, train RMSE, CV mean and deviation, split sizes.
 
     Fails when no zone has 60 complete rows.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    models = models or MODELS
     rows = qualifying_rows(daily_features(spark, root))
     require_qualifying(rows)
-    return evaluate(all_predictions(rows, models, with_cv=True), trained_at)
-
-
-def all_predictions(rows: DataFrame, models: list[str], with_cv: bool) -> DataFrame:
-    """Predictions of every requested model (linear, gbm, rf, lstm) in one table."""
-    parts = []
-    if "lstm" in models:
-        from zonecast.plans.sequence_model import lstm_predictions
-        parts.append(lstm_predictions(rows, with_cv=with_cv))
-    if "linear" in models:
-        parts.append(linear_predictions(rows)[0])
-    tree_models = [m for m in models if m in ("gbm", "rf")]
-    if tree_models:
-        parts.append(fit_tree_models(rows, tree_models, with_cv=with_cv)
-                     .filter(F.col("role") != "model").select("zone", "model", "fit_id", "role", "gas_date",
-                                                              "actual", "predicted"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def linear_artifacts(fits: DataFrame) -> DataFrame:
-    """Serialise ridge fits (coefficients, means, scales) as one JSON artefact per zone."""
-    payload = F.to_json(F.struct(F.lit("linear").alias("kind"), "alpha", "intercept",
-                                 *[F.col(f"coef{j}") for j in range(len(FEATURE_COLUMNS))],
-                                 *[F.col(f"mean{j}") for j in range(len(FEATURE_COLUMNS))],
-                                 *[F.col(f"scale{j}") for j in range(len(FEATURE_COLUMNS))]))
-    return fits.select("zone", F.lit("linear").alias("model"), payload.alias("artifact"))
+    return evaluate(fit_models(rows, models or MODELS), trained_at)
 
 
 def tuned_settings(rows: DataFrame, method: str, n_trials: int = 30) -> DataFrame:
@@ -137,74 +81,60 @@ def tuned_settings(rows: DataFrame, method: str, n_trials: int = 30) -> DataFram
     from zonecast.plans.tuning import pruned_search, random_search, ranked
     search = random_search if method == "random" else pruned_search
     parts = [ranked(search(rows, m, n_trials), m).filter(F.col("is_best")).select("zone", "model", "params")
-             for m in ("gbm", "rf")]
+             for m in TREE_MODELS]
     return parts[0].unionByName(parts[1])
 
 
 def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.datetime | None = None,
-                 keep: int = 3, tune: str | None = None, n_trials: int = 30) -> DataFrame:
-    """Train, evaluate and record one run under ``out_dir``.
+                 keep: int = 3, tune: str | None = None, n_trials: int = 30,
+                 models: Sequence[str | DemandModel] | None = None, features: DataFrame | None = None) -> DataFrame:
+    """Train, evaluate and record one run of ``models`` (built-in names or your own) under ``out_dir``.
 
-    Appends evaluations and model versions, stores each model's artefact as a
-    new version, writes the version retention table (newest ``keep`` kept, rank
-    1 current) and the input-importance table.  With ``tune`` ('random' or
+    Appends evaluations and model versions, stores each model's artefact in a folder
+    of its own, which ``artifact_uri`` names, writes the version retention table (newest
+    ``keep`` kept, rank 1 current) and the input-importance table.  With ``tune`` ('random' or
     'pruned') the tree models of each zone are first tuned on its training rows
-    and fitted with the winning settings.  Returns the evaluations.
+    and fitted with the winning settings.  ``features`` are daily features to train on in
+    place of those under ``root``.  Returns the evaluations.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     stamp = trained_at.strftime("%Y%m%dT%H%M%S")
-    rows = qualifying_rows(daily_features(spark, root))
+    rows = qualifying_rows(daily_features(spark, root) if features is None else features)
     require_qualifying(rows)
     staged = f"{out_dir}/_runs/run={stamp}"
-    pred, fits = linear_predictions(rows)
-    tuned = None
+    models = list(models or MODELS)
     if tune:
         tuned_settings(rows, tune, n_trials).write.mode("overwrite").parquet(f"{staged}/tuned")
         tuned = spark.read.parquet(f"{staged}/tuned")
-    fit_tree_models(rows, ["gbm", "rf"], with_cv=True, tuned=tuned).write.mode("overwrite").parquet(
-        f"{staged}/tree_out")
-    fits.write.mode("overwrite").parquet(f"{staged}/linear_fits")
-    tree_out = spark.read.parquet(f"{staged}/tree_out")
-    lin = spark.read.parquet(f"{staged}/linear_fits")
-    tree_rows = tree_out.filter(F.col("role") != "model").select(*pred.columns)
-    evaluations = evaluate(pred.unionByName(tree_rows), trained_at)
-    _write_run(evaluations, f"{out_dir}/model_evaluations", stamp)
-
-    artifacts = linear_artifacts(lin).unionByName(
-        tree_out.filter(F.col("role") == "model").select("zone", "model", "artifact"))
-    uri = F.concat_ws("/", F.lit(f"{out_dir}/model_artifacts"), F.col("model"), F.col("zone"), F.lit(stamp))
-    stored = artifacts.select(F.col("model").alias("model_name"), "zone",
-                              F.lit(trained_at).cast("timestamp").alias("saved_at"), uri.alias("artifact_uri"),
-                              F.length("artifact").cast("long").alias("size_bytes"), "artifact")
-    _write_run(stored, f"{out_dir}/model_artifacts", stamp)
-    _write_run(stored.drop("artifact"), f"{out_dir}/model_versions", stamp)
+        models = [tree_model(m, tuned) if m in TREE_MODELS else m for m in models]
+    fit_models(rows, models).write.mode("overwrite").parquet(f"{staged}/fits")
+    fits = spark.read.parquet(f"{staged}/fits")
+    _write_run(evaluate(fits, trained_at), f"{out_dir}/model_evaluations", stamp)
+
+    # zone names may hold characters that paths cannot
+    folder = F.concat(F.regexp_replace("zone", "[^A-Za-z0-9_.-]", "_"), F.lit("-"), F.lower(F.hex(F.xxhash64("zone"))))
+    place = F.concat(F.lit(f"{out_dir}/model_artifacts/run={stamp}/kind="), "model", F.lit("/folder="), "folder")
+    stored = (fits.filter(F.col("role") == "model").withColumn("folder", folder)
+              .select(F.col("model").alias("model_name"), "zone", F.lit(trained_at).cast("timestamp").alias("saved_at"),
+                      place.alias("artifact_uri"), F.length("artifact").cast("long").alias("size_bytes"), "artifact",
+                      F.col("model").alias("kind"), "folder"))
+    _write_run(stored, f"{out_dir}/model_artifacts", stamp, "kind", "folder")
+    _write_run(stored.drop("artifact", "kind", "folder"), f"{out_dir}/model_versions", stamp)
     versions = spark.read.parquet(f"{out_dir}/model_versions").drop("run")
     version_retention(versions, keep).write.mode("overwrite").parquet(f"{staged}/version_status")
-    importance_rows(tree_out).write.mode("overwrite").parquet(f"{staged}/feature_importance")
+    importance_rows(fits).write.mode("overwrite").parquet(f"{staged}/feature_importance")
     return spark.read.parquet(f"{out_dir}/model_evaluations").filter(F.col("run") == stamp).drop("run")
 
 
-def _write_run(df: DataFrame, table_dir: str, stamp: str) -> None:
+def _write_run(df: DataFrame, table_dir: str, stamp: str, *partitions: str) -> None:
     """Append one run's rows as partition ``run=<stamp>``; rerunning the same run replaces them."""
     (df.withColumn("run", F.lit(stamp)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(table_dir))
+     .partitionBy("run", *partitions).parquet(table_dir))
 
 
 def current_artifacts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current (newest) artefact of each zone and model from a training output folder."""
-    arts = spark.read.parquet(f"{out_dir}/model_artifacts").drop("run")
+    arts = spark.read.parquet(f"{out_dir}/model_artifacts")
     latest = arts.groupBy("zone", "model_name").agg(F.max("saved_at").alias("saved_at"))
     return (arts.join(latest, ["zone", "model_name", "saved_at"], "left_semi")
             .select("zone", F.col("model_name").alias("model"), "artifact"))
-
-
-def linear_from_artifacts(artifacts: DataFrame) -> DataFrame:
-    """Turn stored linear artefacts back into a fit table usable by ``ridge.predict``."""
-    schema = ("struct<alpha: double, intercept: double, "
-              + ", ".join(f"coef{j}: double, mean{j}: double, scale{j}: double" for j in range(len(FEATURE_COLUMNS)))
-              + ">")
-    parsed = artifacts.filter(F.col("model") == "linear").select("zone", F.from_json("artifact", schema).alias("a"))
-    return parsed.select("zone", "a.*")
-
-
-__all__ = ["train_demand_models", "run_training", "current_artifacts", "linear_from_artifacts"]

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.operators.versioned import append_to_store, read_store, seed_store, write_version
-from zonecast.plans.ingest import GRID_KEY, GRID_ORDER, OUTAGE_ORDER, WEATHER_KEY, new_weather_rows
+from zonecast.plans.ingest import (
+    GRID_KEY, GRID_ORDER, OUTAGE_ORDER, WEATHER_KEY, WEATHER_ORDER, WEATHER_STORE_SCHEMA, new_weather_rows,
+    stored_readings, stored_weather,
+)
 from zonecast.sources.payloads import grid_observations
 from zonecast.session import job_folder
 from zonecast.sources.payloads import grid_rejects, weather_rejects
@@ -50,11 +53,6 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool
     return writer.start()
 
 
-# Stored weather carries whether a row came from a payload: on equal load times a new row wins.
-WEATHER_STORE_SCHEMA = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
-WEATHER_ORDER = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
-
-
 def upsert_stream(stream: DataFrame, seed: DataFrame, schema: T.StructType, keys: list[str], order: list[str],
                   store_dir: str, rejects_dir: str, candidates, rejects, checkpoint: str,
                   available_now: bool = True, compact_every: int = 10):
@@ -93,12 +91,12 @@ def weather_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFram
 
 def current_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings store of a grid upsert stream folder."""
-    return read_store(spark, f"{folder}/store", SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER)
+    return stored_readings(spark, f"{folder}/store")
 
 
 def current_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather table of a weather upsert stream folder."""
-    return read_store(spark, f"{folder}/store", WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER).drop("_new")
+    return stored_weather(spark, f"{folder}/store")
 
 
 def stream_grid_payloads_upsert(spark: SparkSession, root: str) -> DataFrame:
