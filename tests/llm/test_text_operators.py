@@ -261,6 +261,27 @@ def test_quality_measures_and_order(docs, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "* Bring a warm coat and two pairs of socks\n* Pack some bread, cheese and fruit for lunch\n"
+    "* Fill every bottle before leaving the last village\n* Tell the warden which path you want to take",
+    "\n".join(f"Fresh {x} from the valley $3" for x in ("apples", "pears", "plums", "figs", "grapes", "limes")),
+    "| Fruit | Kilos | Price |\n|---|---:|---:|\n" + "\n".join(f"| {x} | 1{i} | $2.{i}0 |" for i, x in enumerate(
+        ("apples", "pears", "plums", "figs", "grapes", "limes"))),
+    "## Terms\n\nA **lease** runs for one year & ends in May. The **tenant** pays a **deposit** of 5% first, and the "
+    "**owner** returns it after the **final visit**.",
+])
+def test_clean_markup_is_kept(text):
+    assert [r.name for r in quality.RULES if r.rejects(quality.Text(text))] == []
+
+
+@pytest.mark.parametrize("text", [   # made-up junk
+    " ".join(f"word{c}### other{c}$$$ more{c}***" for c in "abcdefghij"),
+    " | ".join(f"link{c}" for c in "abcdefghijklmnopqrstuvwxyz"),
+])
+def test_symbol_junk_is_rejected(text):
+    assert "symbols" in [r.name for r in quality.RULES if r.rejects(quality.Text(text))]
+
+
 def test_page_text_is_the_article(spark):
     body = "".join(f"<p>Paragraph {i} holds a good number of words, <b>bold ones</b> &amp; others.<br>" for i in range(6))
     page = f"""<html><head><title>t</title><script>var a="</p>";</script></head><body><header>Site</header>

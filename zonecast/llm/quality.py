@@ -7,6 +7,7 @@ sample, and rules run by falling rejections per second until one rejects.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
@@ -23,6 +24,11 @@ from zonecast.session import ship_package
 SYMBOLS = b"#*$%&|<>"
 # ASCII characters that are neither letters nor white space.
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha() and b != 0x20 and not 0x09 <= b <= 0x0D)
+# A row of a Markdown table, and symbols with a meaning in clean texts: marks of list items, quotes and headings,
+# paired asterisks around a term, prices, percentages and a lone ampersand.
+TABLE_ROW = re.compile(rb"^[ \t]*\|(?:[^|\n]+\|)+[ \t\r]*$", re.M)
+MARKUP = re.compile(rb"^[ \t]*(?:[*>]|#{1,6})[ \t]|(?<![*\w])(?:\*\*?)(?=[^\s*])([^*\n]+)(?<=[^\s*])\*\*?(?![*\w])"
+                    rb"|(?<![$\w])\$(?=[0-9])|(?<=[0-9])%(?!%)|(?<=\s)&(?=\s)", re.M)
 WINDOW = 8           # words of a passage that counts as repeated
 SAMPLE_DOCS = 500    # documents on which rules are measured
 
@@ -49,6 +55,18 @@ class Text:
     def n_symbols(self) -> int:
         return len(self.raw) - len(self.raw.translate(None, SYMBOLS))
 
+    @cached_property
+    def outside_tables(self) -> bytes:
+        return TABLE_ROW.sub(b"", self.raw) if b"|" in self.raw else self.raw
+
+    @cached_property
+    def n_stray_symbols(self) -> int:
+        """Symbols that are neither part of a table nor of other markup, a price or a percentage."""
+        if not self.n_symbols:
+            return 0
+        plain = MARKUP.sub(rb"\1", self.outside_tables)
+        return len(plain) - len(plain.translate(None, SYMBOLS))
+
     @cached_property
     def lines(self) -> list[bytes]:
         return [line for line in self.raw.split(b"\n") if line.strip()]
@@ -79,8 +97,8 @@ class Text:
 
     @cached_property
     def n_letterless(self) -> int:
-        """Words without any letter; bytes above ASCII count as letters."""
-        return self.n_words - len(self.raw.translate(None, NO_LETTERS).split())
+        """Words outside of tables without any letter; bytes above ASCII count as letters."""
+        return len(self.outside_tables.split()) - len(self.outside_tables.translate(None, NO_LETTERS).split())
 
 
 class Rule(NamedTuple):
@@ -91,7 +109,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("short", lambda t: t.n_words < 20),
     Rule("repeated_passages", lambda t: 100 * t.n_repeat_words > 30 * t.n_words),
-    Rule("symbols", lambda t: 100 * t.n_symbols > 10 * t.n_words),
+    Rule("symbols", lambda t: 100 * t.n_stray_symbols > 10 * t.n_words),
     Rule("repeated_lines", lambda t: 100 * t.n_dup_lines > 50 * len(t.lines)),
     Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
     Rule("letterless", lambda t: 100 * t.n_letterless > 40 * t.n_words),
