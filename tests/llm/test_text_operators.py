@@ -296,6 +296,21 @@ def test_page_text_is_the_article(spark):
     assert [r["text"] for r in pages.extract_main_text(rows).orderBy("page_id").collect()] == ["", "", "just text"]
 
 
+LONG = [f"Paragraph {i} tells at some length what happened on the day, and who was there to see it." for i in range(8)]
+BODY = "".join(f"<p>{x}</p>" for x in LONG)
+MENU = "<ul class=menu><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul>"
+TALK = "<div id=comments>" + "".join(f"<p>Reader {i} has a lot to say about this as well, and says it twice.</p>" for i in range(20)) + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<form id=page>{MENU}<div><h1>Title</h1>{BODY}</div><div class=sidebar><p>More</p></div></form>",
+    f"{MENU}<div class=has-sidebar><div><h1>Title</h1>{BODY}</div><div class=sidebar><p>More</p></div></div>",
+    f"{MENU}<main><article class='post category-reviews'><h1>Title</h1>{BODY}</article></main>",
+])
+def test_page_text_is_whole_in_any_layout(page):
+    assert pages.main_text(f"<html><body>{page}</body></html>").split("\n\n") == ["Title", *LONG]
+
+
 def test_encoding_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
