@@ -306,6 +306,10 @@ TALK = "<div id=comments>" + "".join(f"<p>Reader {i} has a lot to say about this
     f"<form id=page>{MENU}<div><h1>Title</h1>{BODY}</div><div class=sidebar><p>More</p></div></form>",
     f"{MENU}<div class=has-sidebar><div><h1>Title</h1>{BODY}</div><div class=sidebar><p>More</p></div></div>",
     f"{MENU}<main><article class='post category-reviews'><h1>Title</h1>{BODY}</article></main>",
+    f"{MENU}<main><h1>Title</h1><p>{LONG[0]}</p><p>{LONG[1]}</p><section>{''.join(f'<p>{x}</p>' for x in LONG[2:])}</section></main>",
+    f"{MENU}<div><h1>Title</h1><p>{LONG[0]}</p><ul>{''.join(f'<li>{x}</li>' for x in LONG[1:])}</ul></div><div>Imprint</div>",
+    f"{MENU}<div><h1>Title</h1><div>{BODY}</div></div>{TALK}",
+    f"<form>{MENU}<div class=no-comments><h1>Title</h1><div>{BODY}</div>{TALK}</div></form>",
 ])
 def test_page_text_is_whole_in_any_layout(page):
     assert pages.main_text(f"<html><body>{page}</body></html>").split("\n\n") == ["Title", *LONG]

@@ -24,6 +24,7 @@ from zonecast.llm.common import read_table
 from zonecast.session import ship_package
 
 SMOOTHING = 1.0      # lines, standard deviation of the Gaussian
+REACH = int(3 * SMOOTHING)   # lines on either side that smoothing takes in
 MAIN_SHARE = 0.75    # share of the upper cluster's text that the article's element must hold
 
 BLOCKS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer
@@ -223,7 +224,7 @@ def main_text(html: str | None) -> str:
     lines = page.lines(other_parts(page))
     if not lines:
         return ""
-    chars, dense, _ = measure(lines)
+    chars, dense, alone = measure(lines)
     inside: dict[int, float] = {}
     for line, size, content in zip(lines, chars, dense):
         if content:
@@ -235,7 +236,18 @@ def main_text(html: str | None) -> str:
     chosen = max(enough)   # numbers rise inwards, and all of these hold the same lines
     held = [i for i, line in enumerate(lines) if chosen in line.around]
     around = [n for n in lines[held[0]].around if n <= chosen]
-    article = next((n for n in around if page.elements[n] == "article"), chosen)
+    article = next((n for n in around if page.elements[n] == "article"), None)
+    if article is None:
+        # up to the element that also holds the title and the dense lines next to the chosen element's
+        first, last = held[0], held[-1]
+        while near := [i for i in range(max(0, first - REACH), first) if dense[i] and alone[i] or lines[i].title]:
+            first = near[0]
+        while near := [i for i in range(last + 1, min(len(lines), last + 1 + REACH)) if dense[i] and alone[i]]:
+            last = near[-1]
+        around = [n for n in around if n in lines[first].around and n in lines[last].around]
+        if not around:
+            return "\n\n".join(line.text for line in lines)
+        article = next((n for n in around if page.elements[n] == "main"), around[-1])
     return "\n\n".join(line.text for line in lines if article in line.around)
 
 
