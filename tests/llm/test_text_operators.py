@@ -142,6 +142,19 @@ def test_personal_data_positions_and_redaction(spark, empty):
     assert pii.find_spans(empty).count() == 0
 
 
+def test_numbers_next_to_other_digits_are_redacted(spark):
+    # Made-up numbers; the card numbers only pass their checksum.
+    texts = {"card 4111 1111 1111 1111 12/27.": "card <BARE_CARD> 12/27.",
+             "on 2024 4111-1111-1111-1111 12/27": "on 2024 <BARE_CARD> 12/27",
+             "card 3782 822463 10005 12/27": "card <BARE_CARD> 12/27",
+             "call +1 415 555 0100 2024-05-01": "call <BARE_PHONE> 2024-05-01",
+             "call +44 20 7946 0958 2024-05-01 10": "call <BARE_PHONE> 2024-05-01 10",
+             "call +43 660 123 45 67 01.05.2024 10": "call <BARE_PHONE> 01.05.2024 10",
+             "years 1990 1991 1992 1993 1994 1995 2001 2002 2003 2004": "years 1990 1991 1992 1993 1994 1995 2001 2002 2003 2004"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in pii.redact(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_trie_finds_exactly_its_ngrams(tmp_path, order):
     rng = np.random.default_rng(order)

@@ -53,7 +53,8 @@ class Kind(NamedTuple):
     """One kind of personal data.
 
     The pattern can only match in texts that contain ``needs``, or that have a match of
-    the wider kind ``within``.
+    the wider kind ``within``.  With ``first_char``, it consumes only the first character
+    of a candidate, which is its group 1, so candidates may overlap.
     """
 
     name: str
@@ -63,6 +64,7 @@ class Kind(NamedTuple):
     score: float
     words: str      # context words that raise the score, as a pattern
     within: str | None = None
+    first_char: bool = False
 
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -80,15 +82,21 @@ BASE = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", digit_count(10, 15), 0.7, "phone|call|tel|mobile|fax"),
 )
 # Additional kinds: bank accounts, identity numbers that context must confirm, and cards and phone
-# numbers that stand next to other digits and so escape the wider patterns above.
+# numbers that stand next to other digits and so escape the wider patterns above.  Cards in groups start with a
+# digit that issuers use, so rows of years are none.  Phone numbers end with a whole group of digits, before a date;
+# those of the codes +1 and +7 have eleven digits.
+DATE = r"(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])"
 EXTRA = (
     Kind("iban", r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}+|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)"
                  r"(?![A-Za-z0-9])", None, mod97, 0.9, "iban|bank|account|konto"),
     Kind("id_number", r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|0000$"), 0.4, "ssn|social|security|tax"),
-    Kind("bare_card", r"(?<![0-9])[0-9]{14,19}+", None, luhn, 0.7, "card|visa|credit|payment|expir",
-         "card"),
-    Kind("bare_phone", r"\+[0-9]{1,3}\x20?\([0-9]{2,4}\)\x20?[0-9]{3,4}[\x20-][0-9]{3,4}(?![0-9])", "+",
+    Kind("bare_card", r"(?<![0-9])(?=([0-9]{14,19}+|(?:[3-6][0-9]|2[2-7])[0-9]{2}"
+                      r"(?:(?:[\x20-][0-9]{4}){3}|[\x20-][0-9]{6}[\x20-][0-9]{4,5})(?![0-9])))[0-9]",
+         None, luhn, 0.7, "card|visa|credit|payment|expir", "card", True),
+    Kind("bare_phone", r"\+(?:[0-9]{1,3}\x20?\([0-9]{2,4}\)\x20?[0-9]{3,4}[\x20-][0-9]{3,4}(?![0-9])"
+                       r"|[17](?:[\x20().-]{0,2}[0-9]){10}(?![0-9])"
+                       rf"|[0-9](?:(?!\x20{DATE})[\x20().-]{{0,2}}[0-9]){{9,14}}(?![0-9]))", "+",
          digit_count(10, 15), 0.7, "phone|call|tel|mobile|fax", "phone"),
 )
 
@@ -100,13 +108,14 @@ def _spans(text: Column, matches: Column, gaps: Column, kind: Kind, rank: int) -
         near = F.lower(F.concat_ws(" ", F.substring(before, -CONTEXT, CONTEXT), F.substring(after, 1, CONTEXT)))
         score = F.lit(kind.score) + F.when(near.rlike(kind.words), 0.1).when(near.rlike("example|sample|test"), -0.1).otherwise(0.0)
         return F.struct(F.length(before).alias("gap"), F.length(match).alias("len"),
+                        (F.lit(1) if kind.first_char else F.length(match)).alias("step"),
                         kind.valid(match).alias("valid"), score.alias("score"))
 
     def place(done: Column, x: Column) -> Column:
         start = done["at"] + x["gap"]
         found = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + x["len"]).alias("end"),
                                  F.lit(kind.name).alias("kind"), x["score"].alias("score"))).cast(SPAN)
-        return F.struct((start + x["len"]).alias("at"),
+        return F.struct((start + x["step"]).alias("at"),
                         F.when(x["valid"], F.concat(done["spans"], found)).otherwise(done["spans"]).alias("spans"))
 
     none = F.array().cast(SPAN)
@@ -127,7 +136,7 @@ def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
 
     def extract(kind: Kind) -> Column:
-        found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+        found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.first_char)))
         if kind.within:
             return F.when(F.size(f"_match_{kind.within}") > 0, found).otherwise(none)
         return F.when(F.contains(text, F.lit(kind.needs)), found).otherwise(none) if kind.needs else found
