@@ -85,6 +85,20 @@ def test_only_changed_shards_are_rewritten(spark, scratch_dir):
     assert sum(spark.read.parquet(listing[i]["path"]).count() for i in (1, 3)) == 10
 
 
+def test_documents_are_read_back_from_their_new_shards(spark, docs, scratch_dir, monkeypatch):
+    root, written = os.path.join(scratch_dir, "repeated"), []
+    docs.write.parquet(f"{root}/documents.parquet")   # has repeated ids
+
+    def rewrite(*args, original=sharding.rewrite_shards, **options):
+        written.append(args[3])
+        return original(*args, **options)
+    monkeypatch.setattr(sharding, "rewrite_shards", rewrite)
+    rows = sharding.shard_documents(spark, root, 2, 3).collect()
+    files = spark.read.parquet(written[0]).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in files) == sorted((r["doc_id"], r["text"] or "") for r in docs.collect())
+    assert sorted((r["shard"], r["slot"], r["doc_id"]) for r in files) == sorted((r["shard"], r["slot"], r["doc_id"]) for r in rows)
+
+
 def test_fingerprint_groups_match_brute_force(docs, empty):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(rows) == docs.count()

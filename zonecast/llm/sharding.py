@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.common import cells_for, read_table, running_totals, stage
+from zonecast.session import job_folder
 
 DOC_OVERHEAD = 8   # bytes stored per document besides its text
 
@@ -117,33 +118,43 @@ def reshard(rows: DataFrame, n_old: int, capacities: Callable[[int], Sequence[in
 
 
 def rewrite_shards(docs: DataFrame, assignment: DataFrame, old_paths: dict[int, str], out: str,
-                   id_col: str = "doc_id") -> DataFrame:
+                   id_col: str = "doc_id", keep_id: bool = True) -> DataFrame:
     """Write the files of the shards that a resharding changed; the others stay where they are.
 
-    ``assignment`` is a result of :func:`reshard` for ``docs``, whose ids must be
-    unique.  Changed shards go to ``out/shard=N`` in slot order.  Returns the new
-    listing (shard, path, rewritten), in which an unchanged shard keeps its path in
-    ``old_paths``.  Nothing old is removed, so readers move over by taking the listing.
+    ``assignment`` is a result of :func:`reshard` for ``docs``; ``id_col`` must tell all
+    rows apart, so a table with repeated ids needs a row key, which is not written
+    without ``keep_id``.  Changed shards, and those without a path in ``old_paths``, go to
+    ``out/shard=N``, each in one or more files in slot order.  Returns the new listing
+    (shard, path, rewritten), in which an unchanged shard keeps its path.  Nothing old
+    is removed, so readers move over by taking the listing.
     """
     touched = (assignment.where(F.col("old_shard") != F.col("shard"))
                .select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct())
-    changed = {r["shard"] for r in touched.collect()}   # at most one row per shard
+    used = {r["shard"] for r in assignment.select("shard").distinct().collect()}   # at most one row per shard
+    changed = {r["shard"] for r in touched.collect()} | used - set(old_paths)
     places = assignment.where(F.col("shard").isin(sorted(changed))).select(F.col(id_col).alias("_id"), "shard", "slot")
-    (docs.join(places, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
-     .repartition(max(1, len(changed)), "shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(out))
-    used = {r["shard"] for r in assignment.select("shard").distinct().collect()}
+    (docs.join(places, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id", *[] if keep_id else [id_col])
+     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")   # a large shard spreads over tasks
+     .write.partitionBy("shard").option("compression", "zstd").parquet(out))
     listing = [(s, f"{out}/shard={s}" if s in changed else old_paths[s], s in changed) for s in sorted(used)]
     return docs.sparkSession.createDataFrame(listing, "shard int, path string, rewritten boolean")
 
 
 def shard_documents(spark: SparkSession, root: str, n_old: int = 16, n_shards: int = 24) -> DataFrame:
-    """Grow the documents table from ``n_old`` shards, kept by a hash of the id, to ``n_shards`` of equal bytes."""
+    """Grow the documents table from ``n_old`` shards, kept by a hash of the id, to ``n_shards`` of equal bytes.
+
+    Writes the new shards and describes every document as it is read back from them.
+    """
     docs = read_table(spark, root, "documents")
+    schema = docs.withColumns({"slot": F.lit(0).cast("long"), "shard": F.lit(0)}).schema
+    docs = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))   # ids may repeat
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = docs.select("doc_id", (F.octet_length(body).cast("long") + DOC_OVERHEAD).alias("size"),
-                       F.crc32(body).alias("text_crc32"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(n_old)).cast("int").alias("old_shard"))
-    placed = reshard(rows, n_old, lambda total: equal_capacities(total, n_shards))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    size = (F.octet_length(body).cast("long") + DOC_OVERHEAD).alias("size")
+    old_shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_old)).cast("int").alias("old_shard")
+    placed = stage(reshard(docs.select("_row", "doc_id", size, old_shard), n_old,
+                           lambda total: equal_capacities(total, n_shards)), "sharding_places")
+    out = job_folder(spark, "shards")
+    rewrite_shards(docs, placed, {}, out, "_row", keep_id=False)
+    return spark.read.schema(schema).parquet(out).select(
+        "doc_id", size, F.crc32(body).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), old_shard)
