@@ -37,9 +37,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with its source."""
-    encode, _ = bpe.encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return docs.select("doc_id", "source", encode(F.col("text")).alias("ids")).withColumn("n_tokens", F.size("ids"))
+    """Token ids of every document and the text decoded from them, with its source."""
+    encode, decode = bpe.encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = docs.select("doc_id", "source", encode(F.col("text")).alias("ids"))
+    return encoded.withColumns({"n_tokens": F.size("ids"), "decoded": decode(F.col("ids"))})
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from zonecast.llm import (
     bpe, components, language_model, mixing, near_duplicates, neighbours, pages, pii, quality, sharding, tokens, trie,
 )
@@ -359,6 +360,12 @@ def test_encoding_equals_the_library(docs, empty):
     assert bpe.encode_documents(empty, path).count() == 0
 
 
+def test_corpus_has_ids_and_decoded_text(spark):
+    docs = spark.createDataFrame([(1, "one two", "a")], "doc_id long, text string, source string")
+    row = corpus_pipeline.encoded_documents(spark, docs, "").first()
+    assert row["n_tokens"] == len(row["ids"]) and "one" in row["decoded"] and "two" in row["decoded"]
+
+
 def test_merges_follow_rank_then_position():
     ranks = {("a", "a"): 0, ("aa", "a"): 1, ("b", "aa"): 2}
     assert bpe.merge_pairs(list("baaaaa"), ranks) == ["baa", "aaa"]   # aa, aa, then aa+a, then b+aa
