@@ -185,6 +185,25 @@ def _solve_zone(pdf: pd.DataFrame, alphas: list[float]) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+def solve_blocks(zone: str, fit_ids: list[int], trained: list[tuple[np.ndarray, np.ndarray]],
+                 alphas: list[float]) -> pd.DataFrame:
+    """Fits of one zone (FIT_SCHEMA) from the inputs and targets that each is trained on, for use inside a task."""
+    if not trained:
+        return pd.DataFrame(columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
+    centre, centre_y = trained[-1][0].mean(axis=0), trained[-1][1].mean()
+    parts = []
+    for fit_id, (x, y) in zip(fit_ids, trained):
+        u, v = x - centre, (y - centre_y)[:, None]
+        j, k = zip(*_PAIRS)
+        terms = np.hstack([np.ones_like(v), u, v, u[:, j] * u[:, k], u * v, v * v])
+        sums = np.vstack([np.zeros(terms.shape[1]), np.cumsum(terms, axis=0)])
+        q, r = divmod(len(y), CV_BLOCKS)
+        part = pd.DataFrame(sums[[b * q + min(b, r) for b in range(CV_BLOCKS + 1)]], columns=_MOMENTS)
+        parts.append(part.assign(fit_id=fit_id, block=range(CV_BLOCKS + 1)))
+    moments = pd.concat(parts).assign(zone=zone, _zmy=centre_y, **{f"_zm{i}": centre[i] for i in range(_P)})
+    return _solve_zone(moments, alphas)
+
+
 # -------------------------------------------------------------------- jobs
 
 def qualifying_rows(features: DataFrame, keep: bool = True) -> DataFrame:
