@@ -1,4 +1,4 @@
-"""Resumable backfills into versioned stores, and a missing optional table."""
+"""Resumable backfills into keyed stores, and a missing optional table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import shutil
 import tempfile
 
 from conftest import assert_same_rows, data_dir, rows_of
-from zonecast.operators.versioned import append_to_store, read_store, store_versions
+from zonecast.operators.partitioned import KeyedTable, start_table, stored_rows, upsert
+from zonecast.operators.versioned import committed_versions
 from zonecast.plans import features, ingest
 from zonecast.sources import payloads
 from zonecast.sources.tables import read_optional_table, read_table
@@ -20,11 +21,11 @@ def test_grid_backfill_resumes_step_by_step(spark):
     p = read_table(spark, data_dir(), "grid_payloads")
     start, end = p.agg({"range_start": "min"}).first()[0], p.agg({"range_end": "max"}).first()[0]
     ingest.run_grid_backfill(spark, data_dir(), store, rejects, start, end, months_per_step=3, max_steps=2)
-    assert store_versions(spark, store) == [0, 1, 2]
+    assert committed_versions(spark, f"{store}/applied") == [1, 2]
     final = ingest.run_grid_backfill(spark, data_dir(), store, rejects, start, end, months_per_step=3)
-    versions = store_versions(spark, store)
+    versions = committed_versions(spark, f"{store}/applied")
     again = ingest.run_grid_backfill(spark, data_dir(), store, rejects, start, end, months_per_step=3)
-    assert store_versions(spark, store) == versions          # nothing applied twice
+    assert committed_versions(spark, f"{store}/applied") == versions          # nothing applied twice
     expected = ingest.backfill_grid_observations(spark, data_dir())
     assert_same_rows(rows_of(final.toPandas()), rows_of(expected.toPandas()))
     assert_same_rows(rows_of(again.toPandas()), rows_of(expected.toPandas()))
@@ -35,7 +36,7 @@ def test_grid_backfill_resumes_step_by_step(spark):
 def test_weather_backfill_is_committed_once(spark):
     folder = tempfile.mkdtemp(prefix="weather-backfill-")
     out = ingest.run_weather_backfill(spark, data_dir("sf0.001"), f"{folder}/store", f"{folder}/rejects")
-    assert store_versions(spark, f"{folder}/store") == [0, 1]
+    assert committed_versions(spark, f"{folder}/store/applied") == [1]
     expected = ingest.backfill_weather_observed(spark, data_dir("sf0.001"))
     assert_same_rows(rows_of(out.toPandas()), rows_of(expected.toPandas()))
 
@@ -63,17 +64,50 @@ def test_grid_backfill_can_be_extended(spark):
     p = read_table(spark, root, "grid_payloads")
     start, end = p.agg({"range_start": "min"}).first()[0], p.agg({"range_end": "max"}).first()[0]
     middle = start + (end - start) / 2
-    ingest.run_grid_backfill(spark, root, f"{folder}/store", f"{folder}/rejects", start, middle, 2, compact_every=2)
-    out = ingest.run_grid_backfill(spark, root, f"{folder}/store", f"{folder}/rejects", start, end, 2, compact_every=2)
+    ingest.run_grid_backfill(spark, root, f"{folder}/store", f"{folder}/rejects", start, middle, 2)
+    out = ingest.run_grid_backfill(spark, root, f"{folder}/store", f"{folder}/rejects", start, end, 2)
     assert_same_rows(rows_of(out.toPandas()), rows_of(ingest.backfill_grid_observations(spark, root).toPandas()))
 
 
-def test_a_delta_below_a_snapshot_counts(spark):
-    store, order = tempfile.mkdtemp(prefix="gap-"), ["v"]
-    row = spark.createDataFrame([(1, 1)], "k long, v long")
-    for version, rows in ((1, [(1, 1)]), (4, [(2, 1)]), (2, [(3, 1), (1, 5)])):   # 4 compacts, 2 comes late
-        append_to_store(spark, store, row.schema, ["k"], order, spark.createDataFrame(rows, row.schema), version, 4)
-    assert sorted(map(tuple, read_store(spark, store, row.schema, ["k"], order).collect())) == [(1, 5), (2, 1), (3, 1)]
+def _files(folder):
+    """Modification time of every data file below a folder."""
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder)
+            for f in names if f.endswith(".parquet")}
+
+
+def _small_table(spark, folder):
+    """Twelve months of made-up rows, one per day."""
+    schema = spark.createDataFrame([], "day date, v long").schema
+    table = KeyedTable(schema, ["day"], ["v"], "date_format(day, 'yyyy-MM')")
+    days = spark.sql("select explode(sequence(date'2023-01-01', date'2023-12-31')) as day, 1L as v")
+    start_table(spark, folder, table, days)
+    return table
+
+
+def test_a_late_row_rewrites_one_month(spark):
+    folder = tempfile.mkdtemp(prefix="late-row-")
+    table = _small_table(spark, folder)
+    before = _files(f"{folder}/rows")
+    late = spark.createDataFrame([(dt.date(2023, 3, 5), 7), (dt.date(2023, 3, 6), 0)], table.schema)
+    assert upsert(spark, folder, table, late) == ["2023-03"]
+    after = _files(f"{folder}/rows")
+    same = {f for f in before if after.get(f) == before[f]}
+    assert {f for f in before if "part=2023-03" not in f} == same
+    rows = {r["day"]: r["v"] for r in stored_rows(spark, folder, table).collect()}
+    assert len(rows) == 365 and rows[dt.date(2023, 3, 5)] == 7 and rows[dt.date(2023, 3, 6)] == 1
+
+
+def test_no_rows_are_lost_when_a_merge_stops_halfway(spark):
+    folder = tempfile.mkdtemp(prefix="stopped-")
+    table = _small_table(spark, folder)
+    late = spark.createDataFrame([(dt.date(2023, 3, 5), 7)], table.schema)
+    upsert(spark, folder, table, late)
+    os.rename(f"{folder}/rows/part=2023-03", f"{folder}/gone")   # as if stopped between removing and replacing a month
+    assert stored_rows(spark, folder, table).count() == 365 - 31
+    upsert(spark, folder, table, late)                             # the replayed batch
+    assert stored_rows(spark, folder, table).count() == 365
+    start_table(spark, folder, table, late.withColumn("v", late["v"] + 1))   # a started table is not filled again
+    assert stored_rows(spark, folder, table).agg({"v": "sum"}).first()[0] == 364 + 7
 
 
 def test_odd_payload_values(spark):

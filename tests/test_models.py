@@ -105,17 +105,20 @@ def test_forecast_batch_scores_current_models_and_merges(spark, scratch_dir):
                                    created_at=created, publish=lambda df: sent.append(df.count()), forecasts=fc)
     assert res["published"] and sent == [pdf.zone.nunique()]
 
+    second = created + dt.timedelta(hours=1)
+    later = fc.withColumn("created_at", F.lit(second).cast("timestamp"))
+
     def failing(_df):
         raise ConnectionError("made-up broker failure for the test")
     res2 = forecasting.run_forecast(spark, data_dir(), f"{scratch_dir}/fc_store", f"{scratch_dir}/fc_outbox", 2,
-                                    created_at=created, publish=failing, forecasts=fc)
+                                    created_at=created, publish=failing, forecasts=later)
     assert not res2["published"] and "ConnectionError" in res2["error"]
     store = forecasting.current_forecasts(spark, f"{scratch_dir}/fc_store")
     base = spark.read.parquet(f"{data_dir()}/demand_forecasts.parquet")
     assert store.count() >= base.count()            # never deletes stored forecasts
     assert store.join(base.select("zone", "forecast_date", "model_name"),
                       ["zone", "forecast_date", "model_name"], "left_anti").count() == store.count() - base.count()
-    merged = store.filter(F.col("created_at") == F.lit(created).cast("timestamp")).count()
+    merged = store.filter(F.col("created_at") == F.lit(second).cast("timestamp")).count()
     assert merged == len(pdf)
 
 

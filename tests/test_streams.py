@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
 from zonecast.plans.ingest import backfill_grid_observations, backfill_weather_observed, current_outage_notices
-from zonecast.sources.tables import SCHEMAS, read_table
+from zonecast.sources.tables import read_table
 from zonecast.streaming import feeds, upserts
 
 
@@ -66,21 +66,15 @@ def test_feed_count_stream_resumes_and_equals_batch(spark):
     _same(feeds.current_feed_counts(spark, folder), feeds.batch_feed_counts(spark, data_dir()))
 
 
-def test_replayed_batches_and_compaction_keep_the_store_exact(spark):
-    from zonecast.operators.versioned import append_to_store, committed_versions, read_store, seed_store
+def test_replayed_batches_keep_the_store_exact(spark):
+    from zonecast.operators.partitioned import start_table, stored_rows, upsert
     from zonecast.sources.payloads import grid_observations
-    folder = tempfile.mkdtemp(prefix="replay-")
-    store = f"{folder}/store"
-    schema, keys, order = SCHEMAS["gas_readings"], upserts.GRID_KEY, upserts.GRID_ORDER
-    seed_store(spark, store, read_table(spark, data_dir(), "gas_readings"))
+    store = tempfile.mkdtemp(prefix="replay-")
+    start_table(spark, store, upserts.READINGS, read_table(spark, data_dir(), "gas_readings"))
     payloads = read_table(spark, data_dir(), "grid_payloads")
-    parts = [payloads.filter(F.col("payload_id") % 3 == i) for i in range(3)]
-    for version, part in enumerate(parts, start=1):
-        append_to_store(spark, store, schema, keys, order, grid_observations(part), version, compact_every=2)
-        append_to_store(spark, store, schema, keys, order, grid_observations(part), version, compact_every=2)
-    assert committed_versions(spark, f"{store}/snapshots") == [0, 2]
-    assert committed_versions(spark, f"{store}/deltas") == [1, 3]
-    _same(read_store(spark, store, schema, keys, order), backfill_grid_observations(spark, data_dir()))
+    for part in (2, 0, 1, 0, 2):   # in any order, some twice
+        upsert(spark, store, upserts.READINGS, grid_observations(payloads.filter(F.col("payload_id") % 3 == part)))
+    _same(stored_rows(spark, store, upserts.READINGS), backfill_grid_observations(spark, data_dir()))
 
 
 def test_reports_may_be_empty_at_any_refresh(spark):

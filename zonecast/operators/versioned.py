@@ -1,34 +1,21 @@
-"""Keyed upserts into Parquet tables kept as numbered versions.
+"""Append-only tables in numbered parts: rejects, messages and manifests of single runs or batches.
 
-A versioned table is a folder of ``version=<n>`` partitions written with dynamic
-partition overwrite: a job that dies leaves no partial version (the file commit
-is atomic per job), and rerunning a step rewrites the same version with the
-same rows.  Keyed stores build on it with full snapshots plus per-batch deltas
-(below).  Because the winner per key is a maximum, merges are idempotent and do
-not depend on the order in which inputs arrive.
+A table is a folder of ``version=<n>`` partitions written with dynamic partition overwrite:
+a job that dies leaves no partial version, and a repeated step replaces its version with
+the same rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.latest import latest_per_key
-
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                 order: Sequence[Column | str]) -> DataFrame:
-    """Union stored and incoming rows and keep the winner per key."""
-    return latest_per_key(stored.unionByName(incoming), keys, order)
-
-
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers that hold a committed snapshot (from the file listing, no scan)."""
     try:
@@ -60,73 +47,3 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     (df.withColumn("version", F.lit(version).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(table_dir))
-
-
-# ------------------------------------------------------- snapshots plus deltas
-#
-# A keyed store for streams: ``<dir>/snapshots`` holds full snapshots and
-# ``<dir>/deltas`` the rows of single micro-batches, both as ``version=<n>``.
-# The current rows are the winners per key over the newest snapshot and every
-# delta that it has not folded in; ``<dir>/folded`` lists those it has, so a
-# delta that arrives late under an old number still counts.  A micro-batch writes only its own rows (cost grows with the
-# batch, not the store); every ``compact_every`` versions the batch writes a
-# full snapshot instead, so reads never merge more than a few deltas.
-
-
-FOLDED_SCHEMA = T.StructType([T.StructField("delta", T.LongType())])
-
-
-def _with_version(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("version", T.LongType())])
-
-
-def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys: Sequence[str],
-               order: Sequence[Column | str], upto: int | None = None) -> DataFrame:
-    """Current rows of a snapshot-plus-delta store, optionally as of version ``upto``; none if nothing was written."""
-    snap_v, snap = read_latest(spark, f"{store_dir}/snapshots", schema,
-                               before=None if upto is None else upto + 1)
-    folded = folded_deltas(spark, store_dir, snap_v)
-    deltas = [v for v in committed_versions(spark, f"{store_dir}/deltas")
-              if v not in folded and (upto is None or v <= upto)]
-    if not deltas:
-        return spark.createDataFrame([], schema) if snap is None else snap
-    rows = (spark.read.schema(_with_version(schema)).parquet(f"{store_dir}/deltas")
-            .filter(F.col("version").isin(deltas)).drop("version").select(*schema.fieldNames()))
-    return latest_per_key(rows if snap is None else snap.unionByName(rows), keys, order)
-
-
-def folded_deltas(spark: SparkSession, store_dir: str, snapshot: int | None) -> set[int]:
-    """Numbers of the deltas that a snapshot already contains."""
-    if snapshot is None or snapshot not in committed_versions(spark, f"{store_dir}/folded"):
-        return set()
-    return {r["delta"] for r in read_version(spark, f"{store_dir}/folded", FOLDED_SCHEMA, snapshot).collect()}
-
-
-def store_versions(spark: SparkSession, store_dir: str) -> list[int]:
-    """Every committed version of a snapshot-plus-delta store."""
-    return sorted(set(committed_versions(spark, f"{store_dir}/snapshots"))
-                  | set(committed_versions(spark, f"{store_dir}/deltas")))
-
-
-def seed_store(spark: SparkSession, store_dir: str, seed: DataFrame) -> None:
-    """Write ``seed`` as snapshot 0 unless the store already has a snapshot."""
-    if not committed_versions(spark, f"{store_dir}/snapshots"):
-        write_version(seed, f"{store_dir}/snapshots", 0)
-
-
-def append_to_store(spark: SparkSession, store_dir: str, schema: T.StructType, keys: Sequence[str],
-                    order: Sequence[Column | str], rows: DataFrame, version: int, compact_every: int = 10) -> None:
-    """Record one micro-batch's rows as ``version``: a delta, or a compacted snapshot.
-
-    Rewriting the same version with the same rows (a replayed batch) changes
-    nothing, since the delta or snapshot of a version is replaced, not added to.
-    """
-    rows = latest_per_key(rows.select(*schema.fieldNames()), keys, order)
-    if version % compact_every == 0:
-        prev = read_store(spark, store_dir, schema, keys, order, upto=version - 1)
-        folded = [(v,) for v in committed_versions(spark, f"{store_dir}/deltas") if v < version]
-        if folded:
-            write_version(spark.createDataFrame(folded, FOLDED_SCHEMA), f"{store_dir}/folded", version)
-        write_version(latest_per_key(prev.unionByName(rows), keys, order), f"{store_dir}/snapshots", version)
-    else:
-        write_version(rows, f"{store_dir}/deltas", version)

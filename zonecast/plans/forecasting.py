@@ -1,8 +1,8 @@
 """Batch demand forecasts: score the horizon, merge into the forecast store, publish.
 
 Scoring meets horizon rows with the saved models of their zones: ridge coefficients are a
-plain column expression, other models are applied per zone.  The forecast store is merged by (zone, forecast_date,
-model_name) into a new snapshot version; messages for subscribers are built as
+plain column expression, other models are applied per zone.  Forecasts are merged by (zone, forecast_date,
+model_name) into a store partitioned by month; messages for subscribers are built as
 one JSON array per zone and run and written to an outbox table before any
 publish is attempted, so a failed publish never loses the forecast.
 """
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.versioned import (
-    append_to_store, read_latest, read_store, seed_store, store_versions, write_version,
-)
+from zonecast.operators.latest import latest_per_key
+from zonecast.operators.partitioned import KeyedTable, start_table, stored_rows, upsert
+from zonecast.operators.versioned import committed_versions, write_version
+from zonecast.plans.delivery import publish_together
 from zonecast.plans.demand_models import BUILT_IN, DemandModel, fit_models, resolve, score_models
 from zonecast.plans.features import (
     DEFAULT_AS_OF, _as_date, build_daily_features, build_horizon_features, daily_features,
@@ -127,12 +128,13 @@ def forecast_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 FORECAST_KEY = ["zone", "forecast_date", "model_name"]
 # The forecast store remembers which run version wrote each row; a later run replaces a row by key.
-FORECAST_STORE_SCHEMA = T.StructType([*SCHEMAS["demand_forecasts"].fields, T.StructField("_v", T.LongType())])
+FORECASTS = KeyedTable(T.StructType([*SCHEMAS["demand_forecasts"].fields, T.StructField("_v", T.LongType())]), FORECAST_KEY,
+                       ["_v"], "date_format(forecast_date, 'yyyy-MM')")
 
 
 def current_forecasts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The forecast store's current rows."""
-    return read_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"]).drop("_v")
+    return stored_rows(spark, store_dir, FORECASTS).drop("_v")
 
 
 def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str, version: int | None = None,
@@ -144,29 +146,31 @@ def run_forecast(spark: SparkSession, root: str, store_dir: str, outbox_dir: str
     Without a version the run gets the next free one; giving a used one again replaces
     that run, which is meant for replays of the same input.
 
-    Snapshot 0 of the store is ``stored``, by default the demand_forecasts table; a run records
-    only its own rows, which replace stored rows by (zone, forecast_date,
-    model_name) and never delete others.  Messages are written to the outbox
-    keyed by zone and run before ``publish`` is called; a publish error is
-    returned, not raised, and leaves the written forecast in place.
+    The store starts from ``stored``, by default the demand_forecasts table; a run's
+    rows replace stored rows by (zone, forecast_date, model_name) and never delete others.
+    Messages are written to the outbox keyed by zone and run before ``publish`` gets those of
+    all runs that were not confirmed before, see ``plans.delivery``; a publish error is
+    returned, not raised, leaves the written forecast in place and is made up for by the next run.
     """
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     schema = SCHEMAS["demand_forecasts"]
     new = forecasts if forecasts is not None else forecast_demand_batch(spark, root, as_of, created_at)
     new = materialize(new.select(*schema.fieldNames()))   # read by the store, the outbox and the publisher
     stored = read_table(spark, root, "demand_forecasts") if stored is None else stored
-    seed_store(spark, store_dir, stored.withColumn("_v", F.lit(0).cast("long")))
+    start_table(spark, store_dir, FORECASTS, stored.withColumn("_v", F.lit(0).cast("long")))
     if version is None:
-        version = max(store_versions(spark, store_dir), default=0) + 1
-    append_to_store(spark, store_dir, FORECAST_STORE_SCHEMA, FORECAST_KEY, ["_v"],
-                    new.withColumn("_v", F.lit(version).cast("long")), version)
-    outbox = build_outbox(new)
-    write_version(outbox, outbox_dir, version)
+        version = max(committed_versions(spark, outbox_dir), default=0) + 1
+    upsert(spark, store_dir, FORECASTS, new.withColumn("_v", F.lit(version).cast("long")))
+    write_version(build_outbox(new), outbox_dir, version)
     result = {"version": version, "published": False, "error": None}
     if publish is not None:
-        try:
-            publish(read_latest(spark, outbox_dir, outbox.schema, before=version + 1)[1])
-            result["published"] = True
-        except Exception as exc:  # a failed publish must not undo the stored forecast
-            result["error"] = repr(exc)
+        result["error"] = publish_together(outbox_messages(spark, outbox_dir), f"{outbox_dir}_deliveries", publish)
+        result["published"] = result["error"] is None
     return result
+
+
+def outbox_messages(spark: SparkSession, outbox_dir: str) -> DataFrame:
+    """The message of every run in an outbox, as last written."""
+    if not committed_versions(spark, outbox_dir):   # no run had any forecast
+        return build_outbox(spark.createDataFrame([], SCHEMAS["demand_forecasts"]))
+    return latest_per_key(spark.read.parquet(outbox_dir), ["zone", "created_at"], ["version"]).drop("version")

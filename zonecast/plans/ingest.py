@@ -3,8 +3,9 @@
 Grid publication payloads become gas_readings rows and archive weather payloads
 become daily station rows; both are merged into their store by key (latest load
 wins).  Outage notices and model versions are reduced the same way.  Backfills
-run month chunk by month chunk, each step recorded as a numbered version of a
-keyed store, so a stopped run resumes at the first step it had not committed.
+run month chunk by month chunk and note the payloads they took in, so a stopped run
+goes on with those that are missing.  Stores are partitioned by month, and only months
+with new rows are rewritten.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql import types as T
 
 from zonecast.functions.calendar import run_day, yyyymmdd
 from zonecast.operators.latest import latest_per_key
-from zonecast.operators.versioned import (
-    append_to_store, committed_versions, merge_latest, read_store, seed_store, write_version,
-)
+from zonecast.operators.partitioned import KeyedTable, merge_latest, start_table, stored_rows, upsert
+from zonecast.operators.versioned import committed_versions, write_version
 from zonecast.plans.accuracy import dedupe_weather
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date
 from zonecast.sources.payloads import (
@@ -33,6 +33,7 @@ from zonecast.sources.tables import SCHEMAS, read_table
 GRID_KEY = ["zone", "applicable_at", "data_item"]
 GRID_ORDER = ["created_at", "value", "unit"]
 WEATHER_KEY = ["run_date", "location", "step_hours"]
+READINGS = KeyedTable(SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER, "date_format(applicable_at, 'yyyy-MM')")
 WEATHER_COLUMNS = SCHEMAS["weather"].fieldNames()
 OUTAGE_ORDER = ["published_at", "unavailableCapacity", "eventStart"]
 
@@ -87,25 +88,24 @@ def backfill_grid_observations(spark: SparkSession, root: str) -> DataFrame:
     return merge_grid_readings(read_table(spark, root, "gas_readings"), read_table(spark, root, "grid_payloads"))
 
 
-def take_in_grid_payloads(spark: SparkSession, payloads: DataFrame, seed: DataFrame, store_dir: str, rejects_dir: str,
-                          compact_every: int = 10) -> bool:
-    """Add the payloads that a readings store lacks, as its next version; ``seed`` starts a new store.
+def take_in_grid_payloads(spark: SparkSession, payloads: DataFrame, seed: DataFrame, store_dir: str,
+                          rejects_dir: str) -> bool:
+    """Merge the payloads that a readings store lacks; ``seed`` starts a new store.
 
     Returns whether there were any.  Read the store with :func:`stored_readings`.
     """
-    seed_store(spark, store_dir, seed)
+    start_table(spark, store_dir, READINGS, seed)
 
     def write(part: DataFrame, version: int) -> None:
         write_version(grid_rejects(part), rejects_dir, version)
-        append_to_store(spark, store_dir, SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER, grid_observations(part),
-                        version, compact_every)
+        upsert(spark, store_dir, READINGS, grid_observations(part))
 
     return apply_new_payloads(spark, payloads, store_dir, write)
 
 
 def stored_readings(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current rows of a readings store."""
-    return read_store(spark, store_dir, SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER)
+    return stored_rows(spark, store_dir, READINGS)
 
 
 def month_chunks(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
@@ -120,13 +120,12 @@ def month_chunks(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
 
 def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str,
                       start: dt.date | str, end: dt.date | str, months_per_step: int = 12,
-                      max_steps: int | None = None, compact_every: int = 10) -> DataFrame:
+                      max_steps: int | None = None) -> DataFrame:
     """Upsert grid payloads into a keyed readings store, a group of month chunks per step.
 
-    Snapshot 0 is the stored gas_readings; a step records the accepted records of
-    the payloads whose range_start falls in its months and that no earlier run took
-    in, as the next version (a delta, or a compacted snapshot), so it costs as much
-    as its payloads, not the store.  A restart, a longer range or payloads that land
+    The store starts from gas_readings; a step merges the accepted records of the
+    payloads whose range_start falls in its months and that no earlier run took in, and
+    rewrites just the months of these records.  A restart, a longer range or payloads that land
     later add just what is missing.  Rejects of each step are written beside it.  ``max_steps`` bounds the new steps of one call.
     Returns the current store.
     """
@@ -135,13 +134,13 @@ def run_grid_backfill(spark: SparkSession, root: str, store_dir: str, rejects_di
     chunks = month_chunks(start, end)
     steps = [chunks[i:i + months_per_step] for i in range(0, len(chunks), months_per_step)]
     seed = read_table(spark, root, "gas_readings")
-    seed_store(spark, store_dir, seed)
+    start_table(spark, store_dir, READINGS, seed)
     done = 0
     for step in steps:
         if max_steps is not None and done >= max_steps:
             break
         in_months = F.col("range_start").between(F.lit(step[0][0]), F.lit(step[-1][1]))
-        done += take_in_grid_payloads(spark, payloads.filter(in_months), seed, store_dir, rejects_dir, compact_every)
+        done += take_in_grid_payloads(spark, payloads.filter(in_months), seed, store_dir, rejects_dir)
     return stored_readings(spark, store_dir)
 
 
@@ -231,34 +230,34 @@ def backfill_weather_observed(spark: SparkSession, root: str) -> DataFrame:
 # Stored weather carries whether a row came from a payload: on equal load times a new row wins.
 WEATHER_STORE_SCHEMA = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
 WEATHER_ORDER = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
+WEATHER = KeyedTable(WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER, "substring(run_date, 1, 6)")
 
 
 def take_in_weather_payloads(spark: SparkSession, payloads: DataFrame, seed: DataFrame, store_dir: str,
                              rejects_dir: str) -> bool:
-    """Add the archive payloads that a weather store lacks, as its next version; ``seed`` starts a new store.
+    """Merge the archive payloads that a weather store lacks; ``seed`` starts a new store.
 
     Returns whether there were any.  Read the store with :func:`stored_weather`.
     """
-    seed_store(spark, store_dir, seed.withColumn("_new", F.lit(0)))
+    start_table(spark, store_dir, WEATHER, seed.withColumn("_new", F.lit(0)))
 
     def write(part: DataFrame, version: int) -> None:
         write_version(weather_rejects(part), rejects_dir, version)
-        append_to_store(spark, store_dir, WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER,
-                        new_weather_rows(part).withColumn("_new", F.lit(1)), version)
+        upsert(spark, store_dir, WEATHER, new_weather_rows(part).withColumn("_new", F.lit(1)))
 
     return apply_new_payloads(spark, payloads, store_dir, write)
 
 
 def stored_weather(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current rows of a weather store."""
-    return read_store(spark, store_dir, WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER).drop("_new")
+    return stored_rows(spark, store_dir, WEATHER).drop("_new")
 
 
 def run_weather_backfill(spark: SparkSession, root: str, store_dir: str, rejects_dir: str) -> DataFrame:
     """Upsert archive weather payloads into a keyed weather store.
 
-    Snapshot 0 is the stored table; each run adds the daily rows of the accepted
-    payloads that no earlier run took in as the next version.  Rejected payloads go to ``rejects_dir``; they
+    The store starts from the weather table; each run merges the daily rows of the accepted
+    payloads that no earlier run took in.  Rejected payloads go to ``rejects_dir``; they
     never stop the other stations.  Returns the current table.
     """
     take_in_weather_payloads(spark, read_table(spark, root, "weather_payloads"), read_table(spark, root, "weather"),

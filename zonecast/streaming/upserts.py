@@ -1,27 +1,24 @@
-"""Streaming upserts into keyed stores, restartable from their checkpoint.
-
-Each micro-batch records its candidate rows in a snapshot-plus-delta store with
-``foreachBatch`` (see ``operators.versioned``): the version it writes is
-numbered after its batch id, and the current rows are the winners per key.  The
-winner per key is a maximum, so the result does not depend on how rows are cut
-into batches or in which order they land, and a batch replayed after a failure
-rewrites the same version.  There is
-no watermark: corrections that land late still replace older rows by key.
-
-Outage notices start from an empty store.  No stream keeps Spark state, so nothing
-but the stores grows with the number of keys.
+"""Streaming upserts into keyed tables, restartable from their checkpoint.
+
+Each micro-batch merges its candidate rows into a partitioned table with ``foreachBatch``
+(see ``operators.partitioned``).  The winner per key is a maximum, so the result does not
+depend on how rows are cut into batches or in which order they land, and a batch replayed
+after a failure changes nothing.  There is no watermark: corrections that land late still
+replace older rows by key.
+
+Outage notices start from an empty table.  No stream keeps Spark state, so nothing
+but the tables grows with the number of keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from zonecast.operators.versioned import append_to_store, read_store, seed_store, write_version
+from zonecast.operators.partitioned import KeyedTable, start_table, stored_rows, upsert
+from zonecast.operators.versioned import write_version
 from zonecast.plans.ingest import (
-    GRID_KEY, GRID_ORDER, OUTAGE_ORDER, WEATHER_KEY, WEATHER_ORDER, WEATHER_STORE_SCHEMA, new_weather_rows,
-    stored_readings, stored_weather,
+    OUTAGE_ORDER, READINGS, WEATHER, new_weather_rows, stored_readings, stored_weather,
 )
 from zonecast.sources.payloads import grid_observations
 from zonecast.session import job_folder
@@ -53,29 +50,26 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool
     return writer.start()
 
 
-def upsert_stream(stream: DataFrame, seed: DataFrame, schema: T.StructType, keys: list[str], order: list[str],
-                  store_dir: str, rejects_dir: str, candidates, rejects, checkpoint: str,
-                  available_now: bool = True, compact_every: int = 10):
-    """Start a stream that upserts every micro-batch into the keyed store at ``store_dir``.
+def upsert_stream(stream: DataFrame, seed: DataFrame, table: KeyedTable, folder: str, candidates, rejects,
+                  available_now: bool = True):
+    """Start a stream that merges every micro-batch into the table at ``folder``/store, which starts from ``seed``.
 
-    Snapshot 0 is ``seed``; batch b records its candidate rows as version b + 1
-    (a delta, or a compacted snapshot) and its rejects beside it.
+    Rejects of batch b are written beside it as version b + 1.
     """
     spark = stream.sparkSession
-    seed_store(spark, store_dir, seed.select(*schema.fieldNames()))
+    start_table(spark, f"{folder}/store", table, seed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_version(rejects(batch), rejects_dir, batch_id + 1)
-        append_to_store(spark, store_dir, schema, keys, order, candidates(batch), batch_id + 1, compact_every)
+        write_version(rejects(batch), f"{folder}/rejects", batch_id + 1)
+        upsert(spark, f"{folder}/store", table, candidates(batch))
 
-    return run_batches(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, f"{folder}/checkpoint", available_now)
 
 
 def grid_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFrame, folder: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     return upsert_stream(read_stream(spark, payload_path, "grid_payloads", max_files_per_trigger), seed,
-                         SCHEMAS["gas_readings"], GRID_KEY, GRID_ORDER, f"{folder}/store", f"{folder}/rejects",
-                         grid_observations, grid_rejects, f"{folder}/checkpoint", available_now)
+                         READINGS, folder, grid_observations, grid_rejects, available_now)
 
 
 def weather_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFrame, folder: str,
@@ -84,9 +78,7 @@ def weather_upsert_stream(spark: SparkSession, payload_path: str, seed: DataFram
         return new_weather_rows(batch).withColumn("_new", F.lit(1))
 
     return upsert_stream(read_stream(spark, payload_path, "weather_payloads", max_files_per_trigger),
-                         seed.withColumn("_new", F.lit(0)), WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER,
-                         f"{folder}/store", f"{folder}/rejects", candidates, weather_rejects,
-                         f"{folder}/checkpoint", available_now)
+                         seed.withColumn("_new", F.lit(0)), WEATHER, folder, candidates, weather_rejects, available_now)
 
 
 def current_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,13 +109,15 @@ def stream_weather_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ outages
 
+# A republished notice can move to another month, so notices are spread by id instead.
+NOTICES = KeyedTable(SCHEMAS["outage_notices"], ["id"], OUTAGE_ORDER, "hex(pmod(hash(id), 16))")
+
+
 def outage_current_stream(spark: SparkSession, notice_path: str, folder: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True,
-                          compact_every: int = 10):
-    """Record each batch's newest version per notice id; reading the store picks the newest of all batches."""
+                          max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Merge each batch's newest version per notice id into the table of current notices."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_to_store(spark, f"{folder}/store", SCHEMAS["outage_notices"], ["id"], OUTAGE_ORDER, batch, batch_id + 1,
-                        compact_every)
+        upsert(spark, f"{folder}/store", NOTICES, batch)
 
     return run_batches(read_stream(spark, notice_path, "outage_notices", max_files_per_trigger), handle,
                 f"{folder}/checkpoint", available_now)
@@ -131,7 +125,7 @@ def outage_current_stream(spark: SparkSession, notice_path: str, folder: str,
 
 def current_notices_of(spark: SparkSession, folder: str) -> DataFrame:
     """The current notices of an outage stream folder."""
-    return read_store(spark, f"{folder}/store", SCHEMAS["outage_notices"], ["id"], OUTAGE_ORDER)
+    return stored_rows(spark, f"{folder}/store", NOTICES)
 
 
 def stream_outage_current(spark: SparkSession, root: str) -> DataFrame:
