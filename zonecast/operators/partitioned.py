@@ -12,7 +12,7 @@ spare copy, and every upsert reads both copies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -84,3 +84,23 @@ def start_table(spark: SparkSession, folder: str, table: KeyedTable, rows: DataF
             raise
         upsert(spark, folder, table, rows)
         spark.range(1).write.mode("overwrite").parquet(f"{folder}/started")   # only now is the start complete
+
+
+def accumulate(spark: SparkSession, folder: str, table: KeyedTable, partials: DataFrame,
+               merged: dict[str, Callable[[str], Column]], batch_id: int) -> list[str]:
+    """Merge a batch's partial aggregates into those of its keys; returns the partitions that were rewritten.
+
+    ``partials`` has one row per key, and ``merged`` names the function that merges each of its
+    aggregates, ``F.sum`` for instance.  The table's ``order`` must be its column ``batch``, which
+    notes the last batch that changed a key.  So a batch that is replayed, also one that was
+    stopped after some partitions, counts once for every key.  Batch ids must not go down.
+    """
+    partials = materialize(partials.withColumn("batch", F.lit(batch_id).cast("long")))
+    touched = [r["part"] for r in partials.select(F.expr(table.part).alias("part")).distinct().collect()]
+    copies = [_read(spark, f"{folder}/{copy}", table).filter(F.col("part").isin(touched)) for copy in ("rows", "spare")]
+    stored = latest_per_key(copies[0].unionByName(copies[1]), table.keys, table.order).drop("part")
+    stored = stored.join(partials, list(table.keys), "left_semi")
+    done = stored.filter(F.col("batch") >= batch_id)
+    added = (stored.unionByName(partials, allowMissingColumns=True).join(done, list(table.keys), "left_anti")
+             .groupBy(*table.keys).agg(*[f(c).alias(c) for c, f in merged.items()], F.max("batch").alias("batch")))
+    return upsert(spark, folder, table, added)

@@ -4,8 +4,9 @@ Each micro-batch first adds landed payloads that the readings and weather stores
 later batches parse only what is new.  It then forecasts the zones that its messages name
 from these stores, merges the rows into the forecast store, writes the outbox and calls the
 publisher.  A zone's forecast day is the UTC day of the latest send time, and its run time the
-latest receipt time, among all its messages so far.  So neither late messages nor the cut
-into batches move them, and a replayed batch writes the same rows.  A failed publish leaves
+latest receipt time, among all its messages so far.  The stream keeps these two times per zone
+as its state, so a batch reads only its own messages, neither late messages nor the cut into
+batches move them, and a replayed batch writes the same rows.  A failed publish leaves
 the stored forecast in place.
 """
 
@@ -18,8 +19,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from zonecast.operators.versioned import write_version
+from zonecast.operators.partitioned import KeyedTable, stored_rows, upsert
 from zonecast.plans.features import build_daily_features, build_horizon_features
 from zonecast.plans.forecasting import (
     FORECAST_COLUMNS, build_forecasts, current_forecasts, run_forecast, score_saved,
@@ -30,6 +32,9 @@ from zonecast.sources.tables import read_optional_table, read_table
 from zonecast.streaming.upserts import read_stream, run_batches, table_stream_path
 
 RECENT_RUNS = 100   # results of runs that a listener keeps for its caller
+# The newest run of each zone; both times only ever move forward.
+RUNS = KeyedTable(T.StructType([T.StructField("zone", T.StringType()), T.StructField("as_of", T.DateType()),
+                                T.StructField("created_at", T.TimestampType())]), ["zone"], ["created_at", "as_of"], "'all'")
 
 
 def read_feeds(spark: SparkSession, feeds: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,15 +53,16 @@ def update_stores(spark: SparkSession, root: str, folder: str) -> tuple[DataFram
     return stored_readings(spark, f"{folder}/readings"), stored_weather(spark, f"{folder}/weather")
 
 
-def zone_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast day and run time of every zone that had a message: (zone, as_of, created_at)."""
-    return (spark.read.parquet(f"{folder}/messages").groupBy("zone")
+def zone_runs(messages: DataFrame) -> DataFrame:
+    """Forecast day and run time of every zone with a message: (zone, as_of, created_at); keeps state on a stream."""
+    return (messages.filter(F.col("zone").isNotNull()).groupBy("zone")
             .agg(F.to_date(F.max("sent_at")).alias("as_of"), F.max("received_at").alias("created_at")))
 
 
 def newest_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The newest forecast run of every zone that had a message."""
-    return (current_forecasts(spark, f"{folder}/forecasts").join(zone_runs(spark, folder), ["zone", "created_at"])
+    runs = stored_rows(spark, f"{folder}/runs", RUNS)
+    return (current_forecasts(spark, f"{folder}/forecasts").join(runs, ["zone", "created_at"])
             .filter(F.col("forecast_date") > F.col("as_of")).select(*FORECAST_COLUMNS))
 
 
@@ -88,24 +94,19 @@ def listener_stream(spark: SparkSession, root: str, message_path: str | dict[str
         return score_saved(spark, models_dir, horizon, build_daily_features(readings, weather, outages), day, now)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.filter(F.col("zone").isNotNull()).groupBy("zone").agg(F.max("sent_at").alias("sent_at"),
-                                                                           F.max("received_at").alias("received_at"))
-        seen = materialize(seen)
-        if seen.isEmpty():
-            return
-        write_version(seen, f"{folder}/messages", batch_id + 1)
-        readings, weather = update_stores(spark, root, folder)
-        runs = materialize(zone_runs(spark, folder).join(seen, "zone", "left_semi"))
-        days = [r["as_of"] for r in runs.select("as_of").dropna().distinct().collect()]   # mostly a single day
+        runs = materialize(batch.filter(F.col("as_of").isNotNull()))
+        days = [r["as_of"] for r in runs.select("as_of").distinct().collect()]   # mostly a single day
         if not days:
             return
+        upsert(spark, f"{folder}/runs", RUNS, runs)
+        readings, weather = update_stores(spark, root, folder)
         parts = [forecast(runs.filter(F.col("as_of") == day), readings, weather, day) for day in days]
         forecasts = reduce(DataFrame.unionByName, parts)
         timed = forecasts.drop("created_at").join(runs.select("zone", "created_at"), "zone")
         results.append(run_forecast(spark, root, f"{folder}/forecasts", f"{folder}/outbox", batch_id + 1,
                                     publish=publish, forecasts=timed))
 
-    return run_batches(messages, handle, f"{folder}/checkpoint", available_now), results
+    return run_batches(zone_runs(messages), handle, f"{folder}/checkpoint", available_now, output="update"), results
 
 
 def stream_forecast_listener(spark: SparkSession, root: str) -> DataFrame:

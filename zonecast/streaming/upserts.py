@@ -44,8 +44,9 @@ def table_stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str = "1 minute"):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, processing_time: str = "1 minute",
+                output: str = "append"):
+    writer = stream.writeStream.foreachBatch(handler).outputMode(output).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
