@@ -14,7 +14,7 @@ only positions with different left words in different children are paired.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -164,7 +164,7 @@ def runs_of_texts(texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
     return found
 
 
-def batches(texts: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
+def batches(texts: Iterable[list[bytes]]) -> Iterator[list[list[bytes]]]:
     """Texts in order, with at most WORDS_AT_ONCE words or a single text at a time."""
     batch: list[list[bytes]] = []
     size = 0
@@ -193,7 +193,7 @@ def periodic_runs(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     @F.arrow_udf(f"runs {RUNS}, collapsed string")
     def find(texts: pa.Array) -> pa.Array:
         runs, collapsed = [], []
-        for batch in batches([(t or "").encode().split() for t in texts.to_pylist()]):
+        for batch in batches((t or "").encode().split() for t in texts.to_pylist()):
             for words, own in zip(batch, runs_of_texts(batch)):
                 runs.append([dict(zip(("start", "length", "period"), run)) for run in own])
                 collapsed.append(b" ".join(collapse(words, own)).decode())

@@ -13,11 +13,14 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +77,7 @@ class PieceCoder(dict):
         self.matcher.make_automaton()
         for byte, i in byte_ids.items():
             self.content[i] = bytes([byte])
+        self.contents = pa.array(self.content, pa.binary())
         # no merge joins characters that are neighbours in no piece, so texts can be cut between them
         neighbours = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.neighbours = np.array(sorted((ord(a) << 32) + ord(b) for a, b in neighbours) + [1 << 62])
@@ -130,7 +134,7 @@ class PieceCoder(dict):
             self.forget_pairs()
         codes = np.append(self.codes, np.fromiter(self.new_pairs.keys(), np.int64, len(self.new_pairs)))
         fits = np.append(self.fits, np.fromiter(self.new_pairs.values(), bool, len(self.new_pairs)))
-        order = np.argsort(codes)
+        order = np.argsort(codes, kind="stable")
         self.codes, self.fits = codes[order], fits[order]
         self.new_pairs = {}
 
@@ -204,11 +208,26 @@ class PieceCoder(dict):
             self.learn(list(new))
         return [np.frombuffer(b"".join(map(self.__getitem__, part)), np.int32) for part in parts]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; each byte that is not part of a character becomes a replacement character."""
-        text = b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "each_byte")
-        first = next((i for i in ids if self.content[i]), None)
-        return text[1:] if self.adds_space and first is not None and self.pieces[first].startswith(SPACE) else text
+    def decode_batch(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; each byte that is not part of a character becomes a replacement character."""
+        flat = ids.flatten()
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), self.contents.take(flat)), b"")
+        texts = [raw.decode("utf-8", "each_byte") for raw in joined.to_pylist()]
+        if not self.adds_space:
+            return texts
+        flat = flat.to_numpy()
+        for i, (start, end) in enumerate(zip(starts.tolist(), starts[1:].tolist())):
+            first = next((piece for piece in flat[start:end] if self.content[piece]), None)   # control pieces have no text
+            if first is not None and self.pieces[first].startswith(SPACE):
+                texts[i] = texts[i][1:]
+        return texts
+
+
+@lru_cache(maxsize=1)
+def coder_of(model: bytes) -> PieceCoder:
+    """The coder for a model's bytes; tasks that run in the same Python process share it and what it has learned."""
+    return PieceCoder(model)
 
 
 def encoder(spark: SparkSession, model_file: str) -> tuple:
@@ -216,23 +235,19 @@ def encoder(spark: SparkSession, model_file: str) -> tuple:
     ship_package(spark)
     with open(model_file, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())   # a fixed file of under a MB
-    ready: list[PieceCoder] = []
 
-    def coder() -> PieceCoder:
-        if not ready:
-            ready.append(PieceCoder(model.value))
-        return ready[0]
+    def parts(column: pa.Array) -> Iterator[pa.Array]:
+        return (column.slice(at, TEXTS_AT_ONCE) for at in range(0, len(column), TEXTS_AT_ONCE))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [x for at in range(0, len(texts), TEXTS_AT_ONCE)
-               for x in coder().encode_batch(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
+        ids = [x for part in parts(texts) for x in coder_of(model.value).encode_batch(part.to_pylist())]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([coder().decode(x or []) for x in ids.to_pylist()], pa.string())
+        return pa.array([text for part in parts(ids) for text in coder_of(model.value).decode_batch(part)], pa.string())
 
     return encode, decode
 
