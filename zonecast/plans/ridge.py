@@ -42,10 +42,21 @@ FIT_SCHEMA = ("zone string, fit_id long, alpha double, intercept double, "
               + ", ".join(f"coef{j} double" for j in range(_P)) + ", "
               + ", ".join(f"mean{j} double" for j in range(_P)) + ", "
               + ", ".join(f"scale{j} double" for j in range(_P)))
+FIT_NAMES = [field.split()[0] for field in FIT_SCHEMA.split(", ")]
 
 
 # --------------------------------------------------------------- Spark side
 
+def _moment_terms(x: list[Column], y: Column) -> list[Column]:
+    return [F.lit(1.0), *x, y, *[x[j] * x[k] for j, k in _PAIRS], *[x[j] * y for j in range(_P)], y * y]
+
+
+def moment_columns(centres: list[float]) -> dict[str, Column]:
+    """A row's share in each moment sum, with inputs and target centred by the given means."""
+    x = [F.col(c).cast("double") - F.lit(m) for c, m in zip([*FEATURE_COLUMNS, TARGET_COLUMN], centres)]
+    return dict(zip(_MOMENTS, _moment_terms(x[:-1], x[-1])))
+
+
 def prefix_moments(rows: DataFrame) -> DataFrame:
     """Running moment sums per zone over indexed complete rows.
 
@@ -59,9 +70,7 @@ def prefix_moments(rows: DataFrame) -> DataFrame:
         df = df.withColumn(f"_zm{j}", F.avg(F.col(c).cast("double")).over(zone))
         df = df.withColumn(f"_c{j}", F.col(c).cast("double") - F.col(f"_zm{j}"))
     df = df.withColumn("_zmy", F.avg(TARGET_COLUMN).over(zone)).withColumn("_cy", F.col(TARGET_COLUMN) - F.col("_zmy"))
-    x = [F.col(f"_c{j}") for j in range(_P)]
-    y = F.col("_cy")
-    terms = ([F.lit(1.0)] + x + [y] + [x[j] * x[k] for j, k in _PAIRS] + [x[j] * y for j in range(_P)] + [y * y])
+    terms = _moment_terms([F.col(f"_c{j}") for j in range(_P)], F.col("_cy"))
     return df.select("zone", (F.col("row_index") + 1).alias("bound"),
                      *[F.col(f"_zm{j}") for j in range(_P)], "_zmy",
                      *[F.sum(t).over(run).alias(name) for t, name in zip(terms, _MOMENTS)])
@@ -189,7 +198,7 @@ def solve_blocks(zone: str, fit_ids: list[int], trained: list[tuple[np.ndarray,
                  alphas: list[float]) -> pd.DataFrame:
     """Fits of one zone (FIT_SCHEMA) from the inputs and targets that each is trained on, for use inside a task."""
     if not trained:
-        return pd.DataFrame(columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
+        return pd.DataFrame(columns=FIT_NAMES)
     centre, centre_y = trained[-1][0].mean(axis=0), trained[-1][1].mean()
     parts = []
     for fit_id, (x, y) in zip(fit_ids, trained):
@@ -204,6 +213,14 @@ def solve_blocks(zone: str, fit_ids: list[int], trained: list[tuple[np.ndarray,
     return _solve_zone(moments, alphas)
 
 
+def fit_block_sums(zone: str, sums: pd.DataFrame, centres: list[float], alphas: list[float]) -> pd.DataFrame:
+    """The fit (FIT_SCHEMA) of rows given only as moment sums (see ``moment_columns``) of their CV_BLOCKS blocks, in order."""
+    upto = np.vstack([np.zeros(len(_MOMENTS)), np.cumsum(sums[_MOMENTS].to_numpy(float), axis=0)])
+    prefix = pd.DataFrame(upto, columns=_MOMENTS).assign(
+        zone=zone, fit_id=0, block=range(CV_BLOCKS + 1), _zmy=centres[-1], **{f"_zm{i}": centres[i] for i in range(_P)})
+    return _solve_zone(prefix, alphas)[FIT_NAMES]
+
+
 # -------------------------------------------------------------------- jobs
 
 def qualifying_rows(features: DataFrame, keep: bool = True) -> DataFrame:
