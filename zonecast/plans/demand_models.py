@@ -7,17 +7,19 @@ none by name.  A model of your own needs two plain functions, see :func:`zone_mo
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import FEATURE_COLUMNS, TARGET_COLUMN
 from zonecast.models.trees import Ensemble
-from zonecast.operators.splits import spread_by_zone
+from zonecast.operators.splits import cv_fold_rows, spread_by_zone
 from zonecast.plans.ridge import fit_ridge, predict, prefix_moments
 from zonecast.plans.sequence_model import fit_sequence_models, predict_sequences
 from zonecast.plans.training_data import build_scoring_context
@@ -39,11 +41,19 @@ class DemandModel(NamedTuple):
     ``score(horizon, artifacts, history, as_of)`` returns (zone, gas_date, predicted) for
     horizon rows without null inputs.  ``artifacts`` has (zone, artifact), ``history`` the
     zones' daily features, for models that look back.
+
+    A model that can be tuned lists the settings to try in ``space``.  Its
+    ``fold_errors(rows, trials, fold)`` fits each row of ``trials`` (zone, trial, settings as JSON)
+    to the rows before an expanding fold and returns (zone, trial, rmse) on that fold, and
+    ``with_settings(chosen)`` is the same model with the settings of ``chosen`` (zone, settings).
     """
 
     name: str
     fit: Callable[[DataFrame, bool], DataFrame]
     score: Callable[[DataFrame, DataFrame, DataFrame, dt.date], DataFrame]
+    space: Sequence[dict] = ()
+    fold_errors: Callable[[DataFrame, DataFrame, int], DataFrame] | None = None
+    with_settings: Callable[[DataFrame], DemandModel] | None = None
 
 
 # --------------------------------------------------------------- linear model
@@ -120,17 +130,18 @@ def tree_model(name: str, tuned: DataFrame | None = None) -> DemandModel:
     return DemandModel(name, lambda rows, with_cv: fit_tree_models(rows, [name], with_cv=with_cv, tuned=tuned), score)
 
 
-def zone_model(name: str, fit: Callable[[pd.DataFrame], str],
-               predict_rows: Callable[[str, pd.DataFrame], Sequence[float]]) -> DemandModel:
+def zone_model(name: str, fit: Callable[..., str], predict_rows: Callable[[str, pd.DataFrame], Sequence[float]],
+               space: Sequence[dict] = (), chosen: DataFrame | None = None) -> DemandModel:
     """A model from two functions that see one zone's rows in date order.
 
     ``fit(train_rows)`` returns the fitted model as text, ``predict_rows(text, rows)`` one
-    value per row.  Rows have the six model inputs; train rows also have ``demand_mcm``.
+    value per row.  Rows have the columns of the daily features; train rows also have ``demand_mcm``.
+    With a search ``space``, a list of settings, ``fit`` takes any of these as keyword arguments.
     """
     def fit_group(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("gas_date", ignore_index=True)
         zone, fit_id, m = rows["zone"].iloc[0], int(rows["fit_id"].iloc[0]), int(rows["m"].iloc[0])
-        text = fit(rows[:m])
+        text = fit(rows[:m], **json.loads(rows["settings"].iloc[0] or "{}"))
         asked = rows if fit_id == 0 else rows[m:]
         role = ["validate" if fit_id else "train" if i < m else "test" for i in asked.index]
         return fit_output(zone, name, fit_id, role, asked["gas_date"], asked[TARGET_COLUMN], predict_rows(text, asked),
@@ -139,11 +150,28 @@ def zone_model(name: str, fit: Callable[[pd.DataFrame], str],
     def fit_all(rows: DataFrame, with_cv: bool) -> DataFrame:
         ship_package(rows.sparkSession)
         keyed = rows.join(fit_specs(rows, [name], 0.8, with_cv), "zone").filter(F.col("row_index") < F.col("v_end"))
+        keyed = (keyed.withColumn("settings", F.lit(None).cast("string")) if chosen is None
+                 else keyed.join(chosen.select("zone", "settings"), "zone", "left"))
         return (spread_by_zone(keyed, ["zone", "fit_id"]).groupBy("zone", "fit_id")
                 .applyInPandas(fit_group, FIT_OUTPUT_SCHEMA))
 
+    def try_group(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("gas_date", ignore_index=True)
+        m = int(rows["m"].iloc[0])
+        error = np.asarray(predict_rows(fit(rows[:m], **json.loads(rows["settings"].iloc[0])), rows[m:])) - rows[TARGET_COLUMN][m:]
+        return pd.DataFrame({"zone": rows["zone"][:1], "trial": rows["trial"][:1], "rmse": float(np.sqrt(np.mean(error ** 2)))})
+
+    def fold_errors(rows: DataFrame, trials: DataFrame, fold: int) -> DataFrame:
+        ship_package(rows.sparkSession)
+        one_fold = cv_fold_rows(rows).filter(F.col("fold") == fold)
+        before = F.count_if(F.col("role") == "train").over(Window.partitionBy("zone"))
+        keyed = one_fold.withColumn("m", before).join(trials, "zone")
+        return (spread_by_zone(keyed, ["zone", "trial"]).groupBy("zone", "trial")
+                .applyInPandas(try_group, "zone string, trial int, rmse double"))
+
     return DemandModel(name, fit_all, lambda horizon, artifacts, history, as_of: score_by_zone(
-        horizon, artifacts, predict_rows))
+        horizon, artifacts, predict_rows), space, fold_errors if space else None,
+        (lambda best: zone_model(name, fit, predict_rows, space, best)) if space else None)
 
 
 BUILT_IN = {m.name: m for m in (DemandModel("linear", fit_linear, score_linear), tree_model("gbm"), tree_model("rf"),

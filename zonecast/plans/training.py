@@ -10,9 +10,9 @@ the same fits and a lost executor never retrains a zone another step used.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.plans.demand_models import DemandModel, fit_models, tree_model
@@ -27,6 +27,10 @@ EVALUATION_COLUMNS = ["model", "zone", "rmse_mcm", "mae_mcm", "mape_pct", "train
                       "cv_rmse_std", "trained_at", "train_rows", "test_rows"]
 
 
+# An aggregate of the columns actual and predicted.
+Measure = Callable[[Column, Column], Column]
+
+
 class NoQualifyingZone(RuntimeError):
     """No zone has enough complete feature rows to train on."""
 
@@ -36,6 +40,24 @@ def require_qualifying(rows: DataFrame) -> None:
         raise NoQualifyingZone("no zone has 60 complete feature rows; nothing to train")
 
 
+def measure(pred: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """The caller's own error measures per zone and model, and the number of train and test rows.
+
+    Each measure gets three columns: under its name on test rows, ``train_`` on train rows
+    and ``cv_`` as the mean over the folds.  Nothing is rounded; a measure changes no other column.
+    """
+    parts = (pred.filter(F.col("role") != "model").groupBy("zone", "model", "fit_id", "role")
+             .agg(F.count("*").alias("k"), *[f(F.col("actual"), F.col("predicted")).alias(name) for name, f in measures.items()]))
+
+    def of(role: str, column: str):
+        return F.avg(F.when(F.col("role") == role, F.col(column)))   # one row for test and train, one per fold
+
+    return parts.groupBy("zone", "model").agg(
+        *[of(role, name).alias(f"{part}{name}") for part, role in (("", "test"), ("train_", "train"), ("cv_", "validate"))
+          for name in measures],
+        of("train", "k").cast("int").alias("train_rows"), of("test", "k").cast("int").alias("test_rows"))
+
+
 def evaluate(pred: DataFrame, trained_at: dt.datetime) -> DataFrame:
     """Evaluation rows per zone and model from one table of predictions.
 
@@ -87,15 +109,17 @@ def tuned_settings(rows: DataFrame, method: str, n_trials: int = 30) -> DataFram
 
 def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.datetime | None = None,
                  keep: int = 3, tune: str | None = None, n_trials: int = 30,
-                 models: Sequence[str | DemandModel] | None = None, features: DataFrame | None = None) -> DataFrame:
+                 models: Sequence[str | DemandModel] | None = None, features: DataFrame | None = None,
+                 measures: dict[str, Measure] | None = None) -> DataFrame:
     """Train, evaluate and record one run of ``models`` (built-in names or your own) under ``out_dir``.
 
     Appends evaluations and model versions, stores each model's artefact in a folder
     of its own, which ``artifact_uri`` names, writes the version retention table (newest
     ``keep`` kept, rank 1 current) and the input-importance table.  With ``tune`` ('random' or
     'pruned') the tree models of each zone are first tuned on its training rows
-    and fitted with the winning settings.  ``features`` are daily features to train on in
-    place of those under ``root``.  Returns the evaluations.
+    and fitted with the winning settings; 'space' tunes every model that declares a search space.
+    ``features`` are daily features to train on in place of those under ``root``.
+    ``measures`` add columns of your own error measures.  Returns the evaluations.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     stamp = trained_at.strftime("%Y%m%dT%H%M%S")
@@ -103,13 +127,20 @@ def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.da
     require_qualifying(rows)
     staged = f"{out_dir}/_runs/run={stamp}"
     models = list(models or MODELS)
-    if tune:
+    if tune == "space":
+        from zonecast.plans.search import tuned_models
+        models = tuned_models(models, rows)
+    elif tune:
         tuned_settings(rows, tune, n_trials).write.mode("overwrite").parquet(f"{staged}/tuned")
         tuned = spark.read.parquet(f"{staged}/tuned")
         models = [tree_model(m, tuned) if m in TREE_MODELS else m for m in models]
     fit_models(rows, models).write.mode("overwrite").parquet(f"{staged}/fits")
     fits = spark.read.parquet(f"{staged}/fits")
-    _write_run(evaluate(fits, trained_at), f"{out_dir}/model_evaluations", stamp)
+    evaluations = evaluate(fits, trained_at)
+    if measures:
+        own = measure(fits, measures).drop("train_rows", "test_rows")
+        evaluations = evaluations.join(own, ["zone", "model"])
+    _write_run(evaluations, f"{out_dir}/model_evaluations", stamp)
 
     # zone names may hold characters that paths cannot
     folder = F.concat(F.regexp_replace("zone", "[^A-Za-z0-9_.-]", "_"), F.lit("-"), F.lower(F.hex(F.xxhash64("zone"))))
@@ -123,7 +154,7 @@ def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.da
     versions = spark.read.parquet(f"{out_dir}/model_versions").drop("run")
     version_retention(versions, keep).write.mode("overwrite").parquet(f"{staged}/version_status")
     importance_rows(fits).write.mode("overwrite").parquet(f"{staged}/feature_importance")
-    return spark.read.parquet(f"{out_dir}/model_evaluations").filter(F.col("run") == stamp).drop("run")
+    return spark.read.option("mergeSchema", True).parquet(f"{out_dir}/model_evaluations").filter(F.col("run") == stamp).drop("run")
 
 
 def _write_run(df: DataFrame, table_dir: str, stamp: str, *partitions: str) -> None:
