@@ -13,7 +13,6 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,6 +27,7 @@ from zonecast.llm.common import read_table
 from zonecast.session import ship_package
 
 SPACE = "▁"         # stands for a space in pieces
+NUMERALS = r"\d_²³¹¼-¾"   # word characters that stand beside punctuation
 KNOWN_WORDS = 500_000    # words whose ids a task remembers before it starts over
 KNOWN_PAIRS = 5_000_000  # checked pairs of neighbours, likewise
 TEXTS_AT_ONCE = 2_000
@@ -81,8 +81,14 @@ class PieceCoder(dict):
         # no merge joins characters that are neighbours in no piece, so texts can be cut between them
         neighbours = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.neighbours = np.array(sorted((ord(a) << 32) + ord(b) for a, b in neighbours) + [1 << 62])
-        joined = any(pair[1] == SPACE != pair[0] for pair in neighbours)
-        self.words = re.compile("(?s:.+)" if joined else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
+        letter = re.compile(rf"[^\W{NUMERALS}]").match
+        if any(b == SPACE != a for a, b in neighbours):
+            words = "(?s:.+)"
+        elif any(bool(letter(a)) != bool(letter(b)) for a, b in neighbours if a != SPACE):
+            words = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+        else:
+            words = rf"{SPACE}*[^\W{NUMERALS}]+|{SPACE}*(?:[^\w{SPACE}]|[{NUMERALS}])+|{SPACE}+"
+        self.words = re.compile(words).findall
         self.forget_pairs()
 
     def piece_id(self, piece: str) -> int:
@@ -230,26 +236,44 @@ def coder_of(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
+def encode_texts(model: bytes, texts: pa.Array) -> pa.ListArray:
+    """The ids of every text of an Arrow column."""
+    ids = [x for at in range(0, len(texts), TEXTS_AT_ONCE)
+           for x in coder_of(model).encode_batch(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def decode_ids(model: bytes, ids: pa.Array) -> pa.StringArray:
+    """The text of every list of ids of an Arrow column."""
+    return pa.array([text for at in range(0, len(ids), TEXTS_AT_ONCE)
+                     for text in coder_of(model).decode_batch(ids.slice(at, TEXTS_AT_ONCE))], pa.string())
+
+
 def encoder(spark: SparkSession, model_file: str) -> tuple:
-    """Column functions (encode, decode) for a model file: text to an array of ids, and back to text."""
+    """Column functions (encode, decode, both) for a model file: text to ids, ids to text, and text to both as a struct.
+
+    Where a query needs ids and decoded text, ``both`` encodes once; Spark would repeat
+    ``encode`` inside ``decode``.
+    """
     ship_package(spark)
     with open(model_file, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())   # a fixed file of under a MB
 
-    def parts(column: pa.Array) -> Iterator[pa.Array]:
-        return (column.slice(at, TEXTS_AT_ONCE) for at in range(0, len(column), TEXTS_AT_ONCE))
-
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [x for part in parts(texts) for x in coder_of(model.value).encode_batch(part.to_pylist())]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        return encode_texts(model.value, texts)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([text for part in parts(ids) for text in coder_of(model.value).decode_batch(part)], pa.string())
+        return decode_ids(model.value, ids)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(model.value, texts)
+        return pa.StructArray.from_arrays([ids, decode_ids(model.value, ids)], ["ids", "decoded"])
 
-    return encode, decode
+    return encode, decode, both
 
 
 def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -259,9 +283,8 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", i
     model lacks become their bytes.  Repeated rows keep a row each; other columns are not
     returned; an empty table gives an empty result.
     """
-    encode, decode = encoder(docs.sparkSession, model_file)
-    return (docs.select(F.col(id_col), encode(F.col(text_col)).alias("ids"))
-            .withColumn("decoded", decode(F.col("ids"))))
+    both = encoder(docs.sparkSession, model_file)[2]
+    return docs.select(F.col(id_col), both(F.col(text_col)).alias("_coded")).select(id_col, "_coded.ids", "_coded.decoded")
 
 
 def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
