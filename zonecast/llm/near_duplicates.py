@@ -173,13 +173,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                          max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id (then text hash) of every group, with its own columns."""
+    """The document with the smallest id (then text hash) of every group, with its own columns, whatever their names.
+
+    Null and empty texts form a group like any other, and of repeated rows one stays.  A
+    null id comes last in its group.  An empty table stays empty.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_bits)
-    first = F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("_id"),
-                           F.col("text_hash").alias("_hash")))
-    chosen = groups.groupBy("root").agg(first.alias("c")).select("c._id", "c._hash")
-    return (docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")))
-            .dropDuplicates(["_id", "_hash"]).drop("_id", "_hash"))
+    first = F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("first_id"),
+                           F.col("text_hash").alias("first_hash")))
+    chosen = groups.groupBy("root").agg(first.alias("c")).select("c.first_id", "c.first_hash")
+    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_col].alias("id"),
+                      F.xxhash64(docs[text_col]).alias("hash"))
+    return (own.join(chosen, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("hash") == F.col("first_hash")))
+            .dropDuplicates(["first_id", "first_hash"]).select("doc.*"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

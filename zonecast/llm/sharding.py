@@ -10,6 +10,7 @@ small documents and new shards come out within a small document of their capacit
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -126,14 +127,16 @@ def rewrite_shards(docs: DataFrame, assignment: DataFrame, old_paths: dict[int,
     without ``keep_id``.  Changed shards, and those without a path in ``old_paths``, go to
     ``out/shard=N``, each in one or more files in slot order.  Returns the new listing
     (shard, path, rewritten), in which an unchanged shard keeps its path.  Nothing old
-    is removed, so readers move over by taking the listing.
+    is removed, so readers move over by taking the listing.  Columns of ``docs`` named
+    ``shard`` or ``slot`` are replaced, all others stay; nulls and repeated rows are written as they are.
     """
     touched = (assignment.where(F.col("old_shard") != F.col("shard"))
                .select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct())
     used = {r["shard"] for r in assignment.select("shard").distinct().collect()}   # at most one row per shard
     changed = {r["shard"] for r in touched.collect()} | used - set(old_paths)
     places = assignment.where(F.col("shard").isin(sorted(changed))).select(F.col(id_col).alias("_id"), "shard", "slot")
-    (docs.join(places, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id", *[] if keep_id else [id_col])
+    docs = docs.drop("shard", "slot")
+    (docs.join(places, docs[id_col].eqNullSafe(places["_id"])).drop(places["_id"]).drop(*[] if keep_id else [id_col])
      .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")   # a large shard spreads over tasks
      .write.partitionBy("shard").option("compression", "zstd").parquet(out))
     listing = [(s, f"{out}/shard={s}" if s in changed else old_paths[s], s in changed) for s in sorted(used)]
@@ -145,16 +148,17 @@ def shard_documents(spark: SparkSession, root: str, n_old: int = 16, n_shards: i
 
     Writes the new shards and describes every document as it is read back from them.
     """
-    docs = read_table(spark, root, "documents")
+    docs = read_table(spark, root, "documents").drop("shard", "slot")
+    row = f"row_{uuid.uuid4().hex}"   # no column of the table has this name
     schema = docs.withColumns({"slot": F.lit(0).cast("long"), "shard": F.lit(0)}).schema
-    docs = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))   # ids may repeat
+    docs = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(row))   # ids may repeat
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size = (F.octet_length(body).cast("long") + DOC_OVERHEAD).alias("size")
     old_shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_old)).cast("int").alias("old_shard")
-    placed = stage(reshard(docs.select("_row", "doc_id", size, old_shard), n_old,
+    placed = stage(reshard(docs.select(F.col(row).alias("row"), "doc_id", size, old_shard), n_old,
                            lambda total: equal_capacities(total, n_shards)), "sharding_places")
     out = job_folder(spark, "shards")
-    rewrite_shards(docs, placed, {}, out, "_row", keep_id=False)
+    rewrite_shards(docs, placed.withColumnRenamed("row", row), {}, out, row, keep_id=False)
     return spark.read.schema(schema).parquet(out).select(
         "doc_id", size, F.crc32(body).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), old_shard)
