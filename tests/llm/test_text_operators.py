@@ -238,6 +238,31 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mix_documents(empty).count() == 0 and mixing.mixed_corpus(empty).count() == 0
 
 
+@pytest.mark.parametrize("step", [None, 1])
+def test_every_part_of_the_mix_holds_the_sources_in_proportion(spark, monkeypatch, step):
+    if step:   # points that all fall into the first source's share, as if there were no schedule
+        monkeypatch.setattr(mixing, "STEP", step)
+    rng = random.Random(1)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=8)), rng.choice("xyz")) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = [r["source"] for r in mixing.mixed_corpus(docs, block_tokens=8).collect()]
+    tenth = len(mix) // 10
+    worst = max(abs(mix[i:i + tenth].count(s) / tenth - mix.count(s) / len(mix)) for i in range(0, 10 * tenth, tenth) for s in "xyz")
+    assert worst > 0.3 if step else worst < 0.05
+
+
+def test_columns_may_have_any_name(spark, docs, scratch_dir):
+    for name in ("_id", "_hash", "_copies", "_source", "shard", "slot", "_row", "id", "hash", "doc", "size"):
+        docs = docs.withColumn(name, F.lit("own"))
+    docs.write.parquet(f"{scratch_dir}/clashing/documents.parquet")
+    assert sharding.shard_documents(spark, f"{scratch_dir}/clashing").count() == docs.count()
+    result = corpus_pipeline.run(spark, f"{scratch_dir}/clashing")
+    assert result.count() > 0 and result.where("decoded is null").count() == 0
+    for job in (near_duplicates.drop_near_duplicates, mixing.mixed_corpus, quality.keep_good):
+        kept = job(docs)
+        assert kept.columns == docs.columns and kept.select("_hash", "slot", "doc").distinct().count() == 1
+
+
 def test_neighbours_match_exact_search(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 32)) * rng.uniform(0.5, 2, (400, 1))

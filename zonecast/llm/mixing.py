@@ -5,7 +5,9 @@ equal token count.  A schedule of slots decides which source supplies the next
 block: the points of a golden-ratio sequence fall into the sources' cumulative
 shares of [0, 1), so any stretch of the mix holds the sources in nearly exact
 proportion.  The r-th slot of a source takes its r-th block, starting over after
-the last block.  All steps are DataFrame operations.
+the last block.  A mixed corpus is written in the order of its slots, so a model that
+reads it from the start sees the sources in proportion all the way.  All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -113,8 +115,8 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row per input row: the id, ``text_hash``, ``source``, ``size``
     (words), ``source_size``, ``target`` (its source's), ``taken`` (words that
-    scheduled blocks take, repeats counted) and ``copies`` (how often the block
-    with the document's first word is scheduled, for consumers of whole documents).
+    scheduled blocks take, repeats counted) and ``slots`` (the slots of the block with the
+    document's first word, in order: where whole copies of it stand in the mix).
 
     A null text has no words and is never taken; a null source is a source of its
     own, last in order.  Repeated rows count as rows of their own.  A document longer
@@ -136,7 +138,7 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     placed = placed.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
 
     times = (block_schedule(targets, block_tokens)
-             .groupBy("source_rank", "block").agg(F.count("*").alias("times")))
+             .groupBy("source_rank", "block").agg(F.count("*").alias("times"), F.sort_array(F.collect_list("slot")).alias("slots")))
     first, last = F.col("start"), F.col("start") + F.col("size")
     pieces = (placed.where(F.col("size") > 0)
               .select("source_rank", "start", "size",
@@ -147,32 +149,38 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     taken = (pieces.join(times, ["source_rank", "block"])
              .groupBy("source_rank", "start")
              .agg(F.sum(tokens * F.col("times")).alias("_taken"),
-                  F.max(F.when(F.col("block") == F.floor(first / block_tokens), F.col("times"))).alias("_copies"))
+                  F.max(F.when(F.col("block") == F.floor(first / block_tokens), F.col("slots"))).alias("_slots"))
              .withColumn("_words", F.lit(True)))
     return (placed.withColumn("_words", F.col("size") > 0)
             .join(taken, ["source_rank", "start", "_words"], "left")
             .select(F.col("id").alias(id_col), "text_hash", "source", "size", "source_size", "target",
                     F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"),
-                    F.coalesce("_copies", F.lit(0)).cast("long").alias("copies")))
+                    F.coalesce("_slots", F.array().cast("array<long>")).alias("slots")))
 
 
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
-    """The documents themselves, each repeated as often as the mix schedules it; options as in mix_documents."""
+    """The documents themselves, each at its slots of the mix and in their order; options as in mix_documents.
+
+    Null and empty texts have no words and are left out.  Rows equal in id, source and text
+    get the same number of copies, their mean, rounded.  All columns stay, whatever their
+    names.  An empty table stays empty.
+    """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     source_col = options.get("source_col", "source")
-    # rows equal in id, source and text share their copies evenly, rounded
-    per_text = (mix_documents(docs, **options).groupBy(id_col, "text_hash", "source")
-                .agg(F.round(F.avg("copies")).cast("long").alias("_copies")).where(F.col("_copies") > 0)
-                .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"),
-                        "_copies"))
-    return (docs.join(per_text, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-                      & F.col(source_col).eqNullSafe(F.col("_source")))
-            .select(*[docs[c] for c in docs.columns],
-                    F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_nth"))
-            .drop("_nth"))
+    placed = (mix_documents(docs, **options).groupBy(F.col(id_col).alias("own_id"), F.col("text_hash").alias("own_hash"),
+                                                     F.col("source").alias("own_source"))
+              .agg(F.round(F.avg(F.size("slots"))).cast("int").alias("copies"), F.max("slots").alias("slots"))
+              .where(F.col("copies") > 0))
+    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_col].alias("id"),
+                      docs[source_col].alias("source"), F.xxhash64(docs[text_col]).alias("hash"))
+    slots = F.slice("slots", F.lit(1), F.col("copies"))
+    return (own.join(placed, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash"))
+                     & F.col("source").eqNullSafe(F.col("own_source")))
+            .select("doc", "hash", F.explode(slots).alias("slot"))
+            .repartitionByRange("slot", "hash").sortWithinPartitions("slot", "hash").select("doc.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document of the folder's documents table."""
     mixed = mix_documents(read_table(spark, root, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot"))
