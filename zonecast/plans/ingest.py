@@ -27,7 +27,7 @@ from zonecast.sources.payloads import (
     WEATHER_CHECKS_CTE as _WEATHER_CHECKS_CTE, WEATHER_HOURS_CTE as _WEATHER_HOURS_CTE,
     grid_observations, grid_payload_usable, grid_rejects, payload_daily_rows, weather_hours, weather_rejects,
 )
-from zonecast.session import materialize
+from zonecast.session import job_folder, materialize
 from zonecast.sources.tables import SCHEMAS, read_table
 
 GRID_KEY = ["zone", "applicable_at", "data_item"]
@@ -312,9 +312,35 @@ def version_retention(versions: DataFrame, keep: int = 3) -> DataFrame:
                          (F.col("rank") == 1).alias("is_current"))
 
 
-def model_version_retention(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
-    """Every saved model version ranked per zone and model: keep the newest three, expire the rest."""
-    return version_retention(read_table(spark, root, "model_versions"), keep)
+def archive_versions(status: DataFrame, archive_dir: str) -> None:
+    """Add the versions that a retention table expires to an archive, unless they are in it already.
+
+    Other columns, the artefact itself for instance, are kept with them.
+    """
+    spark = status.sparkSession
+    done = committed_versions(spark, archive_dir)
+    expired = status.filter(F.col("action") == "expire").drop("rank", "action", "is_current")
+    if done:
+        expired = expired.join(spark.read.parquet(archive_dir).select("artifact_uri"), "artifact_uri", "left_anti")
+    write_version(expired, archive_dir, max(done, default=0) + 1)
+
+
+def listed_versions(versions: DataFrame, archive_dir: str) -> DataFrame:
+    """The saved versions that are not archived."""
+    spark = versions.sparkSession
+    if not committed_versions(spark, archive_dir):
+        return versions
+    return versions.join(spark.read.parquet(archive_dir).select("artifact_uri"), "artifact_uri", "left_anti")
+
+
+def model_version_retention(spark: SparkSession, root: str, keep: int = 3, archive_dir: str | None = None) -> DataFrame:
+    """Every saved model version ranked per zone and model: keep the newest three, expire and archive the rest.
+
+    The archive gets a row per expired version; by default it lies below the checkpoint folder.
+    """
+    status = version_retention(read_table(spark, root, "model_versions"), keep)
+    archive_versions(status, archive_dir or job_folder(spark, "version_archive"))
+    return status
 
 
 MODEL_VERSION_RETENTION_SQL = """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zonecast.plans.demand_models import DemandModel, fit_models, tree_model
 from zonecast.plans.features import daily_features
-from zonecast.plans.ingest import version_retention
+from zonecast.plans.ingest import archive_versions, listed_versions, version_retention
 from zonecast.plans.ridge import qualifying_rows
 from zonecast.plans.trees import TREE_MODELS, importance_rows
 
@@ -115,7 +115,8 @@ def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.da
 
     Appends evaluations and model versions, stores each model's artefact in a folder
     of its own, which ``artifact_uri`` names, writes the version retention table (newest
-    ``keep`` kept, rank 1 current) and the input-importance table.  With ``tune`` ('random' or
+    ``keep`` kept, rank 1 current), copies expired artefacts to ``model_archive``, where they leave the
+    listing of versions, and writes the input-importance table.  With ``tune`` ('random' or
     'pruned') the tree models of each zone are first tuned on its training rows
     and fitted with the winning settings; 'space' tunes every model that declares a search space.
     ``features`` are daily features to train on in place of those under ``root``.
@@ -151,8 +152,11 @@ def run_training(spark: SparkSession, root: str, out_dir: str, trained_at: dt.da
                       F.col("model").alias("kind"), "folder"))
     _write_run(stored, f"{out_dir}/model_artifacts", stamp, "kind", "folder")
     _write_run(stored.drop("artifact", "kind", "folder"), f"{out_dir}/model_versions", stamp)
-    versions = spark.read.parquet(f"{out_dir}/model_versions").drop("run")
+    archive = f"{out_dir}/model_archive"
+    versions = listed_versions(spark.read.parquet(f"{out_dir}/model_versions").drop("run"), archive)
     version_retention(versions, keep).write.mode("overwrite").parquet(f"{staged}/version_status")
+    artifacts = spark.read.parquet(f"{out_dir}/model_artifacts").select("artifact_uri", "artifact")
+    archive_versions(spark.read.parquet(f"{staged}/version_status").join(artifacts, "artifact_uri"), archive)
     importance_rows(fits).write.mode("overwrite").parquet(f"{staged}/feature_importance")
     return spark.read.option("mergeSchema", True).parquet(f"{out_dir}/model_evaluations").filter(F.col("run") == stamp).drop("run")
 
