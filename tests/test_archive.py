@@ -12,8 +12,8 @@ from zonecast.sources.tables import read_table
 
 def test_expired_versions_are_archived_once(spark):
     archive = tempfile.mkdtemp(prefix="archive-") + "/versions"
-    versions = read_table(spark, data_dir("sf0.001"), "model_versions")
-    status = ingest.model_version_retention(spark, data_dir("sf0.001"), archive_dir=archive)
+    versions = read_table(spark, data_dir(), "model_versions")
+    status = ingest.model_version_retention(spark, data_dir(), archive_dir=archive)
     expired = status.filter("action = 'expire'").count()
     assert 0 < expired < status.count()
     ingest.archive_versions(status, archive)
@@ -26,7 +26,7 @@ def test_expired_versions_are_archived_once(spark):
 def test_training_runs_archive_old_artefacts(spark):
     out = tempfile.mkdtemp(prefix="runs-")
     for day in range(1, 4):
-        training.run_training(spark, data_dir("sf0.01"), out, dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc), keep=2,
+        training.run_training(spark, data_dir(), out, dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc), keep=2,
                               models=["linear"])
     artifacts, archive = spark.read.parquet(f"{out}/model_artifacts"), spark.read.parquet(f"{out}/model_archive")
     zones = artifacts.select("zone").distinct().count()

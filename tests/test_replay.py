@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from conftest import assert_same_rows, data_dir, rows_of
 from pyspark.sql import functions as F
 
 from zonecast.plans.features import build_daily_features, build_horizon_features
-from zonecast.plans.replay import build_weekly_replay, replay_weekly_forecasts
+from zonecast.plans.replay import build_weekly_replay, replay_weekly_forecasts, with_ranges
 from zonecast.plans.ridge import predict, qualifying_rows, zone_fit
 from zonecast.sources.tables import empty_table, read_table
 
@@ -69,3 +70,21 @@ def test_each_day_is_forecast_from_the_sunday_before(replayed):
 def test_empty_tables_give_no_rows(spark):
     tables = [empty_table(spark, t) for t in ("gas_readings", "weather", "weather_payloads")]
     assert build_weekly_replay(*tables, LAST).count() == 0
+
+
+def test_ranges_come_from_errors_known_at_the_cutoff(spark, replayed):
+    ranged = with_ranges(spark.createDataFrame(replayed.astype(object).where(replayed.notna(), None), (
+        "zone string, cutoff date, gas_date date, lead_days int, hdd double, avg_wind_ms double, predicted double, "
+        "actual double, error double"))).toPandas().set_index(["zone", "gas_date"])
+    assert len(ranged) == len(replayed) and ranged["lower_mcm"].notna().any()
+    for row in replayed.itertuples():
+        past = replayed[(replayed["zone"] == row.zone) & (replayed["lead_days"] == row.lead_days)
+                        & (replayed["gas_date"] < row.cutoff)]["error"].dropna()
+        own = ranged.loc[(row.zone, row.gas_date)]
+        assert own["n_errors"] == len(past)
+        if len(past) < 10:
+            assert np.isnan(own["lower_mcm"]) and np.isnan(own["upper_mcm"]) and own["inside"] is None
+        else:
+            low, high = row.predicted - np.quantile(past, 0.9), row.predicted - np.quantile(past, 0.1)
+            assert (own["lower_mcm"], own["upper_mcm"]) == pytest.approx((low, high))
+            assert own["inside"] == (low <= row.actual <= high) if not np.isnan(row.actual) else own["inside"] is None

@@ -22,7 +22,7 @@ from zonecast.operators.latest import latest_per_key
 from zonecast.operators.splits import MIN_TRAIN_ROWS, spread_by_zone
 from zonecast.plans.features import DEFAULT_AS_OF, _as_date, with_model_inputs
 from zonecast.plans.ridge import ALPHAS, FIT_SCHEMA, predict, solve_blocks
-from zonecast.session import ship_package
+from zonecast.session import materialize, ship_package
 from zonecast.sources.payloads import weather_hours
 from zonecast.sources.tables import read_table
 
@@ -147,3 +147,38 @@ def replay_weekly_forecasts(spark: SparkSession, root: str, as_of: dt.date | str
     """Seven-day forecasts as they would have been made each Sunday, from rows loaded by then, with their errors."""
     return build_weekly_replay(read_table(spark, root, "gas_readings"), read_table(spark, root, "weather"),
                                read_table(spark, root, "weather_payloads"), _as_date(as_of))
+
+
+# ------------------------------------------------------------------- ranges
+
+MIN_ERRORS = 10
+
+
+def with_ranges(replayed: DataFrame, share: float = 0.8) -> DataFrame:
+    """Add to each replayed forecast the range that held ``share`` of its zone's earlier errors at the same lead.
+
+    Only errors of days before the forecast's cut-off are used, since later ones were not
+    known yet; with fewer than ten there is no range.
+    """
+    weeks = Window.partitionBy("zone", "lead_days").orderBy(F.unix_date("cutoff").cast("long"))
+    # the last day of a week's forecast is the next cut-off itself, so its error is known a week later
+    known = [weeks.rangeBetween(Window.unboundedPreceding, -7 * n) for n in (1, 2)]
+
+    def past(aggregate):
+        return F.when(F.col("lead_days") < FORECAST_DAYS, aggregate.over(known[0])).otherwise(aggregate.over(known[1]))
+
+    low, high = (1 - share) / 2, (1 + share) / 2
+    ranged = replayed.withColumns({"n_errors": past(F.count("error")), "low": past(F.percentile("error", F.lit(low))),
+                                   "high": past(F.percentile("error", F.lit(high)))})
+    enough = F.col("n_errors") >= MIN_ERRORS
+    return (ranged.withColumns({"lower_mcm": F.when(enough, F.col("predicted") - F.col("high")),
+                                "upper_mcm": F.when(enough, F.col("predicted") - F.col("low"))})
+            .withColumn("inside", (F.col("lower_mcm") <= F.col("actual")) & (F.col("actual") <= F.col("upper_mcm")))
+            .withColumn("inside", F.when(F.col("actual").isNotNull() & F.col("lower_mcm").isNotNull(), F.col("inside")))
+            .select("zone", "cutoff", "gas_date", "lead_days", "predicted", "lower_mcm", "upper_mcm", "n_errors", "actual",
+                    "inside"))
+
+
+def forecast_ranges(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekly seven-day forecasts with an 80% range learned from the errors of earlier weeks."""
+    return with_ranges(materialize(replay_weekly_forecasts(spark, root, as_of)))

@@ -213,14 +213,18 @@ WHERE avg_t2m IS NOT NULL AND demand_mcm IS NOT NULL
 """
 
 
+def trend_lines(pairs: DataFrame) -> DataFrame:
+    """Least-squares line of demand on degree days per zone, for zones with over five days and any difference between them."""
+    return (pairs.groupBy("zone")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("hdd").alias("_lo"), F.max("hdd").alias("_hi"),
+                 F.regr_slope("demand_mcm", "hdd").alias("slope"),
+                 F.regr_intercept("demand_mcm", "hdd").alias("intercept"))
+            .filter((F.col("_n") > 5) & (F.col("_lo") < F.col("_hi"))))
+
+
 def hdd_demand_trend(spark: SparkSession, root: str, points: int = 100) -> DataFrame:
     """Least-squares demand-on-HDD line per zone, sampled at evenly spaced HDD points."""
-    pairs = hdd_vs_demand(spark, root)
-    fit = (pairs.groupBy("zone")
-           .agg(F.count(F.lit(1)).alias("_n"), F.min("hdd").alias("_lo"), F.max("hdd").alias("_hi"),
-                F.regr_slope("demand_mcm", "hdd").alias("slope"),
-                F.regr_intercept("demand_mcm", "hdd").alias("intercept"))
-           .filter((F.col("_n") > 5) & (F.col("_lo") < F.col("_hi"))))
+    fit = trend_lines(hdd_vs_demand(spark, root))
     pt = F.col("point")
     return (fit.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("hdd", F.col("_lo") + pt * (F.col("_hi") - F.col("_lo")) / (points - 1))
