@@ -60,6 +60,20 @@ def test_flow_matches_exhaustive_search():
         sharding.min_cost_flow([5], [4])
 
 
+def test_equal_prices_need_no_search():
+    rng = random.Random(6)
+    for _ in range(200):
+        supply = [rng.randrange(9) for _ in range(rng.randrange(1, 6))]
+        capacity = sharding.equal_capacities(sum(supply) + rng.randrange(3), rng.randrange(1, 7))
+        general, direct = sharding.min_cost_flow(supply, capacity), sharding.fewest_moves(supply, capacity)
+        for flow in (general, direct):
+            assert [sum(v for (a, _), v in flow.items() if a == i) for i in range(len(supply))] == supply
+            assert all(sum(v for (_, b), v in flow.items() if b == j) <= c for j, c in enumerate(capacity))
+        assert sum(v for (a, b), v in direct.items() if a != b) == sum(v for (a, b), v in general.items() if a != b)
+    many = sharding.fewest_moves([rng.randrange(10**9) for _ in range(20_000)], [10**9] * 20_000)
+    assert len(many) < 60_000
+
+
 def test_resharding_places_every_row_once(spark, docs, empty):
     def sized(table):
         return table.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),

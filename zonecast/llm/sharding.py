@@ -1,9 +1,10 @@
 """Resharding with the fewest moved bytes, as a minimum-cost flow between old and new shards.
 
 The flow problem has one source node per old shard (its bytes) and one sink per new
-shard (its capacity); bytes that stay where they are cost nothing.  It is as small as
-the number of shards squared and is solved on the Spark driver.  Its solution says how
-many bytes go from each old shard to each new one.  Documents of an old shard are laid
+shard (its capacity); bytes that stay where they are cost nothing.  It is solved on the
+Spark driver: where every move costs the same, each shard keeps what fits and what is left
+over fills the room of others in one pass, so thousands of shards are planned at once;
+other prices take a general solver.  The solution says how many bytes go from each old shard to each new one.  Documents of an old shard are laid
 out from the largest to the smallest, the part that stays first, so the cuts fall among
 small documents and new shards come out within a small document of their capacity.
 """
@@ -73,6 +74,28 @@ def min_cost_flow(supply: Sequence[int], capacity: Sequence[int],
     return {k: v for k, v in sorted(flow.items()) if v > 0}
 
 
+def fewest_moves(supply: Sequence[int], capacity: Sequence[int]) -> dict[tuple[int, int], int]:
+    """The minimum-cost flow for :func:`move_cost`, in time proportional to the number of shards.
+
+    Bytes beyond a shard's own capacity have to move whatever is done, and no others do.
+    """
+    if sum(capacity) < sum(supply):
+        raise ValueError(f"capacities hold {sum(capacity)} bytes, the shards have {sum(supply)}")
+    flow = {(i, i): kept for i, kept in enumerate(map(min, supply, capacity)) if kept}
+    rooms = ((j, c - flow.get((j, j), 0)) for j, c in enumerate(capacity))
+    j, room = next(rooms, (0, 0))
+    for i, amount in enumerate(supply):
+        rest = amount - flow.get((i, i), 0)
+        while rest:
+            if not room:
+                j, room = next(rooms)
+                continue
+            sent = min(rest, room)
+            flow[i, j] = sent
+            rest, room = rest - sent, room - sent
+    return flow
+
+
 def equal_capacities(total: int, n_shards: int) -> list[int]:
     """Capacities at most one byte apart that hold exactly ``total`` bytes."""
     return [total // n_shards + (i < total % n_shards) for i in range(n_shards)]
@@ -91,13 +114,12 @@ def reshard(rows: DataFrame, n_old: int, capacities: Callable[[int], Sequence[in
     found = {r["old_shard"]: (r["bytes"], r["n"]) for r in rows.groupBy("old_shard").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}   # one row per old shard
     supply = [found.get(i, (0, 0))[0] for i in range(n_old)]
-    flow = min_cost_flow(supply, capacities(sum(supply)), cost)
-    cuts = []
-    for i in range(n_old):
-        parts, upto = sorted(((j != i, j, amount) for (a, j), amount in flow.items() if a == i)), 0
-        for _, j, amount in parts:
-            cuts.append((i, upto, upto + amount, j))
-            upto += amount
+    new = capacities(sum(supply))
+    flow = fewest_moves(supply, new) if cost is move_cost else min_cost_flow(supply, new, cost)
+    cuts, upto = [], [0] * n_old
+    for i, _, j in sorted((i, j != i, j) for i, j in flow):   # what stays comes first
+        cuts.append((i, upto[i], upto[i] + flow[i, j], j))
+        upto[i] += flow[i, j]
     spark = rows.sparkSession
     plan = (spark.createDataFrame(cuts, "old_shard int, low long, high long, shard int")
             .groupBy(F.col("old_shard").alias("_old")).agg(F.sort_array(F.collect_list(F.struct("high", "shard"))).alias("_cuts")))
