@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -234,31 +235,43 @@ class WordBpe(dict):
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), self.tokens.take(ids.flatten())), " ")
 
 
+@lru_cache(maxsize=1)
+def coder_of(definition: str) -> WordBpe:
+    """The coder for a tokenizer file's text; tasks that run in the same Python process share it and its words."""
+    return WordBpe(definition)
+
+
+def encode_texts(definition: str, texts: pa.Array) -> pa.ListArray:
+    """The ids of every text of an Arrow column."""
+    ids = [x for at in range(0, len(texts), TEXTS_AT_ONCE)
+           for x in coder_of(definition).encode_batch(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def encoder(spark: SparkSession, tokenizer_file: str) -> tuple:
-    """Column functions (encode, decode) for a tokenizer file: text to an array of ids, and back to text."""
+    """Column functions (encode, decode, both) for a tokenizer file: text to ids, ids to text, and text to both as a struct.
+
+    Where ids and decoded text are needed, ``both`` encodes once; Spark would repeat ``encode`` inside ``decode``.
+    """
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())   # a fixed file of a few MB
-    ready: list[WordBpe] = []
-
-    def coder() -> WordBpe:
-        if not ready:
-            ready.append(WordBpe(definition.value))
-        return ready[0]
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own = coder()
-        ids = [x for at in range(0, len(texts), TEXTS_AT_ONCE)
-               for x in own.encode_batch(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        return encode_texts(definition.value, texts)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return coder().decode_batch(ids)
+        return coder_of(definition.value).decode_batch(ids)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(definition.value, texts)
+        return pa.StructArray.from_arrays([ids, coder_of(definition.value).decode_batch(ids)], ["ids", "decoded"])
 
-    return encode, decode
+    return encode, decode, both
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -267,9 +280,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
     Null and empty texts have no ids and decode to an empty text.  Repeated rows keep a
     row each; other columns are not returned; an empty table gives an empty result.
     """
-    encode, decode = encoder(docs.sparkSession, tokenizer_file)
-    return (docs.select(F.col(id_col), encode(F.col(text_col)).alias("ids"))
-            .withColumn("decoded", decode(F.col("ids"))))
+    both = encoder(docs.sparkSession, tokenizer_file)[2]
+    return docs.select(F.col(id_col), both(F.col(text_col)).alias("_coded")).select(id_col, "_coded.ids", "_coded.decoded")
 
 
 def digests(encoded: DataFrame) -> DataFrame:

@@ -173,7 +173,10 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
+    """The documents that no rule rejects, with their own columns, whatever their names.
+
+    A null text counts as empty.  Repeated rows are judged alike; an empty table stays empty.
+    """
     marked = docs.withColumn("_text", F.col(text_col))
     return judge(marked.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "_text"), rules,
                  text_col="_text").where("kept").select("doc.*")
