@@ -3,15 +3,22 @@
 Winners have row number (or rank) 1 in a window per key.  Spark applies that limit on
 each partition before the shuffle as well, so repeated keys and exact duplicates
 collapse early and a hot key never lands whole in one task.
+
+That limit sorts and shuffles every row.  In a large table of which few keys have several
+rows, ``latest_in_table`` first finds these keys by their hashes and leaves all other rows
+where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+FILTER_WORDS = 1 << 21   # 64 bits each; a power of two
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys``: the one that is largest by ``order``.
@@ -24,6 +31,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
 
 
+def latest_in_table(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows of ``latest_per_key``, without moving those whose key occurs once.
+
+    Only key hashes are shuffled to count them.  The repeated ones set three bits each in a
+    broadcast filter of fixed size.  It misses none of them; a single row that it takes for a
+    repeated one just goes through the ranking too.
+    """
+    def bits() -> Column:
+        return reduce(Column.bitwiseOR, [F.expr(f"shiftleft(1L, cast(shiftright(_hash, {n}) & 63 AS int))") for n in (40, 46, 52)])
+
+    word = F.expr(f"_hash & {FILTER_WORDS - 1}L")
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))   # a fixed count, so that hash tables stay small
+    repeated = hashed.select("_hash").repartition(parts, "_hash").groupBy("_hash").agg(F.count("*").alias("rows")).filter("rows > 1")
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits()).alias("_bits"))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    several = F.coalesce(F.col("_bits").bitwiseAND(bits()) == bits(), F.lit(False))
+    return (marked.filter(~several).select(*df.columns)
+            .unionByName(latest_per_key(marked.filter(several).select(*df.columns), keys, order)))
+
+
 def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Rows that come first per ``keys`` in the given sort order, ties all kept."""
     place = F.rank().over(Window.partitionBy(*keys).orderBy(*order))

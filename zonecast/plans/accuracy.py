@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import gas_day, valid_day, yyyymmdd
 from zonecast.functions.metrics import error_metrics
-from zonecast.operators.latest import latest_per_key
+from zonecast.operators.latest import latest_in_table
 from zonecast.sources.tables import read_table
 
 # percentile_approx accuracy: relative rank error 1/QUANTILE_ACCURACY.
@@ -120,8 +120,8 @@ def demand_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_weather(weather: DataFrame) -> DataFrame:
     """One row per (run_date, location, step_hours): latest load, then larger values, nulls last."""
-    return latest_per_key(weather, ["run_date", "location", "step_hours"],
-                          ["created_at", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"])
+    return latest_in_table(weather, ["run_date", "location", "step_hours"],
+                           ["created_at", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"])
 
 
 def weather_forecast_skill(spark: SparkSession, root: str) -> DataFrame:
