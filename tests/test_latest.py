@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from zonecast.operators.latest import latest_in_table, latest_per_key
+from zonecast.operators.partitioned import merge_latest
 
 
 def test_single_rows_of_a_table_are_not_ranked(spark):
@@ -11,6 +12,14 @@ def test_single_rows_of_a_table_are_not_ranked(spark):
     assert latest_in_table(rows, ["k"], [ranked]).groupBy("v").count().orderBy("v").collect() == [(0, 980), (1, 10)]
 
 
+def test_only_repeated_keys_are_ranked(spark):
+    stored = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    incoming = spark.range(10).select(F.col("id").alias("k"), F.lit(2).alias("v"))
+    ranked = F.when(F.col("k") >= 10, F.raise_error(F.lit("a single row was ranked")).cast("int")).otherwise(F.col("v"))
+    merged = merge_latest(stored, incoming, ["k"], [ranked])
+    assert merged.groupBy("v").count().orderBy("v").collect() == [(1, 990), (2, 10)]
+
+
 def test_winners_are_those_of_the_plain_ranking(spark):
     rows = spark.range(5000).select(
         F.when(F.col("id") % 7 > 0, F.col("id") % 3001).alias("a"), F.when(F.col("id") % 5 > 0, F.lit("x")).alias("b"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.latest import latest_per_key
+from zonecast.operators.latest import latest_in_table, latest_per_key
 from zonecast.session import materialize
 
 
@@ -36,7 +36,7 @@ class KeyedTable(NamedTuple):
 def merge_latest(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
                  order: Sequence[Column | str]) -> DataFrame:
     """Union stored and incoming rows and keep the winner per key."""
-    return latest_per_key(stored.unionByName(incoming), keys, order)
+    return latest_in_table(stored.unionByName(incoming), keys, order)
 
 
 def _read(spark: SparkSession, path: str, table: KeyedTable) -> DataFrame:
