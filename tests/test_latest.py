@@ -1,9 +1,14 @@
-"""Choosing the current row per key in large tables."""
+"""Choosing the current row per key in large tables, and starting stores from them."""
+
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from zonecast.operators.latest import latest_in_table, latest_per_key
-from zonecast.operators.partitioned import merge_latest
+from zonecast.operators.partitioned import merge_latest, start_table, upsert
+from zonecast.plans.accuracy import dedupe_weather
+from zonecast.plans.ingest import WEATHER, stored_weather
 
 
 def test_single_rows_of_a_table_are_not_ranked(spark):
@@ -26,3 +31,21 @@ def test_winners_are_those_of_the_plain_ranking(spark):
         F.when(F.col("id") % 11 > 0, F.hash("id")).alias("v"))
     both = [sorted(map(str, f(rows, ["a", "b"], ["v"]).collect())) for f in (latest_in_table, latest_per_key)]
     assert both[0] == both[1] and 1 < len(both[0]) < 5000
+
+
+def _weather(spark, run_date, steps, t2m, loaded):
+    return spark.range(steps).select(
+        F.lit(run_date).alias("run_date"), F.lit("s").alias("location"), F.lit("z").alias("zone"),
+        (F.col("id") * 3).cast("int").alias("step_hours"), F.lit(t2m).alias("t2m_c"), F.lit(1.0).alias("wind_ms"),
+        F.lit(0.0).alias("tp_mm"), F.lit(None).cast("double").alias("msl_hpa"), F.lit(loaded).cast("timestamp").alias("created_at"))
+
+
+def test_an_observed_day_does_not_rewrite_forecast_steps(spark):
+    folder = tempfile.mkdtemp(prefix="observed-")
+    seed = _weather(spark, "20240301", 57, 5.0, "2024-03-01").union(_weather(spark, "20240301", 2, 6.0, "2024-03-02"))
+    start_table(spark, folder, WEATHER, seed.withColumn("_new", F.lit(0)))
+    assert not os.path.exists(f"{folder}/spare")   # a new table is written once
+    observed = _weather(spark, "20240301", 1, 7.0, "2024-03-03")
+    assert upsert(spark, folder, WEATHER, observed.withColumn("_new", F.lit(1))) == ["202403-observed"]
+    rows = stored_weather(spark, folder)
+    assert rows.exceptAll(dedupe_weather(seed.union(observed))).isEmpty() and rows.count() == 57

@@ -50,6 +50,10 @@ def _read(spark: SparkSession, path: str, table: KeyedTable) -> DataFrame:
         raise
 
 
+def _with_part(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    return rows.withColumn("part", F.coalesce(F.expr(table.part), F.lit("none")))
+
+
 def _replace(rows: DataFrame, path: str) -> None:
     """Overwrite the partitions that ``rows`` has, in files of the size that adaptive execution aims at."""
     (rows.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -64,7 +68,7 @@ def stored_rows(spark: SparkSession, folder: str, table: KeyedTable) -> DataFram
 def upsert(spark: SparkSession, folder: str, table: KeyedTable, rows: DataFrame) -> list[str]:
     """Merge rows into a table by key; returns the partitions that were rewritten."""
     new = latest_per_key(rows.select(*table.schema.fieldNames()), table.keys, table.order)
-    new = materialize(new.withColumn("part", F.coalesce(F.expr(table.part), F.lit("none"))))
+    new = materialize(_with_part(new, table))
     touched = [r["part"] for r in new.select("part").distinct().collect()]   # a month each, or one of some buckets
     if not touched:
         return []
@@ -76,13 +80,17 @@ def upsert(spark: SparkSession, folder: str, table: KeyedTable, rows: DataFrame)
 
 
 def start_table(spark: SparkSession, folder: str, table: KeyedTable, rows: DataFrame) -> None:
-    """Fill a new table with ``rows``; a table that was started before stays as it is."""
+    """Fill a new table with ``rows``; a table that was started before stays as it is.
+
+    There are no older rows to protect, so they go straight into place.
+    """
     try:
         spark.read.parquet(f"{folder}/started")
     except AnalysisException as exc:
         if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        upsert(spark, folder, table, rows)
+        _replace(_with_part(latest_in_table(rows.select(*table.schema.fieldNames()), table.keys, table.order), table),
+                 f"{folder}/rows")
         spark.range(1).write.mode("overwrite").parquet(f"{folder}/started")   # only now is the start complete
 
 

@@ -230,7 +230,9 @@ def backfill_weather_observed(spark: SparkSession, root: str) -> DataFrame:
 # Stored weather carries whether a row came from a payload: on equal load times a new row wins.
 WEATHER_STORE_SCHEMA = T.StructType([*SCHEMAS["weather"].fields, T.StructField("_new", T.IntegerType())])
 WEATHER_ORDER = ["created_at", "_new", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"]
-WEATHER = KeyedTable(WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER, "substring(run_date, 1, 6)")
+# Payloads bring observed days only, so these have partitions of their own, apart from the many forecast steps.
+WEATHER = KeyedTable(WEATHER_STORE_SCHEMA, WEATHER_KEY, WEATHER_ORDER,
+                     "concat(substring(run_date, 1, 6), if(step_hours = 0, '-observed', ''))")
 
 
 def take_in_weather_payloads(spark: SparkSession, payloads: DataFrame, seed: DataFrame, store_dir: str,
