@@ -81,7 +81,7 @@ def listener_stream(spark: SparkSession, root: str, message_path: str | dict[str
 
     def forecast(zones: DataFrame, readings: DataFrame, weather: DataFrame, day: dt.date) -> DataFrame:
         def touched(df: DataFrame) -> DataFrame:
-            return df.join(zones, "zone", "left_semi")
+            return df.join(F.broadcast(zones.select("zone")), "zone", "left_semi")   # keeps the large tables in place
 
         readings, weather = touched(readings), touched(weather)
         payloads = touched(read_table(spark, root, "weather_payloads"))
