@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from zonecast.models import trees
 from zonecast.models.recurrent import LSTMRegressor, fit_lstm
 from zonecast.plans import tuning
 
@@ -57,6 +58,28 @@ def test_tuning_jobs_on_a_zone(spark):
     assert rows.filter(F.col("row_index") < 96).count() == 96
 
 
+@pytest.fixture()
+def zone_days():
+    """Inputs and demand of 120 days, made up for the tests."""
+    rng = np.random.default_rng(5)
+    x = rng.random((120, 6))
+    return x, 300 * x[:, 0] + 40 * rng.random(120)
+
+
+def test_boosted_fits_of_a_zone_grow_side_by_side(zone_days, monkeypatch):
+    x, y = zone_days
+    fits = [(x[:n], y[:n], dict(n_rounds=20, learning_rate=rate, subsample=rate + 0.6, l1=l1, holdout=holdout))
+            for n in (100, 120) for rate, l1, holdout in ((0.1, 0, 0.0), (0.3, 1.0, 0.15))]
+    alone = [trees.fit_gbm(fx, fy, **settings) for fx, fy, settings in fits]
+    searches, search = [], trees._best_splits
+    monkeypatch.setattr(trees, "_best_splits", lambda *args: searches.append(1) or search(*args))
+    together = trees.fit_gbms(fits)
+    assert len(searches) <= 20 * 4   # a round's level is searched once for all fits
+    for one, other in zip(alone, together):
+        assert one.to_json() == other.to_json()
+        assert one.predict(x).tolist() == other.predict(x).tolist()
+
+
 def test_lstm_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     net = LSTMRegressor.init(3, 5, 2, rng, dtype=np.float64)
