@@ -80,6 +80,28 @@ def test_boosted_fits_of_a_zone_grow_side_by_side(zone_days, monkeypatch):
         assert one.predict(x).tolist() == other.predict(x).tolist()
 
 
+def test_pruned_trials_follow_the_median_of_earlier_ones(zone_days, monkeypatch):
+    x, y = zone_days[0][:96], zone_days[1][:96]
+    monkeypatch.setitem(tuning.GBM_DEFAULTS, "n_rounds", 15)
+    calls, fit_gbms = [], tuning.fit_gbms
+    monkeypatch.setattr(tuning, "fit_gbms", lambda fits: calls.append(len(fits)) or fit_gbms(fits))
+    found = tuning._pruned_trials(x, y, "gbm", 12, 42)
+    assert calls[:3] == [12, 12, 12] and sum(calls) < 60   # trials share calls, and pruned ones save folds
+    rng, completed = np.random.default_rng(42), []
+    for trial in found:
+        fit, settings = tuning._kernel_args("gbm", tuning.range_draw(tuning.GBM_RANGES, rng), early_stopping=True)
+        errors, state = [], "complete"
+        for step, (lo, hi) in enumerate(tuning._folds(96)):
+            errors.append(float(np.sqrt(np.mean((fit(x[:lo], y[:lo], **settings).predict(x[lo:hi]) - y[lo:hi]) ** 2))))
+            if len(completed) >= 5 and step >= 2 and np.mean(errors) > np.median([np.mean(c[:step + 1]) for c in completed]):
+                state = "pruned"
+                break
+        if state == "complete":
+            completed.append(errors)
+        assert (trial["state"], trial["fold_rmse"]) == (state, pytest.approx(errors))
+    assert {trial["state"] for trial in found} == {"complete", "pruned"}
+
+
 def test_lstm_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     net = LSTMRegressor.init(3, 5, 2, rng, dtype=np.float64)
