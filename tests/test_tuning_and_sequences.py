@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from zonecast.models import trees
+from zonecast.models import recurrent, trees
 from zonecast.models.recurrent import LSTMRegressor, fit_lstm
 from zonecast.plans import tuning
 
@@ -117,6 +117,17 @@ def test_lstm_gradients_match_finite_differences():
         assert grads[li][idx] == pytest.approx((up - down) / 2e-6, rel=1e-4, abs=1e-8)
 
 
+def test_lstm_gradients_of_parts_add_up(monkeypatch):
+    net = LSTMRegressor.init(3, 5, 2, np.random.default_rng(0), dtype=np.float64)
+    x, y = np.random.default_rng(1).standard_normal((10, 6, 3)), np.arange(10.0)
+    whole = net.loss_and_grads(x, y, 0.2, np.random.default_rng(2))
+    monkeypatch.setattr(recurrent, "SEQUENCES_AT_ONCE", 4)
+    parts = net.loss_and_grads(x, y, 0.2, np.random.default_rng(2))   # the same dropout
+    assert parts[0] == pytest.approx(whole[0])
+    for a, b in zip([*whole[1], *whole[2]], [*parts[1], *parts[2]]):
+        np.testing.assert_allclose(a, b, atol=1e-12)
+
+
 def test_lstm_learns_a_sequence_signal_and_round_trips():
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 14, 6)).astype(np.float32)

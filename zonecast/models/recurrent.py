@@ -2,8 +2,8 @@
 
 Two LSTM layers of 64 units (gate order input, forget, cell, output), dropout
 between the layers while training, and a linear head on the last step's
-output.  Training is full batch: one forward and backward pass over all of the
-zone's sequences per epoch, Adam at 1e-3 on mean squared error, stopping after
+output.  Training is full batch: an epoch sums the gradients of all of the
+zone's sequences, part by part, for one step of Adam at 1e-3 on mean squared error, stopping after
 ``patience`` epochs without a 1e-5 gain in training loss.  Inputs and target
 are standardised by the caller's statistics.
 """
@@ -16,8 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 
 
-def _sigmoid(x):
-    return 0.5 * (1.0 + np.tanh(0.5 * x))
+SEQUENCES_AT_ONCE = 256   # their states fit in a processor's cache
 
 
 @dataclass
@@ -44,76 +43,107 @@ class LSTMRegressor:
         return len(self.weights) // 3
 
     def forward(self, x: np.ndarray, masks=None):
-        """x (N, T, D) -> predictions (N,), plus the cache for backprop."""
+        """x (N, T, D) -> predictions (N,), plus the cache for backprop.
+
+        Inside, arrays are (step, unit, sequence), so that each gate of a step is one block of memory.
+        """
         n, t_len, _ = x.shape
         h_dim, dt = self.hidden, self.weights[0].dtype
-        inp = x.astype(dt)
+        inp = x.transpose(1, 2, 0)
         cache = []
         for layer in range(self.layers):
             w_ih, w_hh, b = self.weights[3 * layer: 3 * layer + 3]
-            zx = (inp.reshape(n * t_len, -1) @ w_ih).reshape(n, t_len, 4 * h_dim) + b
-            h = np.zeros((n, h_dim), dt)
-            c = np.zeros((n, h_dim), dt)
-            gates = np.empty((n, t_len, 4 * h_dim), dt)
-            cs = np.empty((n, t_len + 1, h_dim), dt)
-            hs = np.empty((n, t_len + 1, h_dim), dt)
-            cs[:, 0], hs[:, 0] = c, h
+            d = len(w_ih)
+            # sigmoid(z) = (1 + tanh(z / 2)) / 2: with i, f and o halved, one tanh serves all gates
+            half = np.full(4 * h_dim, 0.5, dt)
+            half[2 * h_dim:3 * h_dim] = 1
+            w = np.ascontiguousarray((np.vstack([w_ih, w_hh, b[None]]) * half).T)
+            seen = np.zeros((t_len + 1, d + h_dim + 1, n), dt)   # a step's input, earlier state and a one for the bias
+            seen[:-1, :d], seen[:, -1] = inp, 1
+            gates = np.empty((t_len, 4 * h_dim, n), dt)
+            cs, tcs = np.zeros((t_len + 1, h_dim, n), dt), np.empty((t_len, h_dim, n), dt)
             for t in range(t_len):
-                z = zx[:, t] + h @ w_hh
-                i, f = _sigmoid(z[:, :h_dim]), _sigmoid(z[:, h_dim:2 * h_dim])
-                g, o = np.tanh(z[:, 2 * h_dim:3 * h_dim]), _sigmoid(z[:, 3 * h_dim:])
-                c = f * c + i * g
-                h = o * np.tanh(c)
-                gates[:, t] = np.concatenate([i, f, g, o], axis=1)
-                cs[:, t + 1], hs[:, t + 1] = c, h
-            out = hs[:, 1:]
-            cache.append((inp, gates, cs, hs))
+                z = np.matmul(w, seen[t], out=gates[t])
+                np.tanh(z, out=z)
+                for part in (z[:2 * h_dim], z[3 * h_dim:]):
+                    part *= 0.5
+                    part += 0.5
+                i, f, g, o = z.reshape(4, h_dim, n)
+                np.multiply(f, cs[t], out=cs[t + 1])
+                cs[t + 1] += i * g
+                np.tanh(cs[t + 1], out=tcs[t])
+                np.multiply(o, tcs[t], out=seen[t + 1, d:-1])
+            cache.append((seen[:-1], gates, cs, tcs))
+            inp = seen[1:, d:-1]
             if masks is not None and layer < self.layers - 1:
-                out = out * masks[layer]
-            inp = out
-        last = inp[:, -1, :]
-        return last @ self.head[0] + self.head[1], (cache, last)
+                inp = inp * masks[layer]
+        last = inp[-1]
+        return self.head[0] @ last + self.head[1], (cache, last)
 
     def loss_and_grads(self, x: np.ndarray, y: np.ndarray, dropout: float, rng: np.random.Generator):
+        """Mean squared error and its gradients, summed over parts of the sequences that fit in a processor's cache."""
+        n, t_len, _ = x.shape
+        loss, grads, g_head, g_bias = 0.0, [np.zeros_like(w) for w in self.weights], np.zeros_like(self.head[0]), 0.0
+        for at in range(0, n, SEQUENCES_AT_ONCE):
+            part = slice(at, at + SEQUENCES_AT_ONCE)
+            masks = None
+            if dropout > 0 and self.layers > 1:
+                shape = (len(x[part]), t_len, self.hidden)
+                masks = [((rng.random(shape) >= dropout) / (1 - dropout)).astype(self.weights[0].dtype).transpose(1, 2, 0)
+                         for _ in range(self.layers - 1)]
+            squares, some, (head, bias) = self._part_grads(x[part], y[part], n, masks)
+            loss += squares / n
+            for total, grad in zip(grads, some):
+                total += grad
+            g_head += head
+            g_bias += bias
+        return loss, grads, (g_head, g_bias)
+
+    def _part_grads(self, x: np.ndarray, y: np.ndarray, n_all: int, masks):
         n, t_len, _ = x.shape
         h_dim, dt = self.hidden, self.weights[0].dtype
-        masks = None
-        if dropout > 0 and self.layers > 1:
-            masks = [((rng.random((n, t_len, h_dim)) >= dropout) / (1 - dropout)).astype(dt)
-                     for _ in range(self.layers - 1)]
         pred, (cache, last) = self.forward(x, masks)
         err = pred - y
-        loss = float(np.mean(err * err))
-        dpred = ((2.0 / n) * err).astype(dt)
-        g_head = (last.T @ dpred, float(dpred.sum()))
+        dpred = ((2.0 / n_all) * err).astype(dt)
         grads = [None] * len(self.weights)
-        d_out = np.zeros((n, t_len, h_dim), dt)
-        d_out[:, -1, :] = np.outer(dpred, self.head[0])
+        d_out = np.zeros((t_len, h_dim, n), dt)
+        d_out[-1] = np.outer(self.head[0], dpred)
         for layer in reversed(range(self.layers)):
             w_ih, w_hh, _ = self.weights[3 * layer: 3 * layer + 3]
-            inp, gates, cs, hs = cache[layer]
-            dz_all = np.empty((n, t_len, 4 * h_dim), dt)
-            dh_next = np.zeros((n, h_dim), dt)
-            dc_next = np.zeros((n, h_dim), dt)
+            d = len(w_ih)
+            w = np.vstack([w_ih, w_hh]) if layer else w_hh   # the inputs of the first layer need no gradient
+            seen, gates, cs, tcs = cache[layer]
+            grad = np.zeros((4 * h_dim, d + h_dim + 1), dt)
+            dz, dc, dh = np.empty((4 * h_dim, n), dt), np.zeros((h_dim, n), dt), np.zeros((h_dim, n), dt)
+            d_inp = np.empty((t_len, d, n), dt) if layer else None
             for t in reversed(range(t_len)):
-                i, f = gates[:, t, :h_dim], gates[:, t, h_dim:2 * h_dim]
-                g, o = gates[:, t, 2 * h_dim:3 * h_dim], gates[:, t, 3 * h_dim:]
-                tc = np.tanh(cs[:, t + 1])
-                dh = d_out[:, t, :] + dh_next
-                dc = dc_next + dh * o * (1 - tc * tc)
-                dz = np.concatenate([dc * g * i * (1 - i), dc * cs[:, t] * f * (1 - f), dc * i * (1 - g * g),
-                                     dh * tc * o * (1 - o)], axis=1)
-                dz_all[:, t] = dz
-                dh_next = dz @ w_hh.T
-                dc_next = dc * f
-            flat = dz_all.reshape(n * t_len, 4 * h_dim)
-            grads[3 * layer] = inp.reshape(n * t_len, -1).T @ flat
-            grads[3 * layer + 1] = hs[:, :-1].reshape(n * t_len, h_dim).T @ flat
-            grads[3 * layer + 2] = flat.sum(axis=0)
-            if layer > 0:
-                d_inp = (flat @ w_ih.T).reshape(n, t_len, -1)
-                d_out = d_inp * masks[layer - 1] if masks is not None else d_inp
-        return loss, grads, g_head
+                i, f, g, o = gates[t].reshape(4, h_dim, n)
+                di, df, dg, do = dz.reshape(4, h_dim, n)
+                tc = tcs[t]
+                dh = dh + d_out[t]
+                np.multiply(dh, tc, out=do)
+                dh *= o
+                dc += dh
+                dh *= tc
+                dh *= tc
+                dc -= dh
+                np.multiply(dc, g, out=di)
+                np.multiply(dc, cs[t], out=df)
+                np.multiply(dc, i, out=dg)
+                for dv, v in ((di, i), (df, f), (do, o)):
+                    dv *= v
+                    dv *= 1 - v
+                dg *= 1 - g * g
+                dc *= f
+                grad += dz @ seen[t].T
+                back = w @ dz
+                dh = back[-h_dim:]
+                if layer:
+                    d_inp[t] = back[:d]
+            grads[3 * layer:3 * layer + 3] = grad[:, :d].T, grad[:, d:-1].T, grad[:, -1]
+            if layer:
+                d_out = d_inp if masks is None else d_inp * masks[layer - 1]
+        return float(err @ err), grads, (last @ dpred, float(dpred.sum()))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.forward(x)[0]
