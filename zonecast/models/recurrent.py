@@ -3,9 +3,9 @@
 Two LSTM layers of 64 units (gate order input, forget, cell, output), dropout
 between the layers while training, and a linear head on the last step's
 output.  Training is full batch: an epoch sums the gradients of all of the
-zone's sequences, part by part, for one step of Adam at 1e-3 on mean squared error, stopping after
-``patience`` epochs without a 1e-5 gain in training loss.  Inputs and target
-are standardised by the caller's statistics.
+zone's sequences, part by part, for one step of Adam at 1e-3 on mean squared
+error.  It stops after ``patience`` epochs without a 1e-5 gain in training loss.
+Inputs and target are standardised by the caller's statistics.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-
 SEQUENCES_AT_ONCE = 256   # their states fit in a processor's cache
 
 
