@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from zonecast.operators.latest import latest_in_table, latest_per_key
+from zonecast.operators.latest import _repeated_slots, latest_in_table, latest_per_key
 from zonecast.operators.partitioned import merge_latest, start_table, upsert
 from zonecast.plans.accuracy import dedupe_weather
 from zonecast.plans.ingest import WEATHER, stored_weather
@@ -33,6 +33,29 @@ def test_winners_are_those_of_the_plain_ranking(spark):
     assert both[0] == both[1] and 1 < len(both[0]) < 5000
 
 
+def test_series_are_counted_without_a_row_per_step(spark):
+    # series 0 to 39 of 57 steps; of each fifth one a step comes twice, of series 7 one three times, of series 8 one four times
+    rows = spark.range(40 * 57).select((F.col("id") / 57).cast("int").alias("run"), (F.col("id") % 57 * 3).cast("int").alias("step"),
+                                       F.lit(0).alias("v"))
+    again = rows.filter("step = 168 AND run % 5 = 0").union(rows.filter("step = 9 AND run IN (7, 8)"))
+    more = rows.filter("step = 9 AND run IN (7, 8)").union(rows.filter("step = 9 AND run = 8"))
+    stored = rows.union(again.withColumn("v", F.lit(1))).union(more.withColumn("v", F.lit(2)))
+    twice = F.col("run").isin(7, 8) | ((F.col("run") % 5 == 0) & (F.col("step") == 168))
+    ranked = F.when(~twice, F.raise_error(F.lit("a single row was ranked")).cast("int")).otherwise(F.col("v"))
+    found = latest_in_table(stored, ["run", "step"], [ranked], step="step")
+    assert found.exceptAll(latest_per_key(stored, ["run", "step"], ["v"])).isEmpty() and found.count() == 40 * 57
+    assert {tuple(r) for r in _repeated_slots(stored, ["run"], "step").filter("run % 5 = 0").collect()} == {
+        (run, 168 % 64) for run in range(0, 40, 5)}
+
+
+def test_steps_that_share_a_slot_are_told_apart(spark):
+    rows = spark.range(3000).select((F.col("id") % 7).alias("run"), F.when(F.col("id") % 11 > 0, F.col("id") % 200 - 20)
+                                    .cast("int").alias("step"), F.hash("id").alias("v"))
+    both = [sorted(map(str, r.collect())) for r in (latest_in_table(rows, ["run", "step"], ["v"], step="step"),
+                                                   latest_per_key(rows, ["run", "step"], ["v"]))]
+    assert both[0] == both[1] and 1 < len(both[0]) < 3000
+
+
 def _weather(spark, run_date, steps, t2m, loaded):
     return spark.range(steps).select(
         F.lit(run_date).alias("run_date"), F.lit("s").alias("location"), F.lit("z").alias("zone"),

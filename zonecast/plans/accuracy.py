@@ -121,14 +121,14 @@ def demand_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_weather(weather: DataFrame) -> DataFrame:
     """One row per (run_date, location, step_hours): latest load, then larger values, nulls last."""
     return latest_in_table(weather, ["run_date", "location", "step_hours"],
-                           ["created_at", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"])
+                           ["created_at", "t2m_c", "wind_ms", "tp_mm", "msl_hpa"], step="step_hours")
 
 
 def weather_forecast_skill(spark: SparkSession, root: str) -> DataFrame:
     """Forecast-minus-observed temperature and wind errors per zone and lead hours."""
     cur = dedupe_weather(read_table(spark, root, "weather"))
     fc = (cur.filter(F.col("step_hours") > 0)
-          .select("zone", "location", "step_hours", yyyymmdd(valid_day("run_date", "step_hours")).alias("obs_date"),
+          .select("zone", "location", yyyymmdd(valid_day("run_date", "step_hours")).alias("obs_date"), "step_hours",
                   F.col("t2m_c").alias("f_t"), F.col("wind_ms").alias("f_w")))
     ob = (cur.filter(F.col("step_hours") == 0)
           .select("location", F.col("run_date").alias("obs_date"), F.col("t2m_c").alias("o_t"),
