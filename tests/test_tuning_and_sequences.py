@@ -128,6 +128,20 @@ def test_lstm_gradients_of_parts_add_up(monkeypatch):
         np.testing.assert_allclose(a, b, atol=1e-12)
 
 
+def test_lstm_epochs_use_the_same_memory(monkeypatch):
+    monkeypatch.setattr(recurrent, "SEQUENCES_AT_ONCE", 4)
+    net = LSTMRegressor.init(3, 5, 2, np.random.default_rng(0), dtype=np.float64)
+    x, y = np.random.default_rng(1).standard_normal((10, 6, 3)), np.arange(10.0)
+    first = net.loss_and_grads(x, y, 0.2, np.random.default_rng(2))
+    held = {use: id(array) for use, array in net.room.items()}
+    net.loss_and_grads(x[::-1] * 3, y, 0.2, np.random.default_rng(3))
+    again = net.loss_and_grads(x, y, 0.2, np.random.default_rng(2))   # nothing is left over from other sequences
+    assert held and held == {use: id(array) for use, array in net.room.items()}
+    assert again[0] == first[0]
+    for a, b in zip([*first[1], *first[2]], [*again[1], *again[2]]):
+        np.testing.assert_array_equal(a, b)
+
+
 def test_lstm_learns_a_sequence_signal_and_round_trips():
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 14, 6)).astype(np.float32)

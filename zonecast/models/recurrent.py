@@ -11,11 +11,11 @@ Inputs and target are standardised by the caller's statistics.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
-SEQUENCES_AT_ONCE = 256   # their states fit in a processor's cache
+SEQUENCES_AT_ONCE = 352   # enough for fast matrix products, with states that stay near the processor
 
 
 @dataclass
@@ -23,6 +23,7 @@ class LSTMRegressor:
     weights: list[np.ndarray]       # per layer: W_ih (D, 4H), W_hh (H, 4H), b (4H,)
     head: tuple[np.ndarray, float]  # w (H,), b
     hidden: int
+    room: dict[tuple, np.ndarray] = field(default_factory=dict, repr=False, compare=False)
 
     @staticmethod
     def init(n_inputs: int, hidden: int, layers: int, rng: np.random.Generator,
@@ -41,85 +42,106 @@ class LSTMRegressor:
     def layers(self) -> int:
         return len(self.weights) // 3
 
-    def forward(self, x: np.ndarray, masks=None):
+    def _array(self, *use) -> np.ndarray:
+        """Memory for one use, (name, *shape), that later parts and epochs write again: fresh memory costs time."""
+        if use not in self.room:
+            self.room[use] = np.empty(use[1:], self.weights[0].dtype)
+        return self.room[use]
+
+    def _joined(self) -> list[np.ndarray]:
+        """Per layer the weights of input, bias and earlier state side by side, (4H, D + 1 + H), sigmoid gates first."""
+        order = _sigmoids_first(self.hidden)
+        return [np.ascontiguousarray(np.vstack([w_ih, b[None], w_hh]).T[order])
+                for w_ih, w_hh, b in zip(self.weights[::3], self.weights[1::3], self.weights[2::3])]
+
+    def forward(self, x: np.ndarray, masks=None, joined: list[np.ndarray] | None = None):
         """x (N, T, D) -> predictions (N,), plus the cache for backprop.
 
         Inside, arrays are (step, unit, sequence), so that each gate of a step is one block of memory.
+        The three sigmoid gates come first, the cell gate last.
         """
         n, t_len, _ = x.shape
-        h_dim, dt = self.hidden, self.weights[0].dtype
+        h_dim = self.hidden
         inp = x.transpose(1, 2, 0)
         cache = []
-        for layer in range(self.layers):
-            w_ih, w_hh, b = self.weights[3 * layer: 3 * layer + 3]
-            d = len(w_ih)
-            # sigmoid(z) = (1 + tanh(z / 2)) / 2: with i, f and o halved, one tanh serves all gates
-            half = np.full(4 * h_dim, 0.5, dt)
-            half[2 * h_dim:3 * h_dim] = 1
-            w = np.ascontiguousarray((np.vstack([w_ih, w_hh, b[None]]) * half).T)
-            seen = np.zeros((t_len + 1, d + h_dim + 1, n), dt)   # a step's input, earlier state and a one for the bias
-            seen[:-1, :d], seen[:, -1] = inp, 1
-            gates = np.empty((t_len, 4 * h_dim, n), dt)
-            cs, tcs = np.zeros((t_len + 1, h_dim, n), dt), np.empty((t_len, h_dim, n), dt)
+        kept = self._array("kept", h_dim, n)
+        for layer, w in enumerate(joined or self._joined()):
+            d = w.shape[1] - h_dim
+            # a step's input, a one for the bias and the earlier state
+            seen = self._array(f"seen {layer}", t_len + 1, d + h_dim, n)
+            if layer and masks is not None:
+                np.multiply(inp, masks[layer - 1], out=seen[:-1, :d - 1])
+            else:
+                seen[:-1, :d - 1] = inp
+            seen[:, d - 1] = 1
+            gates = self._array(f"gates {layer}", t_len, 4 * h_dim, n)
+            cs, tcs = self._array(f"cells {layer}", t_len, h_dim, n), self._array(f"cell outputs {layer}", t_len, h_dim, n)
             for t in range(t_len):
-                z = np.matmul(w, seen[t], out=gates[t])
+                known = d + h_dim if t else d   # there is no state before the first step
+                z = np.matmul(w[:, :known], seen[t, :known], out=gates[t])
+                z[:3 * h_dim] *= 0.5   # sigmoid(z) = (1 + tanh(z / 2)) / 2, so one tanh serves all gates
                 np.tanh(z, out=z)
-                for part in (z[:2 * h_dim], z[3 * h_dim:]):
-                    part *= 0.5
-                    part += 0.5
-                i, f, g, o = z.reshape(4, h_dim, n)
-                np.multiply(f, cs[t], out=cs[t + 1])
-                cs[t + 1] += i * g
-                np.tanh(cs[t + 1], out=tcs[t])
-                np.multiply(o, tcs[t], out=seen[t + 1, d:-1])
-            cache.append((seen[:-1], gates, cs, tcs))
-            inp = seen[1:, d:-1]
-            if masks is not None and layer < self.layers - 1:
-                inp = inp * masks[layer]
+                z[:3 * h_dim] *= 0.5
+                z[:3 * h_dim] += 0.5
+                i, f, o, g = z.reshape(4, h_dim, n)
+                np.multiply(i, g, out=cs[t])
+                if t:
+                    cs[t] += np.multiply(f, cs[t - 1], out=kept)
+                np.tanh(cs[t], out=tcs[t])
+                np.multiply(o, tcs[t], out=seen[t + 1, d:])
+            cache.append((seen, gates, cs, tcs))
+            inp = seen[1:, d:]
         last = inp[-1]
         return self.head[0] @ last + self.head[1], (cache, last)
 
     def loss_and_grads(self, x: np.ndarray, y: np.ndarray, dropout: float, rng: np.random.Generator):
-        """Mean squared error and its gradients, summed over parts of the sequences that fit in a processor's cache."""
+        """Mean squared error and its gradients, summed over parts of the sequences."""
         n, t_len, _ = x.shape
-        loss, grads, g_head, g_bias = 0.0, [np.zeros_like(w) for w in self.weights], np.zeros_like(self.head[0]), 0.0
+        dt, joined = self.weights[0].dtype, self._joined()
+        loss, totals, g_head, g_bias = 0.0, [np.zeros_like(w) for w in joined], np.zeros_like(self.head[0]), 0.0
         for at in range(0, n, SEQUENCES_AT_ONCE):
             part = slice(at, at + SEQUENCES_AT_ONCE)
             masks = None
             if dropout > 0 and self.layers > 1:
-                shape = (len(x[part]), t_len, self.hidden)
-                masks = [((rng.random(shape) >= dropout) / (1 - dropout)).astype(self.weights[0].dtype).transpose(1, 2, 0)
-                         for _ in range(self.layers - 1)]
-            squares, some, (head, bias) = self._part_grads(x[part], y[part], n, masks)
+                size = len(x[part])
+                masks = []
+                for _ in range(self.layers - 1):
+                    kept = (rng.random((size, t_len * self.hidden)) >= dropout).astype(dt)
+                    kept *= 1 / (1 - dropout)
+                    masks.append(np.ascontiguousarray(kept.T).reshape(t_len, self.hidden, size))
+            squares, head, bias = self._add_part(x[part], y[part], n, masks, joined, totals)
             loss += squares / n
-            for total, grad in zip(grads, some):
-                total += grad
             g_head += head
             g_bias += bias
+        grads, back = [], np.argsort(_sigmoids_first(self.hidden))
+        for total in totals:
+            d = total.shape[1] - self.hidden
+            total = total[back].T
+            grads += [total[:d - 1], total[d:], total[d - 1]]
         return loss, grads, (g_head, g_bias)
 
-    def _part_grads(self, x: np.ndarray, y: np.ndarray, n_all: int, masks):
+    def _add_part(self, x: np.ndarray, y: np.ndarray, n_all: int, masks, joined: list[np.ndarray], totals: list[np.ndarray]):
+        """Add the gradients of some sequences to ``totals``; returns their squared errors and the head's gradients."""
         n, t_len, _ = x.shape
         h_dim, dt = self.hidden, self.weights[0].dtype
-        pred, (cache, last) = self.forward(x, masks)
+        pred, (cache, last) = self.forward(x, masks, joined)
         err = pred - y
         dpred = ((2.0 / n_all) * err).astype(dt)
-        grads = [None] * len(self.weights)
-        d_out = np.zeros((t_len, h_dim, n), dt)
-        d_out[-1] = np.outer(self.head[0], dpred)
+        d_out = None
         for layer in reversed(range(self.layers)):
-            w_ih, w_hh, _ = self.weights[3 * layer: 3 * layer + 3]
-            d = len(w_ih)
-            w = np.vstack([w_ih, w_hh]) if layer else w_hh   # the inputs of the first layer need no gradient
+            d = joined[layer].shape[1] - h_dim
+            w_ih, w_hh = joined[layer][:, :d - 1].T, joined[layer][:, d:].T
             seen, gates, cs, tcs = cache[layer]
-            grad = np.zeros((4 * h_dim, d + h_dim + 1), dt)
-            dz, dc, dh = np.empty((4 * h_dim, n), dt), np.zeros((h_dim, n), dt), np.zeros((h_dim, n), dt)
-            d_inp = np.empty((t_len, d, n), dt) if layer else None
+            dz, dc = self._array("gate slopes", 4 * h_dim, n), np.zeros((h_dim, n), dt)
+            dh = np.outer(self.head[0], dpred) if d_out is None else np.zeros((h_dim, n), dt)
+            d_inp = self._array(f"slopes {layer}", t_len, d - 1, n) if layer else None   # the inputs of the first layer need no gradient
+            di, df, do, dg = dz.reshape(4, h_dim, n)
+            grad = self._array(f"gradient {layer}", *totals[layer].shape)
             for t in reversed(range(t_len)):
-                i, f, g, o = gates[t].reshape(4, h_dim, n)
-                di, df, dg, do = dz.reshape(4, h_dim, n)
+                i, f, o, g = gates[t].reshape(4, h_dim, n)
                 tc = tcs[t]
-                dh = dh + d_out[t]
+                if d_out is not None:
+                    dh += d_out[t]
                 np.multiply(dh, tc, out=do)
                 dh *= o
                 dc += dh
@@ -127,22 +149,24 @@ class LSTMRegressor:
                 dh *= tc
                 dc -= dh
                 np.multiply(dc, g, out=di)
-                np.multiply(dc, cs[t], out=df)
+                np.multiply(dc, cs[t - 1] if t else 0, out=df)
                 np.multiply(dc, i, out=dg)
-                for dv, v in ((di, i), (df, f), (do, o)):
-                    dv *= v
-                    dv *= 1 - v
-                dg *= 1 - g * g
                 dc *= f
-                grad += dz @ seen[t].T
-                back = w @ dz
-                dh = back[-h_dim:]
+                # times the slope of each gate, s(1 - s) or 1 - g²; the gates are not needed any more
+                sigmoids = gates[t, :3 * h_dim]
+                dz[:3 * h_dim] *= sigmoids
+                dz[:3 * h_dim] *= np.subtract(1, sigmoids, out=sigmoids)
+                g *= g
+                dg *= np.subtract(1, g, out=g)
+                known = d + h_dim if t else d
+                totals[layer][:, :known] += np.matmul(dz, seen[t, :known].T, out=grad[:, :known])
+                if t:
+                    np.matmul(w_hh, dz, out=dh)
                 if layer:
-                    d_inp[t] = back[:d]
-            grads[3 * layer:3 * layer + 3] = grad[:, :d].T, grad[:, d:-1].T, grad[:, -1]
+                    np.matmul(w_ih, dz, out=d_inp[t])
             if layer:
-                d_out = d_inp if masks is None else d_inp * masks[layer - 1]
-        return float(err @ err), grads, (last @ dpred, float(dpred.sum()))
+                d_out = d_inp if masks is None else np.multiply(d_inp, masks[layer - 1], out=d_inp)
+        return float(err @ err), last @ dpred, float(dpred.sum())
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.forward(x)[0]
@@ -158,6 +182,11 @@ class LSTMRegressor:
                              (np.asarray(d["head"][0], np.float32), float(d["head"][1])), d["hidden"])
 
 
+def _sigmoids_first(hidden: int) -> np.ndarray:
+    """Places of the input, forget, output and cell gate's units in weights that hold the cell gate third."""
+    return np.arange(4 * hidden).reshape(4, hidden)[[0, 1, 3, 2]].ravel()
+
+
 # Sequence-model settings: units, layers, dropout, epochs, learning rate, patience, seed.
 LSTM_DEFAULTS = dict(hidden=64, layers=2, dropout=0.2, epochs=150, lr=1e-3, patience=20, seed=42)
 
