@@ -102,6 +102,46 @@ def test_pruned_trials_follow_the_median_of_earlier_ones(zone_days, monkeypatch)
     assert {trial["state"] for trial in found} == {"complete", "pruned"}
 
 
+def test_forest_searches_only_nodes_with_rows_for_two_leaves(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.random((40, 3)), rng.random(40)
+    count, cells = np.bincount, []
+
+    def noted(values, weights=None, minlength=0):
+        cells.append(minlength)
+        return count(values, weights, minlength)
+
+    monkeypatch.setattr(np, "bincount", noted)
+    trees.fit_forest(x, y, n_trees=20, min_leaf=5, features_per_split=2)
+    assert max(cells) <= 4 * 3 * 41   # nodes of ten rows, inputs, bins
+
+
+def test_forest_trees_take_the_best_split_of_every_node():
+    rng = np.random.default_rng(4)
+    x, y = rng.random((60, 3)), rng.random(60)
+    expected = np.empty(60)
+
+    def split(rows, depth):
+        best = (1e-12,)
+        for j in range(3):
+            order = rows[np.argsort(x[rows, j])]
+            for k in range(5, len(rows) - 4):
+                left, right = order[:k], order[k:]
+                gain = sum(y[side].sum() ** 2 / len(side) for side in (left, right)) - y[rows].sum() ** 2 / len(rows)
+                best = max(best, (gain, j, k))
+        if depth == 4 or len(best) == 1:
+            expected[rows] = y[rows].mean()
+            return
+        order = rows[np.argsort(x[rows, best[1]])]
+        split(order[:best[2]], depth + 1)
+        split(order[best[2]:], depth + 1)
+
+    split(np.arange(60), 0)
+    edges = trees.make_bins(x)
+    tree = trees.grow_tree(trees.apply_bins(x, edges), y, np.arange(60), 61, 4, 5, rng, 3, np.zeros(3))
+    np.testing.assert_allclose(trees.Ensemble("rf", edges, [tree], 0.0, 1.0, [], 1).predict(x), expected)
+
+
 def test_lstm_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     net = LSTMRegressor.init(3, 5, 2, rng, dtype=np.float64)
