@@ -182,6 +182,19 @@ def test_lstm_epochs_use_the_same_memory(monkeypatch):
         np.testing.assert_array_equal(a, b)
 
 
+def test_lstm_steps_write_their_products_to_the_same_memory(monkeypatch):
+    net = LSTMRegressor.init(3, 5, 2, np.random.default_rng(0))
+    product, places = np.matmul, set()
+
+    def noted(a, b, out):
+        places.add(out.ctypes.data)
+        return product(a, b, out=out)
+
+    monkeypatch.setattr(np, "matmul", noted)
+    net.forward(np.random.default_rng(1).standard_normal((10, 6, 3)))
+    assert len(places) == 1
+
+
 def test_lstm_learns_a_sequence_signal_and_round_trips():
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 14, 6)).astype(np.float32)

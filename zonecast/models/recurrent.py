@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-SEQUENCES_AT_ONCE = 352   # enough for fast matrix products, with states that stay near the processor
+SEQUENCES_AT_ONCE = 256   # enough for fast matrix products, with states that stay near the processor
 
 
 @dataclass
@@ -42,16 +42,23 @@ class LSTMRegressor:
     def layers(self) -> int:
         return len(self.weights) // 3
 
-    def _array(self, *use) -> np.ndarray:
-        """Memory for one use, (name, *shape), that later parts and epochs write again: fresh memory costs time."""
+    def _array(self, *use, dtype=None) -> np.ndarray:
+        """Memory for one use, (name, *shape), that later parts and epochs write again: fresh memory costs time.
+
+        It starts at a multiple of 64 bytes, as whole cache lines are read and written faster.
+        """
         if use not in self.room:
-            self.room[use] = np.empty(use[1:], self.weights[0].dtype)
+            dtype = np.dtype(dtype or self.weights[0].dtype)
+            size = int(np.prod(use[1:])) * dtype.itemsize
+            raw = np.empty(size + 64, np.uint8)
+            start = -raw.ctypes.data % 64
+            self.room[use] = raw[start:start + size].view(dtype).reshape(use[1:])
         return self.room[use]
 
     def _joined(self) -> list[np.ndarray]:
-        """Per layer the weights of input, bias and earlier state side by side, (4H, D + 1 + H), sigmoid gates first."""
+        """Per layer the weights of earlier state, input and bias side by side, (4H, H + D + 1), sigmoid gates first."""
         order = _sigmoids_first(self.hidden)
-        return [np.ascontiguousarray(np.vstack([w_ih, b[None], w_hh]).T[order])
+        return [np.ascontiguousarray(np.vstack([w_hh, w_ih, b[None]]).T[order])
                 for w_ih, w_hh, b in zip(self.weights[::3], self.weights[1::3], self.weights[2::3])]
 
     def forward(self, x: np.ndarray, masks=None, joined: list[np.ndarray] | None = None):
@@ -64,62 +71,69 @@ class LSTMRegressor:
         h_dim = self.hidden
         inp = x.transpose(1, 2, 0)
         cache = []
-        kept = self._array("kept", h_dim, n)
+        # products go to memory that is still in the processor's cache
+        sums, cell = self._array("gate sums", 4 * h_dim, n), self._array("cell", h_dim, n)
         for layer, w in enumerate(joined or self._joined()):
-            d = w.shape[1] - h_dim
-            # a step's input, a one for the bias and the earlier state
-            seen = self._array(f"seen {layer}", t_len + 1, d + h_dim, n)
+            # sigmoid(z) = (1 + tanh(z / 2)) / 2, so one tanh serves all gates
+            w = np.concatenate([w[:3 * h_dim] * w.dtype.type(0.5), w[3 * h_dim:]])
+            # a step's earlier state, its input and a one for the bias
+            seen = self._array(f"seen {layer}", t_len + 1, w.shape[1], n)
             if layer and masks is not None:
-                np.multiply(inp, masks[layer - 1], out=seen[:-1, :d - 1])
+                np.multiply(inp, masks[layer - 1], out=seen[:-1, h_dim:-1])
             else:
-                seen[:-1, :d - 1] = inp
-            seen[:, d - 1] = 1
+                seen[:-1, h_dim:-1] = inp
+            seen[:-1, -1] = 1
             gates = self._array(f"gates {layer}", t_len, 4 * h_dim, n)
-            cs, tcs = self._array(f"cells {layer}", t_len, h_dim, n), self._array(f"cell outputs {layer}", t_len, h_dim, n)
+            # a cell is the sum of what it takes in and what it keeps
+            shares, tcs = self._array(f"shares {layer}", t_len, 2 * h_dim, n), self._array(f"cell outputs {layer}", t_len, h_dim, n)
             for t in range(t_len):
-                known = d + h_dim if t else d   # there is no state before the first step
-                z = np.matmul(w[:, :known], seen[t, :known], out=gates[t])
-                z[:3 * h_dim] *= 0.5   # sigmoid(z) = (1 + tanh(z / 2)) / 2, so one tanh serves all gates
-                np.tanh(z, out=z)
+                start = 0 if t else h_dim   # there is no state before the first step
+                z = np.tanh(np.matmul(w[:, start:], seen[t, start:], out=sums), out=gates[t])
+                z[:3 * h_dim] += 1
                 z[:3 * h_dim] *= 0.5
-                z[:3 * h_dim] += 0.5
                 i, f, o, g = z.reshape(4, h_dim, n)
-                np.multiply(i, g, out=cs[t])
+                taken, kept = shares[t].reshape(2, h_dim, n)
+                np.multiply(i, g, out=taken)
                 if t:
-                    cs[t] += np.multiply(f, cs[t - 1], out=kept)
-                np.tanh(cs[t], out=tcs[t])
-                np.multiply(o, tcs[t], out=seen[t + 1, d:])
-            cache.append((seen, gates, cs, tcs))
-            inp = seen[1:, d:]
+                    np.multiply(f, cell, out=kept)
+                else:
+                    kept[:] = 0
+                np.add(taken, kept, out=cell)
+                np.tanh(cell, out=tcs[t])
+                np.multiply(o, tcs[t], out=seen[t + 1, :h_dim])
+            cache.append((seen, gates, shares, tcs))
+            inp = seen[1:, :h_dim]
         last = inp[-1]
         return self.head[0] @ last + self.head[1], (cache, last)
 
     def loss_and_grads(self, x: np.ndarray, y: np.ndarray, dropout: float, rng: np.random.Generator):
         """Mean squared error and its gradients, summed over parts of the sequences."""
         n, t_len, _ = x.shape
-        dt, joined = self.weights[0].dtype, self._joined()
+        joined = self._joined()
         loss, totals, g_head, g_bias = 0.0, [np.zeros_like(w) for w in joined], np.zeros_like(self.head[0]), 0.0
         for at in range(0, n, SEQUENCES_AT_ONCE):
             part = slice(at, at + SEQUENCES_AT_ONCE)
             masks = None
             if dropout > 0 and self.layers > 1:
-                size = len(x[part])
-                masks = []
-                for _ in range(self.layers - 1):
-                    kept = (rng.random((size, t_len * self.hidden)) >= dropout).astype(dt)
-                    kept *= 1 / (1 - dropout)
-                    masks.append(np.ascontiguousarray(kept.T).reshape(t_len, self.hidden, size))
+                masks = [self._mask(layer, len(x[part]), t_len, dropout, rng) for layer in range(1, self.layers)]
             squares, head, bias = self._add_part(x[part], y[part], n, masks, joined, totals)
             loss += squares / n
             g_head += head
             g_bias += bias
         grads, back = [], np.argsort(_sigmoids_first(self.hidden))
         for total in totals:
-            d = total.shape[1] - self.hidden
             total = total[back].T
-            grads += [total[:d - 1], total[d:], total[d - 1]]
+            grads += [total[self.hidden:-1], total[:self.hidden], total[-1]]
         return loss, grads, (g_head, g_bias)
 
+    def _mask(self, layer: int, n: int, t_len: int, dropout: float, rng: np.random.Generator) -> np.ndarray:
+        """Factors (step, unit, sequence) that drop a share of a layer's inputs and raise the others to make up for it."""
+        drawn = rng.random(out=self._array("drawn", n, t_len * self.hidden, dtype=float))
+        mask = self._array(f"mask {layer}", t_len * self.hidden, n)
+        mask[:] = np.ascontiguousarray((drawn >= dropout).T)   # single bytes are faster to turn round
+        mask *= 1 / (1 - dropout)
+        return mask.reshape(t_len, self.hidden, n)
+
     def _add_part(self, x: np.ndarray, y: np.ndarray, n_all: int, masks, joined: list[np.ndarray], totals: list[np.ndarray]):
         """Add the gradients of some sequences to ``totals``; returns their squared errors and the head's gradients."""
         n, t_len, _ = x.shape
@@ -127,45 +141,46 @@ class LSTMRegressor:
         pred, (cache, last) = self.forward(x, masks, joined)
         err = pred - y
         dpred = ((2.0 / n_all) * err).astype(dt)
+        dz, work, dc = self._array("gate slopes", 4 * h_dim, n), self._array("work", h_dim, n), self._array("cell slopes", h_dim, n)
+        di_df, do, dg = dz[:2 * h_dim].reshape(2, h_dim, n), dz[2 * h_dim:3 * h_dim], dz[3 * h_dim:]
         d_out = None
         for layer in reversed(range(self.layers)):
-            d = joined[layer].shape[1] - h_dim
-            w_ih, w_hh = joined[layer][:, :d - 1].T, joined[layer][:, d:].T
-            seen, gates, cs, tcs = cache[layer]
-            dz, dc = self._array("gate slopes", 4 * h_dim, n), np.zeros((h_dim, n), dt)
-            dh = np.outer(self.head[0], dpred) if d_out is None else np.zeros((h_dim, n), dt)
-            d_inp = self._array(f"slopes {layer}", t_len, d - 1, n) if layer else None   # the inputs of the first layer need no gradient
-            di, df, do, dg = dz.reshape(4, h_dim, n)
+            seen, gates, shares, tcs = cache[layer]
+            # slopes of a step's earlier state and, above the first layer, of its input
+            w = np.ascontiguousarray(joined[layer][:, :-1 if layer else h_dim].T)
+            slopes = self._array(f"slopes {layer}", len(w), n)
+            d_inp = self._array(f"input slopes {layer}", t_len, len(w) - h_dim, n)
             grad = self._array(f"gradient {layer}", *totals[layer].shape)
+            dh = np.outer(self.head[0], dpred) if d_out is None else d_out[-1]
+            dc[:] = 0
             for t in reversed(range(t_len)):
                 i, f, o, g = gates[t].reshape(4, h_dim, n)
-                tc = tcs[t]
-                if d_out is not None:
-                    dh += d_out[t]
-                np.multiply(dh, tc, out=do)
-                dh *= o
-                dc += dh
-                dh *= tc
-                dh *= tc
-                dc -= dh
-                np.multiply(dc, g, out=di)
-                np.multiply(dc, cs[t - 1] if t else 0, out=df)
-                np.multiply(dc, i, out=dg)
-                dc *= f
-                # times the slope of each gate, s(1 - s) or 1 - g²; the gates are not needed any more
-                sigmoids = gates[t, :3 * h_dim]
-                dz[:3 * h_dim] *= sigmoids
-                dz[:3 * h_dim] *= np.subtract(1, sigmoids, out=sigmoids)
-                g *= g
-                dg *= np.subtract(1, g, out=g)
-                known = d + h_dim if t else d
-                totals[layer][:, :known] += np.matmul(dz, seen[t, :known].T, out=grad[:, :known])
-                if t:
-                    np.matmul(w_hh, dz, out=dh)
+                out = seen[t + 1, :h_dim]
+                np.multiply(out, tcs[t], out=work)
+                np.subtract(o, work, out=work)
+                work *= dh
+                dc += work
+                # each gate's share of the output times its slope, s(1 - s) or 1 - g²
+                np.subtract(1, gates[t, :3 * h_dim], out=dz[:3 * h_dim])
+                dz[:2 * h_dim] *= shares[t]
+                di_df *= dc
+                do *= out
+                do *= dh
+                np.multiply(shares[t, :h_dim], g, out=dg)
+                np.subtract(i, dg, out=dg)
+                dg *= dc
+                start = 0 if t else h_dim
+                totals[layer][:, start:] += np.matmul(dz, seen[t, start:].T, out=grad[:, start:])
+                if t or layer:
+                    np.matmul(w[start:], dz, out=slopes[start:])
                 if layer:
-                    np.matmul(w_ih, dz, out=d_inp[t])
-            if layer:
-                d_out = d_inp if masks is None else np.multiply(d_inp, masks[layer - 1], out=d_inp)
+                    np.multiply(slopes[h_dim:], 1 if masks is None else masks[layer - 1][t], out=d_inp[t])
+                if t:
+                    dc *= f
+                    dh = slopes[:h_dim]
+                    if d_out is not None:
+                        dh += d_out[t - 1]
+            d_out = d_inp
         return float(err @ err), last @ dpred, float(dpred.sum())
 
     def predict(self, x: np.ndarray) -> np.ndarray:
